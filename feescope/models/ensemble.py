@@ -58,6 +58,8 @@ class TreeEnsemble:
         return cls({tree: [Node(*row[2:]) for row in nodes] for tree, nodes in by_tree}, features)
 
     def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        if not self.trees:
+            raise ValueError("a model that was fitted on no quotes cannot be stored")
         trees = [(tree, [node._asdict() for node in nodes]) for tree, nodes in self.trees.items()]
         return {"model_trees": small_table(spark, trees, TREES_SCHEMA)} | self.features.to_tables(spark)
 

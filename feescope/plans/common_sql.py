@@ -122,7 +122,7 @@ winning AS (
     SELECT * FROM quote_updates
     QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY update_id DESC) = 1),
 merged AS (
-    SELECT *, 'kept' AS outcome FROM quotes WHERE quote_id NOT IN (SELECT quote_id FROM winning)
+    SELECT *, NULL::BIGINT AS update_id, 'kept' AS outcome FROM quotes ANTI JOIN winning USING (quote_id)
     UNION ALL BY NAME
     SELECT *, if(quote_id IN (SELECT quote_id FROM quotes), 'replaced', 'inserted') AS outcome
     FROM winning)"""

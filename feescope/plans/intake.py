@@ -5,10 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from feescope.operators import ingest, preparation, profiling
 from feescope.operators.release import Release, with_outcomes
 from feescope.plans import inputs
+from feescope.sources.sheets import read_sheet
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table, write_table
 
 
+def import_quote_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a price sheet saved as ``quote_sheet.csv`` into the ``quotes`` table that other jobs read."""
+    quotes = read_sheet(spark, f"{data_dir}/quote_sheet.csv")
+    return write_table(quotes, inputs.output_folder(spark, output_dir), "quotes")
+
+
 def ingest_quote_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports into ``accepted_quotes``, setting refused lines aside in ``refused_lines``."""
     folder = inputs.output_folder(spark, output_dir)
@@ -25,7 +32,8 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the quotes without their all-null columns as ``filled_quotes``, and report each column."""
     kept, fill = profiling.drop_empty_columns(inputs.quotes(spark, data_dir))
-    write_table(kept, inputs.output_folder(spark, output_dir), "filled_quotes")
+    if kept.columns:
+        write_table(kept, inputs.output_folder(spark, output_dir), "filled_quotes")
     return fill
 
 

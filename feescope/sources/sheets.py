@@ -21,7 +21,8 @@ def read_sheet(
     """Read CSV or Parquet files of one layout as raw quotes.
 
     Without an ``id_column``, rows are numbered from 1 in the order of the files. A CSV file whose
-    header differs from the first is an error; ``operators.ingest`` handles mixed deliveries.
+    header differs from the first is an error, and Spark reads a file's own line ending inside a
+    cell as a line feed. ``operators.ingest`` takes mixed deliveries and keeps every character.
     """
     options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
     sheet = spark.read.load(str(path), file_format, **options)

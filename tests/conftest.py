@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from feescope.models.features import FeatureSpace
+from feescope.plans import inputs
 from feescope.session import build_session
+from feescope.workspace import materialize
 from tests.messy_tables import write_messy_tables
 from tests.support import AS_IF_HUGE, settings
 
@@ -46,3 +49,13 @@ def either_size(request, spark):
     """Run a test once on the paths for small inputs and once on those for huge ones."""
     with settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def prepared(spark, small_dir):
+    return materialize(inputs.prepared(spark, small_dir))
+
+
+@pytest.fixture(scope="session")
+def features(prepared):
+    return FeatureSpace.learn(prepared)

@@ -1,8 +1,10 @@
 """Building small tables for tests, and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -117,3 +119,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def report_rows(folder: str | Path, name: str) -> list[dict]:
+    """A CSV report as an ordinary CSV reader sees it."""
+    rows = []
+    for part in sorted(Path(folder, f"{name}.csv").glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
