@@ -1,7 +1,6 @@
 """Reading numbers from raw text, rounding them and showing them."""
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def is_number_between(text: Column, low: float, high: float) -> Column:
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale the double, take the nearest integer with ties to even, and scale back.
 
-    This is how NumPy rounds. ``round`` and ``bround`` work on the decimal text and differ: both
+    This is NumPy's rounding. ``round`` and ``bround`` work on the decimal text and differ: both
     turn 1.015 into 1.02, although the double lies below the tie.
     """
     scale = 10.0**decimals
@@ -34,9 +33,3 @@ def round_half_even(value: Column, decimals: int) -> Column:
 def two_decimals(value: Column) -> Column:
     """Text with exactly two decimals and no grouping. Adding zero turns -0.0 into 0.0."""
     return F.when(value.isNotNull(), F.format_string("%.2f", round_half_even(value, 2) + 0.0))
-
-
-def double_array(values: Iterable[float]) -> Column:
-    """An array literal, built in one call to the JVM instead of one per element."""
-    elements = ", ".join(f"double('{float(value)!r}')" for value in values)
-    return F.expr(f"cast(array({elements}) AS array<double>)")

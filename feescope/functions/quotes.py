@@ -41,7 +41,7 @@ def log_send_amount(amount: Column) -> Column:
 
 def or_unknown(column: str) -> Column:
     """A categorical as text, with the unknown level in place of null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
+    return F.expr(f"coalesce(string({column}), '{UNKNOWN}')")
 
 
 def hash_bucket(key: Column, salt: str, n_buckets: int) -> Column:

@@ -15,8 +15,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 def split_record(line: Column) -> Column:
     """The fields of a well-formed record, still quoted; null for any other line."""
+    is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    return F.when(is_plain, F.split(line, ",")).when(is_well_formed, fields)
 
 
 def unquote(field: Column) -> Column:

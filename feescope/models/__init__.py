@@ -1,8 +1,17 @@
-"""Models of the cost of a transfer. Each has ``predict(rows)``, which appends a column."""
+"""Models of the cost of a transfer."""
 
 import sys
+from typing import Protocol
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from feescope.schema import PREDICTION
 
 # The few helpers that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class CostModel(Protocol):
+    def predict(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
+        """Append the predicted cost in percent to rows that have the model inputs."""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feescope.functions.arrays import double_array, position_in
 from feescope.functions.errors import mae, residual, rmse
 from feescope.models.boosting import SUBSAMPLED_BOOSTING, BoostingSettings, fit_boosting
 from feescope.models.features import FeatureSpace
-from feescope.models.linear import LinearModel, fit_linear, sums_of_products
+from feescope.models.linear import LinearModel, fit_linear, sums_of_products, weighted_sum
 from feescope.operators.catalog import in_periods, recent_window
 from feescope.schema import COST, PREDICTION
 
@@ -40,20 +41,18 @@ def rolling_linear_backtest(prepared: DataFrame, n_periods: int = 8) -> DataFram
     """
     features = FeatureSpace.learn(prepared)
     tested = sorted(recent_window(prepared, n_periods + 1))[1:]
-    segment = F.array_position(F.lit(tested).cast("array<string>"), F.col("period"))
+    segment = position_in(tested, F.col("period"))
     history = sums_of_products(prepared, features, segment, len(tested) + 1).cumsum(axis=0)
-
-    n_train, prediction = F.lit(None).cast("long"), F.lit(None).cast("double")
-    for period, products in zip(tested, history[:-1], strict=True):
-        model = LinearModel.from_products(features, products)
-        n_train = F.when(F.col("period") == period, model.n_rows).otherwise(n_train)
-        prediction = F.when(F.col("period") == period, model.expression()).otherwise(prediction)
+    models = [LinearModel.from_products(features, products) for products in history]
+    weights = F.get(F.array(*(double_array(model.weights) for model in models)), segment - 1)
+    n_train = F.get(F.lit([model.n_rows for model in models]), segment - 1)
     return (
         in_periods(prepared, tested)
-        .withColumn(PREDICTION, prediction)
+        .withColumn("weights", weights)
+        .withColumn(PREDICTION, weighted_sum(features, F.col("weights")))
         .groupBy("period")
         .agg(
-            n_train.alias("n_train"),
+            n_train.cast("long").alias("n_train"),
             F.count("*").alias("n_test"),
             rmse(residual()).alias("rmse"),
             mae(residual()).alias("mae"),

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feescope.functions.arrays import position_in
 from feescope.models.features import MAX_FEATURES
 from feescope.models.linear import smallest_solution
 from feescope.operators.joins import attach
@@ -49,13 +50,11 @@ def firm_type_premium(prepared: DataFrame) -> DataFrame:
 
 def _between_corridors(cells: DataFrame, types: list[str], instruments: list[str]) -> np.ndarray:
     """The part of the sums of products that the corridors' means account for."""
-
-    def term(names: list[str], column: str, offset: int):
-        position = F.array_position(F.lit(names).cast("array<string>"), F.col(column))
-        return position - 1 + offset
-
     cost_term = len(types) + len(instruments)
-    terms = F.array(term(types, "firm_type", 0), term(instruments, "payment_instrument", len(types)))
+    terms = F.array(
+        position_in(types, F.col("firm_type")) - 1,
+        position_in(instruments, F.col("payment_instrument")) - 1 + len(types),
+    )
     # A corridor's list has one entry per level, and every quote appears in two of them.
     corridors = (
         cells.select("corridor", F.explode(terms).alias("term"), "n", "cost")
@@ -68,7 +67,7 @@ def _between_corridors(cells: DataFrame, types: list[str], instruments: list[str
             (F.sum("cost") / 2).alias("total"),
         )
     )
-    cost = F.struct(F.lit(cost_term).cast("long").alias("term"), "total")
+    cost = F.struct(F.lit(cost_term).alias("term"), "total")
     outer_products = (
         corridors.withColumn("row", F.explode("levels"))
         .withColumn("column", F.explode(F.array_append("levels", cost)))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feescope.functions.numbers import double_array
+from feescope.functions.arrays import double_array
 from feescope.functions.quotes import log_send_amount
 from feescope.models.features import FeatureSpace, can_be_scored, model_inputs
 from feescope.models.leaf_masks import LeafMasks

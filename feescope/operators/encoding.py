@@ -7,13 +7,14 @@ baseline and has none. Nothing here is collected, so the number of levels does n
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feescope.functions.arrays import position_in
 from feescope.functions.errors import varies
 from feescope.functions.quotes import or_unknown
 from feescope.operators.joins import attach
 from feescope.operators.ordering import with_position
 from feescope.operators.preparation import fill_categoricals
 from feescope.schema import CATEGORICALS, COST, NUMERICS, select_required
-from feescope.workspace import materialize
+from feescope.workspace import materialize, small_table
 
 LEVEL = ("input_column", "category_level")
 
@@ -37,7 +38,7 @@ def _level_statistics(prepared: DataFrame, *statistics: Column) -> DataFrame:
 def feature_schema(prepared: DataFrame) -> DataFrame:
     """Every numeric feature and level with its ``feature_index``, which is null for a baseline."""
     levels = _level_statistics(prepared, F.count("*").alias("n_quotes"))
-    column_order = F.array_position(F.lit(list(CATEGORICALS)), F.col("input_column"))
+    column_order = position_in(CATEGORICALS, F.col("input_column"))
     numbered = with_position(levels, ["is_baseline"], [column_order, "category_level"], "position")
     index = F.when(~F.col("is_baseline"), F.col("position") + len(NUMERICS) - 1)
     indicators = numbered.select(
@@ -90,11 +91,10 @@ def feature_correlation(prepared: DataFrame, top: int = 15) -> DataFrame:
             for name in NUMERICS
         ),
     ).first()
-    numerics = prepared.sparkSession.range(1).select(
-        F.stack(
-            F.lit(len(NUMERICS)),
-            *(x for name in NUMERICS for x in (F.lit(name), F.lit(overall[name]).cast("double"))),
-        )
+    numerics = small_table(
+        prepared.sparkSession,
+        [(name, overall[name]) for name in NUMERICS],
+        "feature_name string, correlation double",
     )
     odds = F.try_divide(F.col("n"), overall.n - F.col("n"))
     correlation = F.try_divide(F.col("mean") - overall.mean, F.lit(overall.std)) * F.sqrt(odds)

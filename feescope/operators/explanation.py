@@ -5,7 +5,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feescope.functions.numbers import double_array
+from feescope.functions.arrays import double_array
 from feescope.functions.quotes import DEFAULT_AMOUNT_USD, log_send_amount
 from feescope.models.ensemble import TreeEnsemble
 from feescope.operators.encoding import LEVEL, by_level

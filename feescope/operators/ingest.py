@@ -57,9 +57,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "wrong_field_count")
     )
     bad_headers = F.coalesce("bad_headers", F.lit("|".join(_SORTED_HEADERS)))
+    # Spark cannot push a filter through a generator, so it does not split a line again for each one.
+    fields = F.explode(F.array(split_record(F.col("line_text"))))
     return (
         attach(lines, _file_layouts(lines), ["file_name"], "left", spread_by=["line_id"])
-        .withColumn("fields", split_record(F.col("line_text")))
+        .withColumn("fields", fields)
         .withColumn("bad_headers", F.nullif(bad_headers, F.lit("")))
         .withColumns(
             {

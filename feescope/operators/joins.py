@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feescope.workspace import Measured, measure, rows_per_task
+from feescope.workspace import Measured, materialize, measure, rows_per_task
 
 SALT = "_salt"
 
 # Only this many of the busiest keys are salted, which bounds the list that is broadcast. Any other
-# key holds under a ten-thousandth of the rows and is joined unsalted.
+# key makes under a ten-thousandth of the work and is joined unsalted.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -43,23 +43,28 @@ def attach(
 def salt_busy_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to both sides: rows of a busy key are dealt out, and its lookup rows copied."""
+    """Add ``SALT`` to both sides: rows of a busy key are dealt out, and its lookup rows copied.
+
+    A key is busy if joining it gives more rows than one task should produce.
+    """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
     most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.least(F.ceil(F.col("_load") / limit), F.lit(most_salts))
-    busy = measure(
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("_load"))
-        .filter(F.col("_load") > limit)
+    keys = rows.select(*on, F.lit(True).alias("_is_row")).union(lookup.select(*on, F.lit(False)))
+    n_rows, n_matches = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
+    load = n_rows * F.greatest(n_matches, F.lit(1.0))
+    busy = materialize(
+        keys.groupBy(*on)
+        .agg(load.alias("_load"), F.least(F.ceil(load / limit), n_rows, F.lit(most_salts)).alias("_salts"))
+        .filter(F.col("_salts") > 1)
         .orderBy(F.desc("_load"))
         .limit(MAX_SALTED_KEYS)
-        .select(*on, n_salts.alias("_salts"))
+        .drop("_load")
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = equi_join(side, F.broadcast(busy.frame), on, "left", nulls_match=True)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = equi_join(side, F.broadcast(busy), on, "left", nulls_match=True)
         return marked.withColumn(SALT, salt).drop("_salts")
 
     return (

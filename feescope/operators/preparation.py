@@ -36,7 +36,7 @@ def corridor_volume(quotes: DataFrame) -> DataFrame:
 def drop_low_volume_corridors(quotes: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) -> DataFrame:
     """Keep the quotes of known corridors that have at least ``min_quotes`` of them."""
     busy = corridor_volume(quotes).filter(F.col("n_quotes") >= min_quotes).select("corridor")
-    return attach(quotes, busy, ["corridor"], "left_semi", spread_by=["quote_id"])
+    return attach(quotes, busy, ["corridor"], "left_semi", spread_by=["quote_id"]).select(*quotes.columns)
 
 
 def with_eligibility(quarterly: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) -> DataFrame:

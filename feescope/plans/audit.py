@@ -43,7 +43,7 @@ def prediction_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fair_price_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one quote with its fair price for each of the first 15 corridors as CSV."""
-    report = audit.fair_price_examples(inputs.scored(spark, data_dir))
+    report = audit.fair_price_examples(inputs.prepared(spark, data_dir), load_model(spark, data_dir))
     return write_report(report, inputs.output_folder(spark, output_dir), "fair_price_examples")
 
 
@@ -51,15 +51,15 @@ def flag_overpriced_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flag every quote above 1.25 times its fair price, and export 15 examples as CSV."""
-    scored = inputs.scored(spark, data_dir)
+    model, prepared = load_model(spark, data_dir), inputs.prepared(spark, data_dir)
     folder = inputs.output_folder(spark, output_dir)
-    write_report(audit.overpriced_examples(scored), folder, "overpriced_examples")
-    return audit.flag_overpriced(scored)
+    write_report(audit.overpriced_examples(prepared, model), folder, "overpriced_examples")
+    return audit.flag_overpriced(model.predict(prepared))
 
 
 def overpriced_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the overpriced check on the first 15 held-out quotes."""
-    return audit.overpriced_examples(inputs.scored(spark, data_dir))
+    return audit.overpriced_examples(inputs.prepared(spark, data_dir), load_model(spark, data_dir))
 
 
 def overpriced_firms(spark: SparkSession, data_dir: str) -> DataFrame:

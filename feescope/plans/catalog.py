@@ -40,17 +40,26 @@ def refresh_service_catalog(
     return store.publish({"catalog": catalog.apply_changes(changes), "changes": changes})["changes"]
 
 
+def _extend(store: Snapshots, data_dir: str, offers: DataFrame) -> DataFrame:
+    competition = catalog.latest_competition(inputs.quotes(store.spark, data_dir))
+    extended = catalog.extend_with_offers(_stored_catalog(store, data_dir), offers, competition)
+    return store.publish({"catalog": extended})["catalog"]
+
+
 def extend_catalog_with_offers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the services known only from published and reported prices to the stored catalog."""
-    store = _store(spark, output_dir)
-    extended = catalog.extend_with_offers(
-        _stored_catalog(store, data_dir),
-        read_table(spark, data_dir, "offers"),
-        catalog.latest_competition(inputs.quotes(spark, data_dir)),
-    )
-    return store.publish({"catalog": extended})["catalog"]
+    return _extend(_store(spark, output_dir), data_dir, read_table(spark, data_dir, "offers"))
+
+
+def extend_catalog_with_matched_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extend the catalog after correcting typed firm names, so that a misspelling adds no service."""
+    offers = read_table(spark, data_dir, "offers")
+    corrected = firm_matching.with_matched_firms(offers, match_offer_firms(spark, data_dir))
+    return _extend(_store(spark, output_dir), data_dir, corrected)
 
 
 def match_offer_firms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +77,12 @@ def recent_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.window_summary(inputs.quotes(spark, data_dir))
 
 
+def latest_service_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which quote stands behind each recent service, even one too incomplete to be listed."""
+    quotes = inputs.quotes(spark, data_dir)
+    return catalog.newest_service_quotes(catalog.in_periods(quotes, catalog.recent_window(quotes)))
+
+
 def latest_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the firms of each corridor in the latest quarter, as used to price services and offers."""
     return catalog.latest_competition(inputs.quotes(spark, data_dir))

@@ -32,6 +32,10 @@ SELECT min(period) AS first_period, max(period) AS last_period, count(*) AS n_pe
     coalesce(sum(n_quotes), 0)::BIGINT AS n_quotes
 FROM ({RECENT_PERIODS})"""
 
+LATEST_SERVICE_QUOTE = f"""
+SELECT quote_id, period, {DESCRIPTION} FROM quotes SEMI JOIN ({RECENT_PERIODS}) USING (period)
+QUALIFY row_number() OVER (PARTITION BY {SERVICE_KEY} ORDER BY period DESC, quote_id) = 1"""
+
 LATEST_COMPETITION = f"WITH {CATALOG} SELECT corridor, n_firms AS corridor_firm_count FROM services_firms"
 
 CATALOG_COVERAGE = f"""WITH {CATALOG}

@@ -77,6 +77,12 @@ def corridor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.corridor_volume(preparation.clean_target(inputs.quotes(spark, data_dir)))
 
 
+def drop_low_volume_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the cleaned table with all its columns: usable costs, corridors with 20 or more."""
+    clean = preparation.clean_target(inputs.quotes(spark, data_dir))
+    return preparation.drop_low_volume_corridors(clean)
+
+
 def corridor_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each corridor by the first known value of each column."""
     return profiling.corridor_first_values(inputs.quotes(spark, data_dir))

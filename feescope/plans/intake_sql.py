@@ -87,6 +87,8 @@ FROM clean"""
 CORRIDOR_VOLUME = f"""WITH {CLEAN}
 SELECT corridor, count(*) AS n_quotes FROM clean WHERE corridor IS NOT NULL GROUP BY corridor"""
 
+DROP_LOW_VOLUME_CORRIDORS = f"WITH {PREPARED} SELECT * EXCLUDE (send_amount) FROM busy"
+
 CORRIDOR_FIRST_VALUES = """
 SELECT corridor, count(*) AS n_quotes,
     arg_min(source_name, quote_id) AS source_name,

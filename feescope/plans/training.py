@@ -187,14 +187,15 @@ def train_and_audit(
         "subsampled_boosting": lambda: fit_boosting(train, features, settings.subsampled),
     }
     models = evaluation.side_by_side(spark, fits)
-    scored = _save_and_reload(spark, models["subsampled_boosting"], folder).predict(held_out(prepared))
+    audited = _save_and_reload(spark, models["subsampled_boosting"], folder)
+    scored = audited.predict(held_out(prepared))
     explained = {name: models[name] for name in ("random_forest", "subsampled_boosting")}
     reports = {
         "top_features": evaluation.top_features(spark, explained).orderBy("model", "rank"),
         "fairness_audit": audit.fairness_audit(scored),
         "residual_box_stats": audit.residual_box_stats(scored),
         "prediction_report": audit.prediction_report(scored),
-        "fair_price_examples": audit.fair_price_examples(scored),
+        "fair_price_examples": audit.fair_price_examples(prepared, audited),
     }
     for name, report in reports.items():
         write_report(report, folder, name)

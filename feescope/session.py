@@ -10,7 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Quotes compress to about 30 bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Small shuffles are often followed by scoring, which is worth keeping parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every delivery, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

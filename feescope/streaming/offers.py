@@ -10,7 +10,7 @@ from feescope.models.ensemble import TreeEnsemble
 from feescope.operators.offers import PRICING_COLUMNS, overpriced_offers, score_offers
 from feescope.schema import select_required
 from feescope.streaming.sinks import Tables, append_batches, first_sightings, fold_batches
-from feescope.workspace import measure, small_table
+from feescope.workspace import materialize, measure, small_table
 
 ALERTS_SCHEMA = (
     "offer_id long, origin string, corridor string, firm string, "
@@ -46,7 +46,7 @@ def monitor_residuals(
 
     def step(stored: Tables, batch: DataFrame) -> Tables:
         # A single offer is a week of one, so that stored weeks and offers merge alike.
-        arrived = score_offers(batch, counts, model).select(
+        arrived = score_offers(materialize(batch), counts, model).select(
             F.trunc(F.col("seen_at").cast("date"), "week").alias("week_start"),
             or_unknown("destination_region").alias("destination_region"),
             F.lit(1).alias("n_offers"),

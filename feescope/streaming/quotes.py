@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feescope.operators import catalog
 from feescope.operators.preparation import clean_target, with_eligibility
-from feescope.schema import select_required
+from feescope.schema import SERVICE_DESCRIPTION, select_required
 from feescope.streaming.sinks import Tables, first_sightings, fold_batches
 from feescope.workspace import materialize, small_table
 
@@ -25,19 +25,24 @@ def maintain_catalog(quotes: DataFrame, folder: str) -> DataStreamWriter:
     spark = quotes.sparkSession
     quotes = select_required(quotes, catalog.QUOTE_COLUMNS, "quotes")
 
-    def tables(candidates: DataFrame, window: list[str]) -> Tables:
-        newest = materialize(catalog.newest_service_quotes(catalog.in_periods(candidates, window)))
+    def step(stored: Tables, batch: DataFrame) -> Tables:
+        window = catalog.recent_window(stored["window"].union(batch.select("period")))
+        candidates = catalog.in_periods(stored["newest_quotes"].unionByName(batch), window)
+        newest = materialize(catalog.newest_service_quotes(candidates))
         return {
             "window": small_table(spark, [(period,) for period in window], "period string"),
             "newest_quotes": newest,
             "catalog": catalog.list_services(newest, catalog.latest_competition(newest, window)),
         }
 
-    def step(stored: Tables, batch: DataFrame) -> Tables:
-        window = catalog.recent_window(stored["window"].union(batch.select("period")))
-        return tables(stored["newest_quotes"].unionByName(batch), window)
-
-    return fold_batches(quotes, folder, step, tables(small_table(spark, [], quotes.schema.toDDL()), []))
+    nothing = small_table(spark, [], quotes.schema.toDDL())
+    no_count = F.lit(None).cast("long").alias("corridor_firm_count")
+    initial = {
+        "window": nothing.select("period"),
+        "newest_quotes": nothing,
+        "catalog": nothing.select(*SERVICE_DESCRIPTION, no_count),
+    }
+    return fold_batches(quotes, folder, step, initial)
 
 
 def maintain_competition(quotes: DataFrame, folder: str) -> DataStreamWriter:

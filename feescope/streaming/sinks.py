@@ -35,7 +35,8 @@ def append_batches(
     """Add each transformed batch to ``table`` as a partition of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.parquet(f"{table_path(folder, table)}/batch={batch_id}", "overwrite")
+        rows = transform(materialize(batch))
+        rows.write.parquet(f"{table_path(folder, table)}/batch={batch_id}", mode="overwrite")
 
     return _for_each_batch(stream, folder, write)
 
@@ -60,10 +61,13 @@ def fold_batches(
         versions.publish(initial, 0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not versions.is_published(batch_id + 1):
-            before = versions.folder(batch_id)
-            tables = {name: read_table(stream.sparkSession, before, name) for name in initial}
-            versions.publish(step(tables, batch), batch_id + 1)
+        if versions.is_published(batch_id + 1):
+            # The tables have this batch, but the stream's own state moves only when it is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        before = versions.folder(batch_id)
+        tables = {name: read_table(stream.sparkSession, before, name) for name in initial}
+        versions.publish(step(tables, batch), batch_id + 1)
 
     return _for_each_batch(stream, folder, write)
 
@@ -76,9 +80,5 @@ def catch_up(writer: DataStreamWriter) -> None:
 def _for_each_batch(
     stream: DataFrame, folder: str, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    # A batch is stored first, so that the stream's state advances once however often it is read.
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/_progress")
-        .foreachBatch(lambda batch, batch_id: write(materialize(batch), batch_id))
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_progress")
+    return writer.foreachBatch(write)

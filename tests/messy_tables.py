@@ -57,8 +57,9 @@ class _Maker:
 
     def price(self) -> dict:
         rng = self.rng
-        pairs = [("AAA", "BBB"), ("AAA", "CCC"), ("DDD", "BBB"), ("EEE", "CCC"), rng.sample(list(_COUNTRIES), 2)]
-        [(source, destination)] = rng.choices(pairs, weights=[8, 4, 3, 3, 2])
+        pairs = [("AAA", "BBB"), ("AAA", "CCC"), ("DDD", "BBB"), ("EEE", "CCC")]
+        any_pair = rng.sample(list(_COUNTRIES), 2)
+        [(source, destination)] = rng.choices([*pairs, any_pair], weights=[8, 4, 3, 3, 2])
         row = {name: rng.choice(values[1:4]) for name, values in self.levels.items()}
         row |= {
             "source_code": source,
@@ -78,7 +79,9 @@ class _Maker:
         }
 
     def quotes(self, n: int) -> list[dict]:
-        rows = [self.price() | {"period": self.sometimes(self.rng.choice(_PERIODS), [None])} for _ in range(n)]
+        rows = [
+            self.price() | {"period": self.sometimes(self.rng.choice(_PERIODS), [None])} for _ in range(n)
+        ]
         rows += self.rng.sample(rows, 30)
         ids = [-(2**63), 2**63 - 1, *self.rng.sample(range(-1000, 10**6), len(rows) - 2)]
         return [row | {"quote_id": quote_id} for row, quote_id in zip(rows, ids, strict=True)]

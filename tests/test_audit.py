@@ -19,7 +19,11 @@ def test_regions_are_summarised_dearest_first(spark):
 
 def test_whiskers_leave_out_outliers_but_never_enter_the_box(spark):
     boxes = audit.residual_box_stats(scored(spark, {"a": [1, 2, 3, 4, 100], "b": [7], "c": [0, 0, 0, 100]}))
-    assert set(boxes.collect()) == {("a", 5, 1, 2, 3, 4, 4), ("b", 1, 7, 7, 7, 7, 7), ("c", 4, 0, 0, 0, 25, 25)}
+    assert set(boxes.collect()) == {
+        ("a", 5, 1, 2, 3, 4, 4),
+        ("b", 1, 7, 7, 7, 7, 7),
+        ("c", 4, 0, 0, 0, 25, 25),
+    }
 
 
 def test_metrics_by_hand(spark):

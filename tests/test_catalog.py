@@ -20,7 +20,7 @@ def test_the_window_is_the_last_eight_periods_present(spark):
 
 
 def test_a_service_shows_its_newest_quote_then_its_lowest_id(spark):
-    rows = [{"period": "2024_4Q", "speed_actual": "old"}, {"speed_actual": "first"}, {"speed_actual": "second"}]
+    rows = [{"period": "2024_4Q", "speed_actual": "old"}, {"speed_actual": "first"}, {"speed_actual": "next"}]
     assert built(spark, rows, "speed_actual") == {("first",)}
 
 
@@ -30,8 +30,8 @@ def test_an_incomplete_newest_quote_hides_the_service(spark):
 
 def test_competition_defaults_to_five_but_zero_stays(spark):
     old = {"period": "2024_4Q"}
-    rows = [old | {"corridor": "gone"}, old | {"corridor": "nameless"}, {"corridor": "nameless", "firm": None}]
-    rows += [{"corridor": None}, {"corridor": "live", "total_cost_raw": "junk"}]
+    rows = [old | {"corridor": "nameless"}, {"corridor": "nameless", "firm": None}]
+    rows += [old | {"corridor": "gone"}, {"corridor": None}, {"corridor": "live", "total_cost_raw": "junk"}]
     expected = {("gone", 5), ("nameless", 0), (None, 5), ("live", 1)}
     assert built(spark, rows, "corridor", "corridor_firm_count") == expected
 

@@ -75,12 +75,11 @@ def test_ties_go_by_corridor_then_firm_with_nulls_last(spark, catalog, model):
 
 
 def test_summaries_cover_requests_without_a_fast_or_any_service(spark, catalog, model):
-    requests = valid(
-        spark, {}, {"speed": "same_day"}, {"speed": "one_hour"}, {"destination_name": "Tieland"}, {"source_name": "?"}
-    )
+    elsewhere = [{"destination_name": "Tieland"}, {"source_name": "?"}]
+    requests = valid(spark, {}, {"speed": "same_day"}, {"speed": "one_hour"}, *elsewhere)
     summaries = comparison.summarize_requests(requests, catalog, model).orderBy("request_id")
-    shown = summaries.select("n_services", "cheapest_firm", "cheapest_fast_firm", "savings_usd", "target_gap_pp")
-    assert shown.collect() == [
+    shown = ("n_services", "cheapest_firm", "cheapest_fast_firm", "savings_usd", "target_gap_pp")
+    assert summaries.select(*shown).collect() == [
         (3, "Appy", "Kiosk", 6.0, None),
         (2, "Kiosk", "Kiosk", 5.0, 2.0),
         (0, None, None, None, None),

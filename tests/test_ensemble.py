@@ -43,7 +43,9 @@ def model():
 def rows(spark):
     rng = random.Random(4)
     values = [*LEVELS, None, " ", "unseen"]
-    made = [(rng.randrange(-2, 20) / 2, float(rng.randrange(9)), *rng.choices(values, k=9)) for _ in range(600)]
+    made = [
+        (rng.randrange(-2, 20) / 2, float(rng.randrange(9)), *rng.choices(values, k=9)) for _ in range(600)
+    ]
     return small_table(spark, made, SCHEMA)
 
 

@@ -6,7 +6,8 @@ from tests.support import column, frame, stored_rows
 
 # All firm names here are made up for the test.
 QUOTED = ["Harbor Light Pay"] * 3 + ["HARBOR LIGHT PAY", "harbor", "Café Société, Ltd.", None, "???"]
-QUOTED += ["Northway Bank", "Northway Post", "Marlowa Transfer", "Marlowe Transfer", "Zip", "Zip", "Zip Cargo"]
+QUOTED += ["Northway Bank", "Northway Post", "Marlowa Transfer", "Marlowe Transfer"]
+QUOTED += ["Zip", "Zip", "Zip Cargo"]
 
 EXPECTED = {
     "Harbor Light Pay": ("Harbor Light Pay", "exact"),
@@ -39,7 +40,7 @@ def test_names_match_by_the_strictest_rule_and_never_when_ambiguous(either_size,
 
 def test_deliberately_mistyped_firms_are_recovered(spark, data_root):
     quotes = inputs.quotes(spark, data_root / "sf0.01")
-    firms = sorted(row.firm for row in quotes.groupBy("firm").count().dropna().filter("count >= 20").collect())
+    firms = sorted(firm for firm, n in quotes.groupBy("firm").count().dropna().collect() if n >= 20)
     rng, truth = random.Random(2), {}
     for firm in firms:
         at = rng.randrange(1, 8)

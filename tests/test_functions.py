@@ -30,7 +30,8 @@ def check(spark, function, types, expected: dict):
 
 def test_only_plain_finite_notation_is_a_number(spark):
     accepted = {" 6 ": 6.0, ".85": 0.85, "1.2e1": 12.0, "+3.": 3.0, "-0.01": -0.01, "\v4.4\t\n": 4.4}
-    refused = [None, "", "..", ".", "6%", "7d", "3f", "1,000", "nan", "inf", "1e999", "0x1A", "٧", "1 2", "\xa05"]
+    refused = [None, "", "..", ".", "6%", "7d", "3f", "1,000", "0x1A", "٧", "1 2", "\xa05"]
+    refused += ["nan", "inf", "1e999"]
     check(spark, numbers.parse_number, ["string"], accepted | dict.fromkeys(refused))
 
 

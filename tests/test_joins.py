@@ -38,7 +38,7 @@ def test_busy_keys_are_split_and_only_their_lookup_rows_copied(spark, rows, look
         salted, copies = joins.salt_busy_keys(rows, lookup, ["key"], ["id"])
     assert salted.groupBy("key", joins.SALT).count().agg(F.max("count")).first()[0] < 60
     n_copies = dict(copies.groupBy("key").count().collect())
-    assert n_copies == {"hot": 16, None: 3, "cold": 1, "twice": 2, "unused": 1}
+    assert n_copies == {"hot": 30, None: 3, "cold": 1, "twice": 2, "unused": 1}
 
 
 def test_busy_keys_beyond_the_salted_ones_lose_no_rows(spark, rows, lookup, monkeypatch):

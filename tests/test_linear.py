@@ -70,8 +70,8 @@ def test_the_backtest_equals_eight_separate_fits(spark, folder, quotes):
         earlier, own = quotes.period < row.period, quotes.period == row.period
         predicted, costs = least_squares(quotes, earlier)[own], quotes[COST][own]
         errors = costs - predicted
-        expected = (earlier.sum(), own.sum(), rmse(errors), errors.abs().mean(), predicted.mean(), costs.mean())
-        assert row[1:] == pytest.approx(expected)
+        assert (row.n_train, row.n_test) == (earlier.sum(), own.sum())
+        assert row[3:] == pytest.approx((rmse(errors), errors.abs().mean(), predicted.mean(), costs.mean()))
 
 
 def test_firm_type_premiums_equal_a_fit_with_an_indicator_per_corridor(spark, folder, quotes):

@@ -14,7 +14,8 @@ from feescope.sources.tables import read_table
 from feescope.workspace import small_table
 from tests.support import assert_same_rows, column, report_rows, settings
 
-AWKWARD_TEXT = ["a,b", 'say "hi"', " padded ", "Société 手数料", "two\nlines", "dos\r\nline", "a\\b", '\\"', "#1"]
+AWKWARD_TEXT = ["a,b", 'say "hi"', " padded ", "Société 手数料", "two\nlines", "dos\r\nline", "a\\b"]
+AWKWARD_TEXT += ['\\"', "#1", "mac\rline", "\ttab", "nul\0"]
 
 
 def test_a_report_reads_back_unchanged_and_is_replaced_by_a_rerun(spark, tmp_path):

@@ -24,6 +24,7 @@ from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import write_table
 from tests.support import assert_same_rows, report_rows
 
+TREE_JOBS = (training.random_forest, training.gradient_boosting, training.subsampled_boosting)
 FEW_TREES = training.ModelSettings(
     forest=replace(training.STANDARD.forest, n_trees=8),
     plain=replace(training.STANDARD.plain, n_trees=3),
@@ -82,8 +83,8 @@ def test_a_published_bundle_serves_again_without_quotes(spark, small_dir, tmp_pa
     first = training.train_publish_and_serve(spark, small_dir, tmp_path, settings=FEW_TREES)
     shutil.copyfile(f"{small_dir}/requests.parquet", tmp_path / "requests.parquet")
     assert_same_rows(serving.serve_published_bundle(spark.newSession(), tmp_path, tmp_path), first)
-    counts = ("request_id", "n_services")
-    assert_same_rows(first.select(*counts), serving.compare_services_summary(spark, small_dir).select(*counts))
+    counts = serving.compare_services_summary(spark, small_dir).select("request_id", "n_services")
+    assert_same_rows(first.select(*counts.columns), counts)
 
 
 def test_retraining_compares_both_models_on_the_merged_quotes(spark, messy_dir, tmp_path):
@@ -108,7 +109,7 @@ def test_the_temporal_split_trains_on_the_past_only(spark, small_dir, prepared):
     assert result[["linear_rmse", "boosted_rmse"]].gt(0).all(axis=None)
 
 
-@pytest.mark.parametrize("job", [training.random_forest, training.gradient_boosting, training.subsampled_boosting])
+@pytest.mark.parametrize("job", TREE_JOBS)
 def test_held_out_costs_never_reach_a_fit(spark, messy_dir, tmp_path, job):
     hidden = is_held_out(F.col("quote_id")) & has_usable_cost()
     quotes = inputs.quotes(spark, messy_dir)
@@ -118,12 +119,12 @@ def test_held_out_costs_never_reach_a_fit(spark, messy_dir, tmp_path, job):
         write_table(altered, tmp_path / cost, "quotes")
         return job(spark, tmp_path / cost, settings=FEW_TREES).drop("actual_cost_pct").toArrow()
 
-    assert_same_rows(*side_by_side(spark, {cost: partial(predictions, cost) for cost in ("0", "50")}).values())
+    results = side_by_side(spark, {cost: partial(predictions, cost) for cost in ("0", "50")})
+    assert_same_rows(results["0"], results["50"])
 
 
 def test_full_size_models_clearly_beat_the_mean(spark, small_dir, prepared):
-    jobs = (training.random_forest, training.gradient_boosting, training.subsampled_boosting)
-    results = side_by_side(spark, {job.__name__: partial(job, spark, small_dir) for job in jobs})
+    results = side_by_side(spark, {job.__name__: partial(job, spark, small_dir) for job in TREE_JOBS})
     naive = training.naive_baseline(spark, small_dir).first()
     for name, result in results.items():
         rows = result.join(prepared, "quote_id").toPandas()
