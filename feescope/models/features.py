@@ -59,7 +59,8 @@ class FeatureSpace:
 
     @classmethod
     def from_table(cls, model_features: DataFrame) -> "FeatureSpace":
-        listed = model_features.select("feature_index", "feature_name")
+        """Load from ``model_features`` or a stored ``feature_schema``, whose baselines have no index."""
+        listed = model_features.select("feature_index", "feature_name").dropna()
         rows = collect_at_most(listed, MAX_FEATURES, "model features")
         return cls.from_names(name for _, name in sorted(rows))
 

@@ -36,26 +36,25 @@ def attach(
         return equi_join(rows, F.broadcast(lookup.frame), on, how, nulls_match)
     if spread_by is None:
         return equi_join(rows, lookup.frame.hint("merge"), on, how, nulls_match)
-    salted_rows, copies = salt_busy_keys(rows, lookup.frame, on, spread_by)
+    max_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_rows, copies = salt_busy_keys(rows, lookup.frame, on, spread_by, max_salts)
     return equi_join(salted_rows, copies.hint("merge"), [*on, SALT], how, nulls_match).drop(SALT)
 
 
 def salt_busy_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], max_salts: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides: rows of a busy key are dealt out, and its lookup rows copied.
 
     A key is busy if joining it gives more rows than one task should produce.
     """
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
-    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = rows_per_task(rows.sparkSession)
     keys = rows.select(*on, F.lit(True).alias("_is_row")).union(lookup.select(*on, F.lit(False)))
     n_rows, n_matches = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
     load = n_rows * F.greatest(n_matches, F.lit(1.0))
     busy = materialize(
         keys.groupBy(*on)
-        .agg(load.alias("_load"), F.least(F.ceil(load / limit), n_rows, F.lit(most_salts)).alias("_salts"))
+        .agg(load.alias("_load"), F.least(F.ceil(load / limit), n_rows, F.lit(max_salts)).alias("_salts"))
         .filter(F.col("_salts") > 1)
         .orderBy(F.desc("_load"))
         .limit(MAX_SALTED_KEYS)

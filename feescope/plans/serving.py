@@ -1,5 +1,7 @@
 """Jobs that price services and offers with the served model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.models.ensemble import TreeEnsemble
@@ -136,15 +138,16 @@ def answer_from_bundle(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def serve_published_bundle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fallbacks: Sequence[str] = ()
 ) -> DataFrame:
     """Answer requests from the bundle in ``output_dir``, without reading quotes or training.
 
-    If nothing has been published there yet, the served model is published with a new catalog.
+    If it holds no complete bundle, the ``fallbacks`` locations are tried in order. If none does,
+    the served model is published with a new catalog first.
     """
     location = f"{inputs.output_folder(spark, output_dir)}/bundle"
     try:
-        bundle = load_bundle(spark, [location])
+        bundle = load_bundle(spark, [location, *fallbacks])
     except FileNotFoundError:
         model_tables = {name: read_table(spark, data_dir, name) for name in MODEL_TABLES}
         publish_bundle(location, model_tables, inputs.catalog(spark, data_dir))

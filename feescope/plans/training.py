@@ -9,7 +9,7 @@ from feescope.models import backtests, evaluation
 from feescope.models.boosting import PLAIN_BOOSTING, SUBSAMPLED_BOOSTING, BoostingSettings, fit_boosting
 from feescope.models.ensemble import TreeEnsemble
 from feescope.models.features import FeatureSpace
-from feescope.models.forest import ForestSettings, fit_forest
+from feescope.models.forest import RANDOM_FOREST, ForestSettings, fit_forest
 from feescope.models.linear import fit_linear
 from feescope.operators import audit
 from feescope.operators.preparation import held_out, prepare_quotes, training
@@ -26,7 +26,7 @@ from feescope.sources.tables import read_table
 class ModelSettings:
     """The parameters of the three tree models."""
 
-    forest: ForestSettings = ForestSettings()
+    forest: ForestSettings = RANDOM_FOREST
     plain: BoostingSettings = PLAIN_BOOSTING
     subsampled: BoostingSettings = SUBSAMPLED_BOOSTING
 

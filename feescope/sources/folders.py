@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrame readers and writers lack, for any Hadoop path."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,15 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def touch(spark: SparkSession, path: str) -> None:

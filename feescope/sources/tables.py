@@ -33,14 +33,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a table as files are added to it, under the same schema as ``read_table``."""
-    schema = read_table(spark, folder, name).schema
+    """Follow a table under its declared schema as files are added to it. It may start empty.
+
+    As in ``read_table``, declared columns that the files so far lack are left out.
+    """
+    path, schema = table_path(folder, name), TABLE_SCHEMAS[name]
+    is_folder = folders.is_folder(spark, path)
+    if not is_folder or any(child[0] not in "._" for child in folders.child_names(spark, path)):
+        present = read_table(spark, folder, name).columns
+        schema = StructType([field for field in schema if field.name in present])
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, name)
-    if folders.is_folder(spark, path):
-        return reader.parquet(path)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(path if is_folder else table_path(folder, f"{{{name}}}"))
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, frame
 def test_the_vector_holds_the_features_of_the_stored_schema(prepared, features):
     dense = prepared.select("quote_id", vector_to_array(features.vector()).alias("values"))
     entries = dense.selectExpr("quote_id", "posexplode(values) AS (feature_index, feature_value)")
-    sparse = encoding.sparse_features(prepared, "quote_id", encoding.feature_schema(prepared))
+    schema = encoding.feature_schema(prepared)
+    assert FeatureSpace.from_table(schema).names == features.names
+    sparse = encoding.sparse_features(prepared, "quote_id", schema)
     assert_same_rows(entries.filter("feature_index < 2 OR feature_value = 1"), sparse.drop("feature_name"))
 
 

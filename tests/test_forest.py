@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from feescope.functions.errors import residual, rmse
 from feescope.models import branches
+from feescope.models.crown import MAX_DEPTH
 from feescope.models.features import FeatureSpace
-from feescope.models.forest import UNLIMITED_DEPTH, Forest, ForestSettings, fit_forest
+from feescope.models.forest import Forest, ForestSettings, fit_forest
 from feescope.models.slots import SlotLayout
 from feescope.operators.preparation import held_out, prepare_quotes, training
 from feescope.sources.snapshots import Snapshots
@@ -15,7 +16,7 @@ from feescope.workspace import ROWS_PER_TASK_SETTING
 from tests.slow_tree import fitted_values
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, settings
 
-FEW_TREES = ForestSettings(n_trees=5, max_depth=UNLIMITED_DEPTH)
+FEW_TREES = ForestSettings(n_trees=5, max_depth=MAX_DEPTH)
 
 
 @pytest.mark.parametrize(("seed", "depth", "min_leaf"), [(0, 30, 2), (1, 3, 1), (2, 30, 7), (3, 0, 2)])
@@ -28,7 +29,8 @@ def test_a_branch_equals_the_exhaustive_search(seed, depth, min_leaf):
     weights = rng.integers(1, 4, 150).astype(float)
     slots = codes + layout.starts[:-1]
 
-    tests, means, gains = branches.grow(layout, slots, weights, weights * costs, depth, min_leaf)
+    measures = np.stack([np.ones(150), weights, weights * costs])
+    tests, means, gains = branches.grow(layout, slots, measures, depth, min_leaf)
     fitted = means[branches.descend(layout, tests, slots, depth)]
     np.testing.assert_allclose(fitted, fitted_values(features, costs, weights, depth, min_leaf))
     assert gains.sum() == pytest.approx(weights @ (fitted - means[0]) ** 2)
@@ -58,18 +60,26 @@ def test_a_cut_forest_equals_a_shallow_one_grown_without_broadcasts(spark, prepa
         assert_same_rows(predictions(shallow, prepared), expected)
 
 
-def test_a_crowd_of_equal_quotes_never_goes_to_one_task(spark):
+def test_merging_equal_quotes_gives_the_same_trees(prepared, features, forest, monkeypatch):
+    monkeypatch.setattr("feescope.models.forest._WORTH_MERGING", 2)
+    merged = fit_forest(training(prepared), features, FEW_TREES)
+    assert_same_rows(predictions(merged, prepared), predictions(forest, prepared))
+
+
+@pytest.mark.parametrize(("merging", "branches_per_tree"), [(0, 1), (2, 2)])
+def test_a_crowd_of_equal_quotes_becomes_a_leaf_or_a_row(spark, monkeypatch, merging, branches_per_tree):
+    monkeypatch.setattr("feescope.models.forest._WORTH_MERGING", merging)
     rows = [{"total_cost_raw": "0.1"}] * 300 + [{"firm_type": "Post", "total_cost_raw": "9.7"}] * 30
     prepared = prepare_quotes(frame(spark, "quotes", rows))
     with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
         forest = fit_forest(prepared, FeatureSpace.learn(prepared), FEW_TREES)
-    assert forest.branches.count() == FEW_TREES.n_trees
+    assert forest.branches.count() == branches_per_tree * FEW_TREES.n_trees
     assert forest.predict(prepared).agg(rmse(residual())).first()[0] == 0
     assert forest.importances().tolist() == [0, 0, 1]
 
 
 def test_each_tree_draws_its_own_sample_of_about_63_percent(prepared, forest):
-    sizes = [row[0] for row in forest.crown[0].frame.select(F.expr("n_passing + n_failing")).collect()]
+    sizes = [row[0] for row in forest.crown[0].frame.select(F.expr("rows_passing + rows_failing")).collect()]
     assert len(set(sizes)) > 1
     assert sizes == pytest.approx([0.632 * training(prepared).count()] * FEW_TREES.n_trees, rel=0.08)
 
@@ -82,4 +92,4 @@ def test_a_stored_forest_predicts_the_same(spark, prepared, forest, tmp_path):
 
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="deep"):
-        ForestSettings(max_depth=UNLIMITED_DEPTH + 1)
+        ForestSettings(max_depth=MAX_DEPTH + 1)

@@ -35,7 +35,7 @@ def test_the_measured_size_decides_the_join(spark, rows, lookup, threshold, join
 
 def test_busy_keys_are_split_and_only_their_lookup_rows_copied(spark, rows, lookup):
     with settings(spark, AS_IF_HUGE):
-        salted, copies = joins.salt_busy_keys(rows, lookup, ["key"], ["id"])
+        salted, copies = joins.salt_busy_keys(rows, lookup, ["key"], ["id"], max_salts=32)
     assert salted.groupBy("key", joins.SALT).count().agg(F.max("count")).first()[0] < 60
     n_copies = dict(copies.groupBy("key").count().collect())
     assert n_copies == {"hot": 30, None: 3, "cold": 1, "twice": 2, "unused": 1}

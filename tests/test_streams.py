@@ -46,6 +46,7 @@ def run_with_stops(spark, name: str, source: str, folder: Path):
         result = getattr(streams, name)(spark, str(data), str(output)).toArrow()
         return result, run_sql(data, getattr(streams_sql, name.upper()))
 
+    assert getattr(streams, name)(spark, str(data), str(output)).isEmpty() or table == "quote_updates"
     outcomes = [run_after(0), run_after(1, 2)]
     # A crash between writing a batch and recording that, which makes Spark replay the batch.
     [commits] = output.glob("*/_progress/commits")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from feescope.functions.errors import residual, rmse
 from feescope.functions.quotes import has_usable_cost, is_held_out
+from feescope.models.crown import MAX_DEPTH
 from feescope.models.evaluation import side_by_side
-from feescope.models.forest import UNLIMITED_DEPTH, Forest
+from feescope.models.forest import Forest
 from feescope.operators.preparation import held_out, prepare_quotes
 from feescope.plans import inputs, intake, serving, training
 from feescope.schema import MODEL_INPUTS
@@ -66,7 +67,7 @@ def test_the_search_refits_the_depth_with_the_best_mean_score(spark, small_dir,
     [winner] = set(chosen.max_depth)
     assert chosen.mean_r2.min() == scores.mean_r2.max() > 0.15
     stored = Forest.from_tables(Snapshots(spark, f"{tmp_path}/forest").read)
-    assert stored.max_depth == {"20": 20, "unlimited": UNLIMITED_DEPTH}[winner]
+    assert stored.max_depth == {"20": 20, "unlimited": MAX_DEPTH}[winner]
 
 
 def test_importances_are_ranked_shares_of_real_features(spark, small_dir, features):
