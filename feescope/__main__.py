@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder of input tables, each <name>.parquet")
-    parser.add_argument("--output", help="folder for what the job stores and for results/JOB.parquet")
+    parser.add_argument("--output", help="folder for what the job stores, and for its result under results/")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default 20)")
     options = parser.parse_args(argv)

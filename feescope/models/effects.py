@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feescope.functions.arrays import position_in
 from feescope.models.features import MAX_FEATURES
-from feescope.models.linear import smallest_solution
+from feescope.models.linear import gram_matrices, smallest_solution
 from feescope.operators.joins import attach
 from feescope.schema import COST
 from feescope.workspace import collect_at_most, materialize, small_table
@@ -25,7 +24,7 @@ def firm_type_premium(prepared: DataFrame) -> DataFrame:
     """
     cells = _cells(prepared, "corridor", "firm_type", "payment_instrument")
     crossed = cells.groupBy("firm_type", "payment_instrument").agg(F.sum("n"), F.sum("cost"))
-    crossed = collect_at_most(crossed, 8 * MAX_FEATURES, "pairs of firm type and instrument")
+    crossed = collect_at_most(crossed, MAX_FEATURES, "pairs of firm type and instrument")
     types, instruments = (sorted({row[side] for row in crossed}) for side in (0, 1))
 
     # Sums of products of the indicators of all types, those of all instruments, and the cost.
@@ -50,34 +49,12 @@ def firm_type_premium(prepared: DataFrame) -> DataFrame:
 
 def _between_corridors(cells: DataFrame, types: list[str], instruments: list[str]) -> np.ndarray:
     """The part of the sums of products that the corridors' means account for."""
-    cost_term = len(types) + len(instruments)
-    terms = F.array(
-        position_in(types, F.col("firm_type")) - 1,
-        position_in(instruments, F.col("payment_instrument")) - 1 + len(types),
-    )
-    # A corridor's list has one entry per level, and every quote appears in two of them.
-    corridors = (
-        cells.select("corridor", F.explode(terms).alias("term"), "n", "cost")
-        .groupBy("corridor", "term")
-        .agg(F.sum("n").cast("double").alias("total"), F.sum("cost").alias("cost"))
-        .groupBy("corridor")
-        .agg(
-            F.collect_list(F.struct("term", "total")).alias("levels"),
-            (F.sum("total") / 2).alias("n"),
-            (F.sum("cost") / 2).alias("total"),
-        )
-    )
-    cost = F.struct(F.lit(cost_term).alias("term"), "total")
-    outer_products = (
-        corridors.withColumn("row", F.explode("levels"))
-        .withColumn("column", F.explode(F.array_append("levels", cost)))
-        .groupBy(F.col("row.term").alias("i"), F.col("column.term").alias("j"))
-        .agg(F.sum(F.col("row.total") * F.col("column.total") / F.col("n")))
-    )
-    between = np.zeros((cost_term, cost_term + 1))
-    for i, j, total in outer_products.collect():
-        between[i, j] = total
-    return between
+    indicators = [F.col("firm_type") == level for level in types]
+    indicators += [F.col("payment_instrument") == level for level in instruments]
+    totals = [*(F.sum(F.when(has_level, F.col("n")).otherwise(0)) for has_level in indicators), F.sum("cost")]
+    scaled = [(total / F.sqrt(F.sum("n"))).alias(f"term_{at}") for at, total in enumerate(totals)]
+    corridors = cells.groupBy("corridor").agg(F.lit(0).alias("segment"), *scaled).drop("corridor")
+    return gram_matrices(corridors, len(totals), n_segments=1)[0, :-1]
 
 
 def firm_price_effects(prepared: DataFrame, n_sweeps: int = 10) -> DataFrame:

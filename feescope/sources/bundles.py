@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feescope.models.ensemble import TreeEnsemble
 from feescope.models.features import FeatureSpace
 from feescope.sources.snapshots import Snapshots
-from feescope.sources.tables import has_table, read_table
+from feescope.sources.tables import has_table, locate, read_table
 
 MODEL_TABLES = ("model_trees", "model_features", "model_levels")
 BUNDLE_TABLES = (*MODEL_TABLES, "catalog")
@@ -22,7 +22,8 @@ class Bundle:
 
 
 def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
-    """The boosted model stored in ``folder`` as ``model_trees`` and ``model_features``."""
+    """The boosted model whose tables lie in ``folder``, or that a job published there as ``model``."""
+    folder = locate(spark, folder, "model_trees", published_as="model")
     features = FeatureSpace.from_table(read_table(spark, folder, "model_features"))
     return TreeEnsemble.from_table(read_table(spark, folder, "model_trees"), features)
 

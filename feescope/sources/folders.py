@@ -5,6 +5,15 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
+def child(folder: str, name: str) -> str:
+    """A path inside ``folder``. ``pathlib`` would damage the double slash of a URL."""
+    return f"{str(folder).rstrip('/')}/{name}"
+
+
+def table_path(folder: str, name: str) -> str:
+    return child(folder, f"{name}.parquet")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -20,14 +29,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern; none if the folder does not exist."""
+    file_system, location = _resolve(spark, child(folder, pattern))
+    return (entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+    """Create an empty file, which must not exist yet."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location).close()
+    file_system.create(location, False).close()

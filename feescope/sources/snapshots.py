@@ -1,59 +1,69 @@
-"""Tables that are replaced together while others may be reading them.
+"""Replacing stored results safely, while others may be reading them.
 
 Parquet cannot be overwritten from a plan that reads it, and an overwrite that is stopped halfway
-loses the table. So each publication goes to a new numbered folder and counts only once its marker
-file exists. A location takes one writer at a time. Old versions are left to the storage's
-retention rules.
+loses the table. So nothing is ever overwritten or deleted: each publication goes to a new numbered
+folder, and replaces the last one for readers at the moment its marker file appears.
 """
 
-import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.sources import folders
-from feescope.sources.tables import read_table, write_table
 
 _MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """The versions stored under ``location``. Each is a folder of tables for ``read_table``."""
+    """The versions under ``location``, each a folder named ``v<number>-<attempt>``."""
 
     spark: SparkSession
     location: str
 
-    def folder(self, version: int) -> str:
-        return f"{str(self.location).rstrip('/')}/v{version:06d}"
+    def published(self, version: int | None = None) -> Iterator[str]:
+        """The folders of all complete versions, newest first, or only that of ``version``."""
+        for _, name in sorted(self._attempts(version), reverse=True):
+            folder = folders.child(self.location, name)
+            if folders.exists(self.spark, folders.child(folder, _MARKER)):
+                yield folder
 
-    def is_published(self, version: int) -> bool:
-        return folders.exists(self.spark, f"{self.folder(version)}/{_MARKER}")
+    def find(self, version: int) -> str | None:
+        return next(self.published(version), None)
 
     def latest(self) -> str | None:
-        """The folder of the newest complete version, if there is one."""
-        newest_first = sorted(self._versions(), reverse=True)
-        return next((self.folder(v) for v in newest_first if self.is_published(v)), None)
+        return next(self.published(), None)
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest complete version."""
         folder = self.latest()
         if folder is None:
             raise FileNotFoundError(f"nothing has been published at {self.location}")
-        return read_table(self.spark, folder, name)
+        return self.spark.read.parquet(folders.table_path(folder, name))
 
-    def publish(
-        self, tables: Mapping[str, DataFrame], version: int | None = None
-    ) -> dict[str, DataFrame]:
-        """Store ``tables`` as the next version, or as ``version``, and return what was stored."""
+    @contextmanager
+    def new_version(self, version: int | None = None) -> Iterator[str]:
+        """A fresh folder for the next version, or for ``version``; published unless the block fails."""
         if version is None:
-            version = max(self._versions(), default=-1) + 1
-        folder = self.folder(version)
-        stored = {name: write_table(frame, folder, name) for name, frame in tables.items()}
-        folders.touch(self.spark, f"{folder}/{_MARKER}")
+            version = max((number for number, _ in self._attempts()), default=-1) + 1
+        folder = folders.child(self.location, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+        yield folder
+        folders.touch(self.spark, folders.child(folder, _MARKER))
+
+    def publish(self, tables: Mapping[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
+        """Store ``tables`` together as one version, and return what was stored."""
+        stored = {}
+        with self.new_version(version) as folder:
+            for name, frame in tables.items():
+                path = folders.table_path(folder, name)
+                frame.write.parquet(path)
+                stored[name] = self.spark.read.schema(frame.schema).parquet(path)
         return stored
 
-    def _versions(self) -> list[int]:
-        names = folders.child_names(self.spark, str(self.location))
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+    def _attempts(self, version: int | None = None) -> list[tuple[int, str]]:
+        pattern = "v[0-9]*-*" if version is None else f"v{version:06d}-*"
+        names = folders.child_names(self.spark, self.location, pattern)
+        return [(int(name[1:].partition("-")[0]), name) for name in names]

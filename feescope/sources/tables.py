@@ -1,18 +1,28 @@
-"""Named Parquet tables in a folder. ``<name>.parquet`` may be one file or a folder of them."""
+"""Named Parquet tables in a folder.
+
+A table is either supplied as ``<name>.parquet``, one file or a folder of them, or was published by
+a job as versions under ``<name>``. So one job's output folder can be the next one's input.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feescope.schema import TABLE_SCHEMAS
 from feescope.sources import folders
+from feescope.sources.snapshots import Snapshots
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return folders.exists(spark, folders.table_path(folder, name))
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    return folders.exists(spark, table_path(folder, name))
+def locate(spark: SparkSession, folder: str, name: str, published_as: str) -> str:
+    """``folder`` if it holds the table itself, or else the latest version ``published_as`` in it."""
+    if has_table(spark, folder, name):
+        return folder
+    if latest := Snapshots(spark, folders.child(folder, published_as)).latest():
+        return latest
+    raise FileNotFoundError(f"required table {name} is missing from {folder}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,34 +31,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Declared columns that the files lack stay absent. Filled with nulls, they would make a job
     return wrong results instead of failing.
     """
-    path = table_path(folder, name)
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"required table {name} is missing: nothing at {path}")
+    path = folders.table_path(locate(spark, folder, name, published_as=name), name)
     found = spark.read.parquet(path)
     declared = {field.name: field for field in TABLE_SCHEMAS.get(name, [])}
     schema = StructType([declared.get(field.name, field) for field in found.schema])
     return found if schema == found.schema else spark.read.schema(schema).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Follow a table under its declared schema as files are added to it. It may start empty.
+def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish ``frame`` in place of any earlier version of the table, and return what was stored."""
+    return Snapshots(frame.sparkSession, folders.child(folder, name)).publish({name: frame})[name]
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Follow a supplied table under its declared schema as files are added. It may start empty.
 
     As in ``read_table``, declared columns that the files so far lack are left out.
     """
-    path, schema = table_path(folder, name), TABLE_SCHEMAS[name]
+    path, schema = folders.table_path(folder, name), TABLE_SCHEMAS[name]
+    if not has_table(spark, folder, name):
+        raise FileNotFoundError(f"nothing to stream at {path}")
     is_folder = folders.is_folder(spark, path)
-    if not is_folder or any(child[0] not in "._" for child in folders.child_names(spark, path)):
+    if not is_folder or any(folders.child_names(spark, path, "[!._]*")):
         present = read_table(spark, folder, name).columns
         schema = StructType([field for field in schema if field.name in present])
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(path if is_folder else table_path(folder, f"{{{name}}}"))
-
-
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``frame`` in place of any earlier table of that name, and return what was stored."""
-    path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return reader.parquet(path if is_folder else folders.table_path(folder, f"{{{name}}}"))

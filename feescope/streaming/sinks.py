@@ -1,7 +1,8 @@
 """Exactly-once building blocks for streams that may not drop late rows.
 
-A stream keeps its progress and its tables under one folder. Started again on that folder it
-carries on where it stopped, and a batch that is replayed replaces its own earlier output.
+A stream keeps its progress and its tables under one folder, and every batch publishes one version
+there. Started again on that folder it carries on where it stopped, and a batch that is replayed
+after it was published changes nothing.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feescope.sources import folders
 from feescope.sources.snapshots import Snapshots
-from feescope.sources.tables import read_table, table_path
+from feescope.sources.tables import read_table
 from feescope.workspace import materialize, small_table
 
 Tables = Mapping[str, DataFrame]
@@ -32,44 +33,35 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def append_batches(
     stream: DataFrame, folder: str, table: str, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Add each transformed batch to ``table`` as a partition of its own."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(materialize(batch))
-        rows.write.parquet(f"{table_path(folder, table)}/batch={batch_id}", mode="overwrite")
-
-    return _for_each_batch(stream, folder, write)
+    """Publish each transformed batch as a further part of ``table``."""
+    return _publish_batches(stream, folder, lambda batch, _: {table: transform(materialize(batch))})
 
 
 def appended_rows(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    """All that ``append_batches`` has written so far."""
-    path = table_path(folder, table)
-    if not folders.exists(spark, path):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    """All that ``append_batches`` has published so far."""
+    parts = [folders.table_path(version, table) for version in Snapshots(spark, folder).published()]
+    return spark.read.schema(schema).parquet(*parts) if parts else small_table(spark, [], schema)
 
 
 def fold_batches(
     stream: DataFrame, folder: str, step: Callable[[Tables, DataFrame], Tables], initial: Tables
 ) -> DataStreamWriter:
-    """Keep tables current: batch n turns version n of them into version n + 1.
+    """Keep tables current: starting from ``initial``, each batch turns them into their next version.
 
-    Version 0 is ``initial``. Readers get the latest version from ``Snapshots(spark, folder)``.
+    Readers get the latest one from ``Snapshots(spark, folder)``.
     """
-    versions = Snapshots(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    versions = Snapshots(spark, folder)
     if versions.latest() is None:
-        versions.publish(initial, 0)
+        versions.publish(initial, version=0)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if versions.is_published(batch_id + 1):
-            # The tables have this batch, but the stream's own state moves only when it is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        before = versions.folder(batch_id)
-        tables = {name: read_table(stream.sparkSession, before, name) for name in initial}
-        versions.publish(step(tables, batch), batch_id + 1)
+    def next_tables(batch: DataFrame, version: int) -> Tables:
+        before = versions.find(version - 1)
+        if before is None:
+            raise FileNotFoundError(f"version {version - 1} at {folder} is needed to resume, but is gone")
+        return step({name: read_table(spark, before, name) for name in initial}, batch)
 
-    return _for_each_batch(stream, folder, write)
+    return _publish_batches(stream, folder, next_tables)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -77,8 +69,19 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _for_each_batch(
-    stream: DataFrame, folder: str, write: Callable[[DataFrame, int], None]
+def _publish_batches(
+    stream: DataFrame, folder: str, tables_of: Callable[[DataFrame, int], Tables]
 ) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_progress")
-    return writer.foreachBatch(write)
+    """Publish batch n as version n + 1, once."""
+    versions = Snapshots(stream.sparkSession, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if versions.find(version):
+            # The tables have this batch, but the stream's own state moves only when it is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            versions.publish(tables_of(batch, version), version)
+
+    progress = folders.child(folder, "_progress")
+    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write)

@@ -65,8 +65,15 @@ def column(result: DataFrame, name: str, order_by: str) -> list:
     return [row[name] for row in result.orderBy(order_by).collect()]
 
 
+def _supplied_or_published(folder: str | Path, file_name: str) -> Path:
+    supplied = Path(folder, file_name)
+    if supplied.exists():
+        return supplied
+    return max(Path(folder, supplied.stem).glob("v*/_PUBLISHED")).with_name(file_name)
+
+
 def stored_rows(folder: str | Path, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return pq.read_table(_supplied_or_published(folder, f"{table}.parquet")).to_pylist()
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
@@ -130,7 +137,7 @@ def physical_plan(result: DataFrame) -> str:
 def report_rows(folder: str | Path, name: str) -> list[dict]:
     """A CSV report as an ordinary CSV reader sees it."""
     rows = []
-    for part in sorted(Path(folder, f"{name}.csv").glob("part-*.csv")):
+    for part in sorted(_supplied_or_published(folder, f"{name}.csv").glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows

@@ -2,6 +2,7 @@ import random
 
 from feescope.operators import firm_matching
 from feescope.plans import catalog, inputs
+from feescope.sources.tables import write_table
 from tests.support import column, frame, stored_rows
 
 # All firm names here are made up for the test.
@@ -58,3 +59,15 @@ def test_every_named_offer_is_accounted_for(spark, messy_dir):
     matches = catalog.match_offer_firms(spark, messy_dir).collect()
     assert sum(row.n_offers for row in matches) == len(named)
     assert len({row.offer_firm for row in matches}) == len(matches)
+
+
+def test_a_misspelled_firm_adds_no_service(spark, tmp_path):
+    offers = [{"firm": "ACME  PAY"}, {"firm": "acme", "pickup_method": None}, {"firm": "Newcomer"}]
+    write_table(frame(spark, "quotes", [{"firm": "Acme Pay"}]), tmp_path, "quotes")
+    write_table(frame(spark, "offers", [*offers, {"firm": None}]), tmp_path, "offers")
+    extended = catalog.extend_catalog_with_matched_offers(spark, tmp_path)
+    assert extended.orderBy("offer_id").select("firm", "pickup_method", "offer_id").collect() == [
+        ("Acme Pay", "Cash", None),
+        ("Acme Pay", None, 2),
+        ("Newcomer", "Cash", 3),
+    ]

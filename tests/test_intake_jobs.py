@@ -45,7 +45,7 @@ def test_a_release_can_be_merged_again_after_a_stopped_run(spark, messy_dir, tmp
     assert merged.columns == read_table(spark, messy_dir, "quotes").columns
     assert merged.count() == merged.select("quote_id").distinct().count()
 
-    merged.limit(3).write.parquet(f"{store.folder(1)}/quotes.parquet")
+    merged.limit(3).write.parquet(f"{store.location}/v000001-stopped/quotes.parquet")
     again = intake.merge_quarterly_release(spark, messy_dir, tmp_path)
     assert_same_rows(store.read("quotes"), merged)
     assert {row.outcome for row in again.collect()} == {"kept", "replaced"}

@@ -10,7 +10,7 @@ from feescope.sources import bundles
 from feescope.sources.reports import write_report
 from feescope.sources.sheets import read_sheet
 from feescope.sources.snapshots import Snapshots
-from feescope.sources.tables import read_table
+from feescope.sources.tables import read_table, write_table
 from feescope.workspace import small_table
 from tests.support import assert_same_rows, column, report_rows, settings
 
@@ -62,6 +62,13 @@ def test_a_sheet_without_a_required_header_is_refused(spark, tmp_path):
         read_sheet(spark, tmp_path / "sheet.csv")
 
 
+def test_a_written_table_replaces_the_last_and_can_be_read_by_name(spark, tmp_path):
+    first = write_table(spark.range(5), tmp_path, "numbers")
+    write_table(first.filter("id < 2"), tmp_path, "numbers")
+    assert read_table(spark, tmp_path, "numbers").count() == 2
+    assert first.count() == 5
+
+
 def test_a_failed_publication_leaves_the_last_one_in_place(spark, tmp_path):
     store = Snapshots(spark, str(tmp_path / "store"))
     with pytest.raises(FileNotFoundError):
@@ -79,7 +86,7 @@ def test_a_bundle_is_loaded_from_the_first_complete_location(spark, small_dir, t
     absent, no_catalog, stopped, first, second = (str(tmp_path / name) for name in "abcde")
     Snapshots(spark, no_catalog).publish(model_tables)
     for name, table in (model_tables | {"catalog": spark.range(9)}).items():
-        table.write.parquet(f"{Snapshots(spark, stopped).folder(0)}/{name}.parquet")
+        table.write.parquet(f"{stopped}/v000000-stopped/{name}.parquet")
     bundles.publish_bundle(first, model_tables, spark.range(1))
     bundles.publish_bundle(second, model_tables, spark.range(2))
 
@@ -89,7 +96,7 @@ def test_a_bundle_is_loaded_from_the_first_complete_location(spark, small_dir, t
 
 
 def test_a_missing_model_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="model_features is missing"):
+    with pytest.raises(FileNotFoundError, match="model_trees is missing"):
         bundles.load_model(spark, str(tmp_path))
 
 

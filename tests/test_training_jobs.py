@@ -33,10 +33,6 @@ FEW_TREES = training.ModelSettings(
 )
 
 
-def stored_model(spark, folder):
-    return load_model(spark, Snapshots(spark, f"{folder}/model").latest())
-
-
 def test_the_training_run_writes_every_report_about_the_stored_model(spark, small_dir, prepared, tmp_path):
     result = training.train_and_audit(spark, small_dir, tmp_path, settings=FEW_TREES)
     metrics = {row.model: row for row in result.collect()}
@@ -46,7 +42,7 @@ def test_the_training_run_writes_every_report_about_the_stored_model(spark, smal
     assert metrics["linear_regression"][1:] == pytest.approx(tuple(check))
 
     boosted = metrics["subsampled_boosting"]
-    scored = stored_model(spark, tmp_path).predict(held_out(prepared))
+    scored = load_model(spark, tmp_path).predict(held_out(prepared))
     assert scored.agg(rmse(residual())).first()[0] == pytest.approx(boosted.rmse_test)
     sizes = {"model_comparison": 4, "top_features": 40, "fair_price_examples": 15}
     for name, n_rows in (sizes | {"prediction_report": boosted.n_test}).items():
@@ -93,7 +89,7 @@ def test_retraining_compares_both_models_on_the_merged_quotes(spark, messy_dir,
     [overall] = [row for row in rows if row.destination_region is None]
     test = held_out(prepare_quotes(intake.merge_quarterly_release(spark, messy_dir)))
     assert sum(row.n_test for row in rows) == 2 * overall.n_test == 2 * test.count()
-    models = {"served_rmse": load_model(spark, messy_dir), "new_rmse": stored_model(spark, tmp_path)}
+    models = {"served_rmse": load_model(spark, messy_dir), "new_rmse": load_model(spark, tmp_path)}
     for name, model in models.items():
         assert overall[name] == pytest.approx(model.predict(test).agg(rmse(residual())).first()[0])
     assert all(row.improved == (row.new_rmse < row.served_rmse) for row in rows)
