@@ -132,9 +132,7 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("outcome") != "removed").select(*CATALOG_COLUMNS)
 
 
-def extend_with_offers(
-    catalog: DataFrame, offers: DataFrame, competition: DataFrame | Measured
-) -> DataFrame:
+def extend_with_offers(catalog: DataFrame, offers: DataFrame, competition: DataFrame | Measured) -> DataFrame:
     """Add the services that only ``offers`` know, each as its latest offer shows it.
 
     Listed services never change, so extending the result with the same offers adds nothing.

@@ -1,6 +1,6 @@
 """Why a service is priced as it is: exact Shapley values over five groups of model inputs."""
 
-from math import comb
+from math import factorial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,20 +59,20 @@ def explain_prices(
             F.lit(float(amount)).alias("amount_usd"),
             F.max(F.when(mix == n_mixes - 1, price)).alias("pred_cost_pct"),
             F.max(F.when(mix == 0, price)).alias("base_pct"),
-            *(
-                F.sum(_shapley_weights(bit)[mix] * price).alias(f"{factor}_pp")
-                for bit, factor in enumerate(FACTORS)
-            ),
+            *(_share(bit).alias(f"{factor}_pp") for bit, factor in enumerate(FACTORS)),
         )
     )
 
 
-def _shapley_weights(bit: int) -> Column:
-    """The signed weight of each mix's price in the share of the factor at ``bit``."""
+def _share(bit: int) -> Column:
+    """The Shapley value of the factor at ``bit``, as an aggregate over a service's mixes."""
     n = len(FACTORS)
 
-    def weight(mix: int) -> float:
+    def n_orders(mix: int) -> int:
+        """Orders in which switching the factor leads to this mix (positive) or away (negative)."""
         own = mix >> bit & 1
-        return (1 if own else -1) / (n * comb(n - 1, mix.bit_count() - own))
+        before = mix.bit_count() - own
+        return (1 if own else -1) * factorial(before) * factorial(n - 1 - before)
 
-    return double_array(map(weight, range(2**n)))
+    weights = double_array(map(n_orders, range(2**n)))
+    return F.sum(weights[F.col("mix")] * F.col(PREDICTION)) / factorial(n)

@@ -102,7 +102,7 @@ def match_firms(offers: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def with_matched_firms(offers: DataFrame, matches: DataFrame) -> DataFrame:
-    """``offers`` with each firm that ``match_firms`` recognised under its quoted name."""
+    """Each offer once, with a firm that ``match_firms`` recognised under its quoted name."""
     renames = matches.select(F.col("offer_firm").alias("firm"), "matched_firm")
-    renamed = attach(offers, renames, ["firm"], "left", spread_by=["offer_id"])
+    renamed = attach(offers.distinct(), renames, ["firm"], "left", spread_by=["offer_id"])
     return renamed.withColumn("firm", F.coalesce("matched_firm", "firm")).select(*offers.columns)

@@ -72,9 +72,7 @@ def salt_busy_keys(
     )
 
 
-def equi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """A join on shared column names that keeps the left side's copy of them."""
     if not nulls_match:
         return left.join(right, list(on), how)

@@ -47,9 +47,7 @@ def fair_price_examples(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_report(report, inputs.output_folder(spark, output_dir), "fair_price_examples")
 
 
-def flag_overpriced_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def flag_overpriced_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag every quote above 1.25 times its fair price, and export 15 examples as CSV."""
     model, prepared = load_model(spark, data_dir), inputs.prepared(spark, data_dir)
     folder = inputs.output_folder(spark, output_dir)

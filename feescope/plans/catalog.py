@@ -26,9 +26,7 @@ def build_service_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     return _store(spark, output_dir).publish({"catalog": inputs.catalog(spark, data_dir)})["catalog"]
 
 
-def refresh_service_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def refresh_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored catalog up to date with a release, and report what came, went or changed."""
     store = _store(spark, output_dir)
     updates = read_table(spark, data_dir, "quote_updates")

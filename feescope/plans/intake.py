@@ -37,9 +37,7 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | Non
     return fill
 
 
-def merge_quarterly_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def merge_quarterly_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert ``quote_updates`` into the stored quotes, and show what became of each quote.
 
     The first run starts from the input's quotes, later ones from what was stored last.

@@ -14,9 +14,7 @@ from feescope.streaming import offers, quotes, releases, requests
 from feescope.streaming.sinks import appended_rows, catch_up
 
 
-def stream_service_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the service catalog current while quotes arrive, late ones included."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_catalog"
     catch_up(quotes.maintain_catalog(stream_table(spark, data_dir, "quotes"), folder))
@@ -40,9 +38,7 @@ def stream_release_costs(spark: SparkSession, data_dir: str, output_dir: str | N
     return Snapshots(spark, folder).read("costs").drop("cost_sum")
 
 
-def stream_compare_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_compare_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer comparison requests as they arrive, each exactly once."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_answers"
     arriving, model = stream_table(spark, data_dir, "requests"), load_model(spark, data_dir)
@@ -50,9 +46,7 @@ def stream_compare_requests(
     return appended_rows(spark, folder, "answers", requests.ANSWERS_SCHEMA)
 
 
-def stream_overpriced_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_overpriced_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each arriving offer that costs more than 1.25 times its fair price."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_alerts"
     arriving, model = stream_table(spark, data_dir, "offers"), load_model(spark, data_dir)
@@ -61,9 +55,7 @@ def stream_overpriced_offers(
     return appended_rows(spark, folder, "alerts", offers.ALERTS_SCHEMA)
 
 
-def stream_residual_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_residual_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch by week and destination region how far arriving prices drift from the served model."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_residuals"
     arriving, model = stream_table(spark, data_dir, "offers"), load_model(spark, data_dir)

@@ -90,9 +90,7 @@ def forest_depth_search(
     return scores
 
 
-def gradient_boosting(
-    spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD
-) -> DataFrame:
+def gradient_boosting(spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD) -> DataFrame:
     """Fit 300 boosted trees of depth 4 and predict the held-out quotes."""
     prepared, features = _prepared_with_features(spark, data_dir)
     model = fit_boosting(training(prepared), features, settings.plain)
@@ -126,9 +124,7 @@ def top_feature_importance(
     return evaluation.top_features(spark, evaluation.side_by_side(spark, fits))
 
 
-def temporal_holdout(
-    spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD
-) -> DataFrame:
+def temporal_holdout(spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD) -> DataFrame:
     """Train on the quarters up to 2022, and measure how well each later one is predicted."""
     return backtests.temporal_holdout(inputs.prepared(spark, data_dir), boosting=settings.subsampled)
 

@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
-from feescope.models import backtests
+from feescope.models import backtests, evaluation
+from feescope.models.estimators import fit_regressor
 from feescope.models.features import FeatureSpace
 from feescope.models.linear import fit_linear
 from feescope.operators.preparation import prepare_quotes
@@ -95,6 +97,13 @@ def test_collinear_features_share_their_effect_and_untrained_levels_have_none(sp
     assert [row.prediction for row in predictions] == pytest.approx([5, 9, 7, 5])
 
 
+def test_an_mllib_regressor_plugs_in_and_fits_equally_well(prepared, features):
+    train = prepared.filter("NOT is_test")
+    models = {"own": fit_linear(train, features), "mllib": fit_regressor(train, features, LinearRegression())}
+    own, mllib = evaluation.compare_models(prepared, models).collect()
+    assert own.rmse_train == pytest.approx(mllib.rmse_train, rel=1e-5)
+
+
 def test_nothing_to_fit_on(spark):
     prepared = prepare_quotes(frame(spark, "quotes", [{}] * 20))
     model = fit_linear(prepared.limit(0), FeatureSpace.learn(prepared))
