@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from feescope.models.features import FeatureSpace
-from feescope.plans import inputs
+from feescope.plans import inputs, training
 from feescope.session import build_session
 from feescope.workspace import materialize
 from tests.messy_tables import write_messy_tables
@@ -59,3 +60,27 @@ def prepared(spark, small_dir):
 @pytest.fixture(scope="session")
 def features(prepared):
     return FeatureSpace.learn(prepared)
+
+
+@pytest.fixture(scope="session")
+def full_size_fits(spark, small_dir):
+    """The pending results of the tree models with their real parameters, by job name."""
+    session = spark.newSession()
+    jobs = (training.random_forest, training.gradient_boosting, training.subsampled_boosting)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        yield {job.__name__: pool.submit(job, session, small_dir) for job in jobs}
+
+
+def _waits_for_fits(test: pytest.Item) -> bool:
+    return "full_size_fits" in test.fixturenames
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_fits_early(request):
+    """The fits take minutes but few cores, so they run behind the other tests and are checked last."""
+    if any(map(_waits_for_fits, request.session.items)):
+        request.getfixturevalue("full_size_fits")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_waits_for_fits)

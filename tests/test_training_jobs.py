@@ -1,8 +1,4 @@
-"""The training jobs from end to end.
-
-Most tests here are about what a job reads, stores and returns, and use few trees. The accuracy of
-the models at their real size is tested last.
-"""
+"""What the training jobs read, store and return. Accuracy is tested apart, so few trees will do."""
 
 import shutil
 from dataclasses import replace
@@ -19,7 +15,6 @@ from feescope.models.evaluation import side_by_side
 from feescope.models.forest import Forest
 from feescope.operators.preparation import held_out, prepare_quotes
 from feescope.plans import inputs, intake, serving, training
-from feescope.schema import MODEL_INPUTS
 from feescope.sources.bundles import load_model
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import write_table
@@ -118,14 +113,3 @@ def test_held_out_costs_never_reach_a_fit(spark, messy_dir, tmp_path, job):
 
     results = side_by_side(spark, {cost: partial(predictions, cost) for cost in ("0", "50")})
     assert_same_rows(results["0"], results["50"])
-
-
-def test_full_size_models_clearly_beat_the_mean(spark, small_dir, prepared):
-    results = side_by_side(spark, {job.__name__: partial(job, spark, small_dir) for job in TREE_JOBS})
-    naive = training.naive_baseline(spark, small_dir).first()
-    for name, result in results.items():
-        rows = result.join(prepared, "quote_id").toPandas()
-        assert len(rows) == naive.n_test and rows.is_test.all()
-        error = np.sqrt(np.mean((rows.actual_cost_pct - rows.pred_cost_pct).to_numpy() ** 2))
-        assert error <= 0.9 * naive.naive_rmse_test, name
-        assert rows.groupby(list(MODEL_INPUTS)).pred_cost_pct.nunique().max() == 1
