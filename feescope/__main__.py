@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from feescope.plans import audit, catalog, features, intake, market, serving, streams, training
+from feescope.schema import MissingColumnsError
 from feescope.session import build_session
 from feescope.sources.tables import write_table
 
@@ -26,26 +27,42 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="feescope",
         description="Price analytics for money transfers on Apache Spark.",
-        epilog="\n".join(["jobs:", *summaries]),
+        epilog="\n".join(["jobs:", *summaries]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder of input tables, each <name>.parquet")
     parser.add_argument("--output", help="folder for what the job stores, and for its result under results/")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default 20)")
-    options = parser.parse_args(argv)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
+    return parser
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    jobs = available_jobs()
+    options = _parser(jobs).parse_args(argv)
     job = jobs[options.job]
     stores = "output_dir" in inspect.signature(job).parameters
-    spark = build_session(options.master)
-    result = job(spark, options.data, options.output) if stores else job(spark, options.data)
+    spark = build_session(options.master, dict(options.conf))
+    try:
+        result = job(spark, options.data, options.output) if stores else job(spark, options.data)
+    except (FileNotFoundError, MissingColumnsError) as problem:
+        raise SystemExit(f"feescope: {problem}") from problem
     if options.output:
         result = write_table(result, f"{options.output}/results", options.job)
     result.show(options.show, truncate=40)

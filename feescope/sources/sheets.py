@@ -1,5 +1,7 @@
 """Price sheets as their publisher lays them out: its own headers, no ids, words for nulls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from feescope.schema import SHEET_HEADERS, SHEET_NULLS, MissingColumnsError
 from feescope.sources.reports import CSV_DIALECT
 from feescope.workspace import materialize
 
+# The part of a file that one task reads from start to end.
+_BLOCK = ("file_path", "file_block_start")
+
 
 def read_sheet(
     spark: SparkSession,
@@ -18,34 +23,54 @@ def read_sheet(
     id_column: str | None = None,
     null_words: tuple[str, ...] = SHEET_NULLS,
 ) -> DataFrame:
-    """Read CSV or Parquet files of one layout as raw quotes.
+    """Read CSV or Parquet files of one layout as raw quotes, ignoring any further columns.
 
-    Without an ``id_column``, rows are numbered from 1 in the order of the files. A CSV file whose
-    header differs from the first is an error, and Spark reads a file's own line ending inside a
-    cell as a line feed. ``operators.ingest`` takes mixed deliveries and keeps every character.
+    Without an ``id_column``, rows are numbered from 1 in the order of the files. A CSV file laid
+    out unlike the others is an error, and Spark reads a file's own line ending inside a cell as a
+    line feed. ``operators.ingest`` takes mixed deliveries and keeps every character.
     """
-    options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False} if file_format == "csv" else {}
-    sheet = spark.read.load(str(path), file_format, **options)
-    if missing := [header for header in SHEET_HEADERS.values() if header not in sheet.columns]:
+    headers = ({"quote_id": id_column} if id_column else {}) | SHEET_HEADERS
+    if file_format == "csv":
+        rows = _csv_records(spark, str(path), headers)
+    else:
+        sheet = spark.read.load(str(path), file_format)
+        rows = _pick(sheet, sheet.columns, headers)
+    if not id_column:
+        rows = _numbered(rows)
+    values = (null_if_missing(F.col(name), null_words).alias(name) for name in SHEET_HEADERS)
+    return rows.select(F.col("quote_id").cast("long"), *values)
+
+
+def _pick(sheet: DataFrame, titles: Sequence[str | None], headers: dict[str, str]) -> DataFrame:
+    """Each row's block, and as text under our names the columns whose titles are ``headers``."""
+    if missing := [header for header in headers.values() if header not in titles]:
         raise MissingColumnsError(f"the sheet lacks required columns: {', '.join(missing)}")
-    columns = [
-        null_if_missing(F.col(f"`{header}`").cast("string"), null_words).alias(name)
-        for name, header in SHEET_HEADERS.items()
-    ]
-    if id_column:
-        return sheet.select(F.col(id_column).cast("long").alias("quote_id"), *columns)
-    located = sheet.select("_metadata.file_path", "_metadata.file_block_start", *columns)
-    return _numbered(located, ["file_path", "file_block_start"]).select("quote_id", *SHEET_HEADERS)
+    columns = (
+        F.col(f"`{sheet.columns[titles.index(header)]}`").cast("string").alias(name)
+        for name, header in headers.items()
+    )
+    return sheet.select(*(f"_metadata.{field}" for field in _BLOCK), *columns)
+
+
+def _csv_records(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+    """Headers are read as rows, since Spark's own check of them fails on blank or repeated titles."""
+    lines = spark.read.csv(path, multiLine=True, **CSV_DIALECT | {"header": False})
+    rows = materialize(_pick(lines, list(lines.first() or []), headers))
+    is_header = F.array(*headers) == F.lit(list(headers.values()))
+    files = rows.groupBy("file_path").agg(F.bool_or(is_header).alias("has_header"))
+    if stray := files.filter(~F.col("has_header")).first():
+        raise ValueError(f"{stray.file_path} is not laid out like the other files of the sheet")
+    return rows.filter(~is_header)
 
 
-def _numbered(rows: DataFrame, block: list[str]) -> DataFrame:
+def _numbered(rows: DataFrame) -> DataFrame:
     """Add ids that depend only on the files, not on how Spark shares them out among tasks.
 
-    One task reads a block from start to end, so within it Spark's counter rises in steps of one.
+    Within a block Spark's counter rises in steps of one, so each block only needs shifting.
     """
     rows = materialize(rows.withColumn("counter", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("n"), F.min("counter").alias("first"))
-    shifts = running_totals(blocks, [], block, F.col("n"))
-    shifts = shifts.select(*block, (F.col("preceding") + 1 - F.col("first")).alias("shift"))
-    shifted = attach(rows, shifts, block, spread_by=["counter"])
+    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.min("counter").alias("first"))
+    shifts = running_totals(blocks, [], _BLOCK, F.col("n"))
+    shifts = shifts.select(*_BLOCK, (F.col("preceding") + 1 - F.col("first")).alias("shift"))
+    shifted = attach(rows, shifts, _BLOCK, spread_by=["counter"])
     return shifted.withColumn("quote_id", F.col("counter") + F.col("shift"))

@@ -16,3 +16,8 @@ def test_a_job_stores_its_tables_and_its_result(spark, small_dir, tmp_path, caps
     assert "reason" in capsys.readouterr().out
     result = stored_rows(tmp_path / "results", "rejected_quotes")
     assert len(result) == len(stored_rows(tmp_path, "rejected_quotes")) > 0
+
+
+def test_a_missing_table_ends_the_run_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="required table quotes is missing"):
+        main(["stage_counts", "--data", str(tmp_path)])

@@ -26,9 +26,10 @@ def test_a_report_reads_back_unchanged_and_is_replaced_by_a_rerun(spark, tmp_pat
     assert [row["text"] for row in report_rows(tmp_path, "report")] == [*AWKWARD_TEXT, "", ""]
 
 
-def write_sheet(path, firms, headers=("extra", *reversed(SHEET_HEADERS.values()))):
+def write_sheet(path, firms, headers=(*reversed(SHEET_HEADERS.values()), "fx. margin", "", "")):
+    """Write as a spreadsheet program does: with a byte-order mark, CRLF and unused columns."""
     path.parent.mkdir(exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as file:
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
         writer = csv.DictWriter(file, headers, restval="..")
         writer.writeheader()
         writer.writerows({"firm": firm} for firm in firms)
@@ -62,6 +63,13 @@ def test_a_sheet_without_a_required_header_is_refused(spark, tmp_path):
         read_sheet(spark, tmp_path / "sheet.csv")
 
 
+def test_files_of_different_layouts_are_refused(spark, tmp_path):
+    write_sheet(tmp_path / "a.csv", ["A"])
+    write_sheet(tmp_path / "b.csv", ["B"], list(SHEET_HEADERS.values()))
+    with pytest.raises(ValueError, match="not laid out like"):
+        read_sheet(spark, tmp_path)
+
+
 def test_a_written_table_replaces_the_last_and_can_be_read_by_name(spark, tmp_path):
     first = write_table(spark.range(5), tmp_path, "numbers")
     write_table(first.filter("id < 2"), tmp_path, "numbers")
