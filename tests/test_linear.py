@@ -109,3 +109,4 @@ def test_nothing_to_fit_on(spark):
     model = fit_linear(prepared.limit(0), FeatureSpace.learn(prepared))
     assert model.predict(prepared).first().prediction is None
     assert backtests.rolling_linear_backtest(prepared).collect() == []
+    assert backtests.temporal_holdout(prepared).collect() == []
