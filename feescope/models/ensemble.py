@@ -18,7 +18,7 @@ from feescope.schema import COST, NUMERICS, PREDICTION
 from feescope.workspace import collect_at_most, small_table
 
 # A model travels to every task, so its size is limited. 500 trees of depth 6 have 63,500 nodes.
-MAX_NODES = 1_000_000
+MAX_NODES = 250_000
 
 TREES_SCHEMA = (
     "tree_id long, nodes array<struct<feature_name: string, threshold: double, "
@@ -43,8 +43,8 @@ class TreeEnsemble:
         self.trees = dict(sorted(trees.items()))
         self.features = features
         self._layout = features.layout([self.thresholds(name) for name in NUMERICS])
-        tests = self._slots_below()
-        leaves = [list(self._leaves(nodes, tests)) for nodes in self.trees.values()]
+        sides = self._sides_of_tests()
+        leaves = [list(self._leaves(nodes, sides)) for nodes in self.trees.values()]
         self._masks = LeafMasks(leaves, self._layout.n_slots)
 
     @classmethod
@@ -124,7 +124,7 @@ class TreeEnsemble:
         curve = stages.join(curve, "n_trees", "left").fillna({"n_quotes": 0})
         return curve.select("tree_id", "n_trees", "n_quotes", "rmse", "mae")
 
-    def _slots_below(self) -> dict[tuple[str, float], tuple[np.ndarray, np.ndarray]]:
+    def _sides_of_tests(self) -> dict[tuple[str, float], tuple[np.ndarray, np.ndarray]]:
         """For each distinct test, the slots that stay possible below it and on its other side."""
         layout = self._layout
         position = {name: index for index, name in enumerate(self.features.names)}

@@ -18,6 +18,9 @@ _QUANTILE_ACCURACY = 5_000
 # 2 ** 14 registers give distinct counts a standard error below 1 %.
 _REGISTER_BITS = 14
 
+# All of a group's partial sketches meet in one task, so their number is bounded too.
+_MAX_SKETCHING_TASKS = 10_000
+
 
 def _quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
     """Several estimates from one sketch, which keeps them in order."""
@@ -27,7 +30,8 @@ def _quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
 
 def residual_quartiles(scored: DataFrame, group: str = REGION) -> DataFrame:
     """Each group's exact count and mean residual, and estimates of its quartiles."""
-    return scored.groupBy(group).agg(
+    groups = scored.coalesce(_MAX_SKETCHING_TASKS).groupBy(group)
+    return groups.agg(
         F.count("*").alias("n_quotes"),
         F.avg(residual()).alias("mean_residual"),
         *_quantiles(residual(), QUARTILES),
@@ -40,6 +44,7 @@ def cost_quantiles(quotes: DataFrame) -> DataFrame:
     spread = _quantiles(F.col(COST), {"p10": 0.1, "p50": 0.5, "p90": 0.9})
     return (
         fill_categoricals(clean_target(quotes).dropna(subset="period"))
+        .coalesce(_MAX_SKETCHING_TASKS)
         .rollup("period", "source_region")
         .agg(F.count("*").alias("n_quotes"), *spread)
     )
@@ -60,6 +65,7 @@ def trailing_coverage(quotes: DataFrame, n_periods: int = RECENT_PERIODS) -> Dat
     periods = (
         select_required(quotes, ("period", *SERVICE), "quotes")
         .dropna(subset="period")
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy("period")
         .agg(
             F.count("*").alias("n"),

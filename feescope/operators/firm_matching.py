@@ -4,7 +4,7 @@ Each rule is an equi-join on a key that identifies exactly one quoted firm. A ke
 firms share matches nothing, so names are never compared pairwise and a common word costs nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feescope.functions.names import brand_of, is_one_typo_apart, normalize_name, typo_keys
@@ -23,16 +23,6 @@ def _spellings(rows: DataFrame) -> DataFrame:
     return materialize(counted.withColumn("name", name))
 
 
-def _unambiguous(keyed: DataFrame, key: str, output: str) -> DataFrame:
-    """The keys that belong to a single firm, with that firm."""
-    firms = keyed.groupBy(key).agg(F.min("firm").alias(output), F.max("firm").alias("last"))
-    return firms.filter(F.col(output) == F.col("last")).drop("last")
-
-
-def _is_one_word() -> Column:
-    return ~F.col("name").contains(" ")
-
-
 def known_names(quotes: DataFrame) -> DataFrame:
     """Every normalized ``name`` under which a quoted ``firm`` is known, and how (``known_as``).
 
@@ -45,7 +35,7 @@ def known_names(quotes: DataFrame) -> DataFrame:
         .agg(F.min_by("firm", F.struct(-F.col("n"), "firm")).alias("firm"), F.sum("n").alias("n"))
     )
     brands = (
-        names.filter(~_is_one_word())
+        names.filter(F.col("name").contains(" "))
         .groupBy(brand_of(F.col("name")).alias("name"))
         .agg(F.min("firm").alias("firm"), F.sum("n").alias("n"), F.count("*").alias("n_firms"))
         .filter(F.col("n_firms") == 1)
@@ -72,8 +62,12 @@ def _typo_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     # A key that several firms share yields two of them, which is enough to refuse the match.
     shared = F.col("one.firm") != F.col("other.firm")
     candidates = met.filter(shared | is_one_typo_apart(F.col("name"), F.col("one.name")))
-    firms = candidates.select("name", F.explode(F.array("one.firm", "other.firm")).alias("firm"))
-    return _unambiguous(firms, "name", "similar_firm")
+    return (
+        candidates.groupBy("name")
+        .agg(F.min("one.firm").alias("similar_firm"), F.max("other.firm").alias("last_firm"))
+        .filter(F.col("similar_firm") == F.col("last_firm"))
+        .drop("last_firm")
+    )
 
 
 def match_firms(offers: DataFrame, quotes: DataFrame) -> DataFrame:

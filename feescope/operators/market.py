@@ -38,6 +38,7 @@ def channel_cost_ranking(prepared: DataFrame) -> DataFrame:
     counts = prepared.groupBy(*key).agg(
         F.count("*").alias("n_quotes"), F.count_distinct("firm").alias("n_firms")
     )
+    # However many quotes a corridor has, this window sees one row per channel.
     cheapest_first = Window.partitionBy("corridor").orderBy(F.round("median_cost_pct", 6))
     return counts.join(medians, key).withColumn("rank", F.rank().over(cheapest_first).cast("long"))
 

@@ -45,8 +45,13 @@ def with_eligibility(quarterly: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES
     return quarterly.withColumn("eligible", volume >= min_quotes)
 
 
-def prepare_quotes(quotes: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) -> DataFrame:
-    """Model-ready quotes: usable cost, busy corridor, both numeric features and the 80/20 split.
+def prepare_quotes(
+    quotes: DataFrame,
+    min_quotes: int = MIN_CORRIDOR_QUOTES,
+    held_out_pct: int = rules.HELD_OUT_PCT,
+    seed: int = rules.SEED,
+) -> DataFrame:
+    """Model-ready quotes: usable cost, busy corridor, both numeric features and ``is_test``.
 
     Corridor volume and competition come from one aggregate and return in one join. Both are
     counted before quotes without a period or a usable amount are dropped.
@@ -70,7 +75,7 @@ def prepare_quotes(quotes: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) ->
             rules.log_send_amount(amount).alias("log_send_usd"),
             "corridor_firm_count",
             COST,
-            rules.is_held_out(F.col("quote_id")).alias("is_test"),
+            rules.is_held_out(F.col("quote_id"), held_out_pct, seed).alias("is_test"),
         )
     )
 

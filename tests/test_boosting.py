@@ -1,4 +1,5 @@
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pytest
@@ -46,6 +47,29 @@ def test_each_tree_adds_the_learning_rate_times_a_fit_to_the_residuals(spark):
     assert model.importances().sum() == pytest.approx(1)
 
 
+def test_losing_cached_blocks_during_a_fit_does_not_change_the_model(spark, prepared, features):
+    def predictions():
+        model = fit_boosting(prepared, features, BoostingSettings(n_trees=12, max_depth=2, row_share=0.9))
+        return model.predict(prepared).select("quote_id", "prediction").toArrow()
+
+    undisturbed, n_lost = predictions(), 0
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(predictions)
+        while wait([fit], timeout=0.2).not_done:
+            n_lost += drop_cached_blocks(spark)
+    assert n_lost > 0
+    assert_same_rows(fit.result(), undisturbed)
+
+
+def drop_cached_blocks(spark) -> int:
+    """What the loss of an executor does to cached data: it has to be computed again."""
+    context = spark.sparkContext._jsc
+    cached = list(context.getPersistentRDDs())
+    for rdd_id in cached:
+        context.sc().env().blockManager().master().removeRdd(rdd_id, False)
+    return len(cached)
+
+
 def test_a_model_fitted_on_nothing_predicts_null_and_is_not_stored(spark, prepared, features):
     model = fit_boosting(prepared.limit(0), features, BoostingSettings(n_trees=2, max_depth=2))
     assert model.predict(prepared).first().prediction is None
