@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feescope.workspace import Measured, materialize, measure, rows_per_task, shuffle_width
+from feescope.workspace import Measured, materialize, max_splits, measure, rows_per_task
 
 SALT = "_salt"
 
@@ -36,8 +36,7 @@ def attach(
         return equi_join(rows, F.broadcast(lookup.frame), on, how, nulls_match)
     if spread_by is None:
         return equi_join(rows, lookup.frame.hint("merge"), on, how, nulls_match)
-    max_salts = 4 * shuffle_width(rows.sparkSession)
-    salted_rows, copies = salt_busy_keys(rows, lookup.frame, on, spread_by, max_salts)
+    salted_rows, copies = salt_busy_keys(rows, lookup.frame, on, spread_by, max_splits(rows.sparkSession))
     return equi_join(salted_rows, copies.hint("merge"), [*on, SALT], how, nulls_match).drop(SALT)
 
 

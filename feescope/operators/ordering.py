@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feescope.operators.joins import attach
-from feescope.workspace import materialize, measure, rows_per_task
+from feescope.workspace import materialize, max_splits, measure, rows_per_task
 
 
 def greatest_per_key(frame: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -31,8 +31,9 @@ def running_totals(
     small. Otherwise the rows are cut into ordered slices of even size, each slice is summed on
     its own, and only the slices' totals meet. ``order`` must be unique within a group.
     """
+    spark = frame.sparkSession
     counted = measure(frame.withColumn("_weight", weight))
-    n_slices = math.ceil(counted.n_rows / rows_per_task(frame.sparkSession))
+    n_slices = min(math.ceil(counted.n_rows / rows_per_task(spark)), max_splits(spark))
     if n_slices <= 1:
         return _with_totals(counted.frame, groups, order)
 

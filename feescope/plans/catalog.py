@@ -27,7 +27,10 @@ def build_service_catalog(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored catalog up to date with a release, and report what came, went or changed."""
+    """Bring the stored catalog up to date with a release, and report what came, went or changed.
+
+    The result equals a rebuild from the merged quotes, so extend it with offers again afterwards.
+    """
     store = _store(spark, output_dir)
     updates = read_table(spark, data_dir, "quote_updates")
     release = Release(select_required(updates, ("update_id", *catalog.QUOTE_COLUMNS), "quote_updates"))

@@ -1,4 +1,4 @@
-"""Jobs that fit cost models. No fit ever sees the cost of a held-out quote."""
+"""Jobs that fit cost models. No fit sees the costs that it is then tested on."""
 
 from dataclasses import dataclass
 

@@ -21,8 +21,9 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def max_splits(spark: SparkSession) -> int:
+    """The most parts worth splitting a key into: enough to fill all shuffle partitions evenly."""
+    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
