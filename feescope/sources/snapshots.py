@@ -5,6 +5,7 @@ loses the table. So nothing is ever overwritten or deleted: each publication goe
 folder, and replaces the last one for readers at the moment its marker file appears.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -64,6 +65,6 @@ class Snapshots:
         return stored
 
     def _attempts(self, version: int | None = None) -> list[tuple[int, str]]:
-        pattern = "v[0-9]*-*" if version is None else f"v{version:06d}-*"
+        pattern = "v*" if version is None else f"v{version:06d}-*"
         names = folders.child_names(self.spark, self.location, pattern)
-        return [(int(name[1:].partition("-")[0]), name) for name in names]
+        return [(int(found[1]), name) for name in names if (found := re.match(r"v(\d+)-", name))]

@@ -44,6 +44,7 @@ def test_each_tree_adds_the_learning_rate_times_a_fit_to_the_residuals(spark):
     for _ in range(4):
         expected += 0.3 * fitted_values(x, y - expected, np.ones(len(y)), depth=2, min_leaf=1)
     np.testing.assert_allclose(predicted, expected)
+    assert model.gains.sum() == pytest.approx(np.sum((y - y.mean()) ** 2 - (y - predicted) ** 2))
     assert model.importances().sum() == pytest.approx(1)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 
 from feescope.models import backtests, evaluation
+from feescope.models.effects import firm_type_premium
 from feescope.models.estimators import fit_regressor
 from feescope.models.features import FeatureSpace
 from feescope.models.linear import fit_linear
@@ -88,6 +89,14 @@ def test_firm_type_premiums_equal_a_fit_with_an_indicator_per_corridor(spark, fo
     np.testing.assert_allclose(result.premium_pp[1:], effects[: types.shape[1]], atol=1e-8)
 
 
+def test_a_firm_type_confined_to_its_own_corridor_does_not_disturb_the_others(spark):
+    alone = {"firm_type": "Solo", "corridor": "own", "total_cost_raw": "30"}
+    rows = [{}, {"firm_type": "Post", "total_cost_raw": "7"}, alone] * 21
+    premiums = firm_type_premium(prepare_quotes(frame(spark, "quotes", rows))).orderBy("firm_type").collect()
+    assert [row.premium_pp for row in premiums[:2]] == [0, pytest.approx(2)]
+    assert np.isfinite(premiums[2].premium_pp)
+
+
 def test_collinear_features_share_their_effect_and_untrained_levels_have_none(spark):
     dear = {"firm_type": "Post", "pickup_method": "Door", "total_cost_raw": "9"}
     rows = [{}, dear] * 10 + [{"firm_type": "Post"}, {"firm_type": "Unseen", "send_amount_raw": "900"}]
