@@ -53,7 +53,10 @@ def maintain_costs(updates: DataFrame, quotes: DataFrame, folder: str) -> DataSt
 
     def step(stored: Tables, batch: DataFrame) -> Tables:
         touched = measure(batch.select("quote_id").distinct())
+        # Ids rise with entry, so this range lets a batch of recent quotes skip the older files.
+        id_range = touched.frame.agg(F.min("quote_id"), F.max("quote_id")).first()
         history = originals.unionByName(stored["applied_updates"])
+        history = history.filter(F.col("quote_id").between(*id_range))
         before = materialize(
             latest_versions(attach(history, touched, ["quote_id"], "left_semi", spread_by=None))
         )
