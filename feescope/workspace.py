@@ -57,6 +57,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, so that readers pay only for their columns."""
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialized DataFrame with its counted size."""
