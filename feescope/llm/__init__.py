@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models.
 
-``html`` extracts articles, ``urls``, ``licenses`` and ``quality`` judge them, ``simhash`` and
+``articles`` extracts texts from pages, ``urls``, ``licenses`` and ``quality`` judge them, ``simhash`` and
 ``embeddings`` find near copies, ``pii`` replaces personal data, ``chats`` renders conversations,
 and ``pieces`` and ``packing`` turn texts into token ids. ``jobs`` applies each to a folder of tables.
 """
