@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 
@@ -23,6 +23,9 @@ _UNSEEN = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Pages hide these only until their scripts have run.
+_FRAME = ("html", "body")
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -32,6 +35,20 @@ _ENDED_BY = {
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
 
+# The elements whose content is not markup, and what ends them.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript script style textarea title".split()
+}
+
+# A tag, a comment or a declaration. Left open, each runs to the end, so no text is scanned twice.
+# Python's own parser raises on some broken declarations and takes quadratic time on open tags.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,17 +75,27 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Any text parses; missing end tags are implied and stray ones ignored."""
-    builder = _TreeBuilder()
-    # The parser refuses a character number of thousands of digits; none that long names a character.
-    builder.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html))
-    builder.close()
+    # Python refuses a character number of thousands of digits; none that long names a character.
+    html = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html).removeprefix("\ufeff")
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        is_end, tag, attributes = markup.groups("")
+        tag, position = tag.lower(), markup.end()
+        if tag and not is_end:
+            builder.start(tag, attributes)
+        if is_end or (tag in _UNSEEN and attributes.endswith("/")):
+            builder.end(tag)
+        elif tag in _RAW_TEXT_END:
+            position = _RAW_TEXT_END[tag].search(html, position).start()
+            builder.add_text(html[markup.end() : position])
+    builder.add_text(html[position:])
     builder.end_block()
     return builder.page
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.page = Page()
         # Open elements with their node, which is None inside one that readers do not see.
         self._open: list[tuple[str, int | None]] = [("", 0)]
@@ -77,12 +104,12 @@ class _TreeBuilder(HTMLParser):
         self._link_size = 0
         self._link_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
             if tag == "hr":
                 self.end_block()
             elif tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
         is_block = tag in _BLOCKS or ("-" in tag and self._open[-1][0] != "p")
         if is_block:
@@ -90,9 +117,9 @@ class _TreeBuilder(HTMLParser):
             while (innermost := self._open[-1][0]) == "p" or innermost in _ENDED_BY.get(tag, ()):
                 self._close_innermost()
 
-        values, parent = {name: value or "" for name, value in attrs}, self._open[-1][1]
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        if parent is None or tag in _UNSEEN or is_hidden:
+        if (parent := self._open[-1][1]) is None or tag in _UNSEEN or (is_hidden and tag not in _FRAME):
             self._enter(tag, None)
         elif is_block:
             names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
@@ -103,7 +130,7 @@ class _TreeBuilder(HTMLParser):
         elif tag == "a" and "href" in values:
             self._link_depth = len(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
         if tag in HEADINGS and self._open[-1][0] in HEADINGS:
@@ -114,13 +141,13 @@ class _TreeBuilder(HTMLParser):
         elif tag in _BLOCKS:
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, source: str) -> None:
         tag, node = self._open[-1]
-        if node is not None:
-            self._run.append(data)
-            self._link_size += len("".join(data.split())) if self._link_depth else 0
+        if source and node is not None:
+            self._run.append(unescape(source))
+            self._link_size += len("".join(self._run[-1].split())) if self._link_depth else 0
         elif tag == "title":
-            self.page.title = self.page.title or " ".join(data.split())
+            self.page.title = self.page.title or " ".join(unescape(source).split())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._run).split()):
