@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_SIMULATED_PAIRS = 4000
+_SIMULATED_PAIRS, _SIMULATED_TABLES = 4000, 4
 _CELL_MIXER = np.uint32(0x9E3779B1)
 
 
@@ -37,15 +37,15 @@ class CrossPolytope:
         simulated pairs at exactly ``cosine`` meet with probability ``recall``. Closer pairs do better."""
         dimension = max(dimension, 2)
         hashes = max(2, math.ceil(math.log(max(n_vectors, 1), 2 * _padded(dimension))))
-        one_table = cls(tables=1, hashes=hashes, probes=hashes + 1)
         first, away = np.random.default_rng(0).normal(size=(2, _SIMULATED_PAIRS, dimension))
         first = unit_rows(first)
         away = unit_rows(away - first * (first * away).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * away
-        ours, theirs = one_table.cells(first)[:, 0], one_table.cells(second)[:, 0]
-        n_missed = np.count_nonzero(~meet(ours, theirs))
-        miss_rate = (n_missed + 1) / (_SIMULATED_PAIRS + 2)
-        return replace(one_table, tables=math.ceil(math.log(1 - recall, miss_rate)))
+        trial = cls(_SIMULATED_TABLES, hashes, probes=hashes + 1)
+        n_missed = np.count_nonzero(~meet(trial.cells(first), trial.cells(second)), axis=0)
+        # In few dimensions tables differ widely, so all are taken to be as poor as the poorest.
+        miss_rate = (n_missed.max() + 1) / (_SIMULATED_PAIRS + 2)
+        return replace(trial, tables=math.ceil(math.log(1 - recall, miss_rate)))
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Cell numbers by unit vector, table and probe, the home first."""
