@@ -41,20 +41,26 @@ def attach(
 
 
 def salt_busy_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], max_salts: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    max_salts: int,
+    weight: Column | float = 1.0,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides: rows of a busy key are dealt out, and its lookup rows copied.
 
-    A key is busy if joining it gives more rows than one task should produce.
+    A key is busy if joining it gives more rows than one task should produce. A row that stands for
+    several counts as ``weight`` of them.
     """
     limit = rows_per_task(rows.sparkSession)
-    keys = rows.select(*on, F.lit(True).alias("_is_row")).union(lookup.select(*on, F.lit(False)))
-    n_rows, n_matches = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
-    load = n_rows * F.greatest(n_matches, F.lit(1.0))
+    keys = rows.select(*on, F.lit(weight).alias("_weight")).union(lookup.select(*on, F.lit(None)))
+    n_rows, n_matches = F.count("_weight"), F.count_if(F.isnull("_weight"))
+    load = F.sum("_weight") * F.greatest(n_matches, F.lit(1.0))
     busy = materialize(
         keys.groupBy(*on)
         .agg(load.alias("_load"), F.least(F.ceil(load / limit), n_rows, F.lit(max_salts)).alias("_salts"))
-        .filter(F.col("_salts") > 1)
+        .filter((F.col("_load") > limit) & (F.col("_salts") > 1))
         .orderBy(F.desc("_load"))
         .limit(MAX_SALTED_KEYS)
         .drop("_load")

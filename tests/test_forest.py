@@ -1,11 +1,11 @@
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feescope.functions.errors import residual, rmse
-from feescope.models import branches
+from feescope.models import branches, crown
 from feescope.models.crown import MAX_DEPTH
 from feescope.models.features import FeatureSpace
 from feescope.models.forest import Forest, ForestSettings, fit_forest
@@ -14,10 +14,13 @@ from feescope.operators.preparation import held_out, prepare_quotes, training
 from feescope.sources.snapshots import Snapshots
 from feescope.workspace import ROWS_PER_TASK_SETTING
 from tests.slow_tree import fitted_values
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
 
 FEW_TREES = ForestSettings(n_trees=5, max_depth=MAX_DEPTH)
 
+# Equal quotes are merged within a batch, so batches of one row merge nothing.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @pytest.mark.parametrize(("seed", "depth", "min_leaf"), [(0, 30, 2), (1, 3, 1), (2, 30, 7), (3, 0, 2)])
 def test_a_branch_equals_the_exhaustive_search(seed, depth, min_leaf):
@@ -41,10 +44,33 @@ def forest(prepared, features):
     return fit_forest(training(prepared), features, FEW_TREES)
 
 
+@pytest.fixture(scope="module")
+def unmerged(spark, prepared, features):
+    with settings(spark, {ARROW_BATCH_SETTING: "1"}):
+        return fit_forest(training(prepared), features, FEW_TREES)
+
+
 def predictions(forest, prepared):
     return forest.predict(held_out(prepared)).select("quote_id", "prediction").toArrow()
 
 
+def root_sizes(forest) -> list[float]:
+    return sorted(row.rows_passing + row.rows_failing for row in forest.crown[0].frame.collect())
+
+
+def test_no_level_of_the_crown_repeats_the_work_of_those_above(spark, prepared, features, monkeypatch):
+    steps, split_nodes = [], crown._split_nodes
+
+    def watched(sample, *arguments):
+        steps.append(re.findall(r"^\(\d+\) (\w+)", physical_plan(sample), re.MULTILINE))
+        return split_nodes(sample, *arguments)
+
+    monkeypatch.setattr(crown, "_split_nodes", watched)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        fit_forest(training(prepared), features, replace(FEW_TREES, max_depth=4))
+    assert len(steps) == 5 and steps[1:] == [steps[1]] * 4
+
+
 def test_trees_do_not_depend_on_how_much_of_them_is_crown(spark, prepared, features, forest):
     with settings(spark, {ROWS_PER_TASK_SETTING: "350"}):
         spread = fit_forest(training(prepared).repartition(3), features, FEW_TREES)
@@ -60,26 +86,24 @@ def test_a_cut_forest_equals_a_shallow_one_grown_without_broadcasts(spark, prepa
         assert_same_rows(predictions(shallow, prepared), expected)
 
 
-def test_merging_equal_quotes_gives_the_same_trees(prepared, features, forest, monkeypatch):
-    monkeypatch.setattr("feescope.models.forest._WORTH_MERGING", 2)
-    merged = fit_forest(training(prepared), features, FEW_TREES)
-    assert_same_rows(predictions(merged, prepared), predictions(forest, prepared))
+def test_merging_equal_quotes_gives_the_same_trees(prepared, forest, unmerged):
+    assert root_sizes(unmerged) > root_sizes(forest)
+    assert_same_rows(predictions(unmerged, prepared), predictions(forest, prepared))
 
 
-@pytest.mark.parametrize(("merging", "branches_per_tree"), [(0, 1), (2, 2)])
-def test_a_crowd_of_equal_quotes_becomes_a_leaf_or_a_row(spark, monkeypatch, merging, branches_per_tree):
-    monkeypatch.setattr("feescope.models.forest._WORTH_MERGING", merging)
+@pytest.mark.parametrize(("batch_rows", "branches_per_tree"), [("1", 1), ("10000", 2)])
+def test_a_crowd_of_equal_quotes_becomes_a_leaf_or_a_row(spark, batch_rows, branches_per_tree):
     rows = [{"total_cost_raw": "0.1"}] * 300 + [{"firm_type": "Post", "total_cost_raw": "9.7"}] * 30
     prepared = prepare_quotes(frame(spark, "quotes", rows))
-    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40", ARROW_BATCH_SETTING: batch_rows}):
         forest = fit_forest(prepared, FeatureSpace.learn(prepared), FEW_TREES)
     assert forest.branches.count() == branches_per_tree * FEW_TREES.n_trees
     assert forest.predict(prepared).agg(rmse(residual())).first()[0] == 0
     assert forest.importances().tolist() == [0, 0, 1]
 
 
-def test_each_tree_draws_its_own_sample_of_about_63_percent(prepared, forest):
-    sizes = [row[0] for row in forest.crown[0].frame.select(F.expr("rows_passing + rows_failing")).collect()]
+def test_each_tree_draws_its_own_sample_of_about_63_percent(prepared, unmerged):
+    sizes = root_sizes(unmerged)
     assert len(set(sizes)) > 1
     assert sizes == pytest.approx([0.632 * training(prepared).count()] * FEW_TREES.n_trees, rel=0.08)
 
