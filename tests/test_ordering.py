@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feescope.operators import distribution, ordering
+from feescope.operators import distribution, ordering, quantiles
 from feescope.workspace import small_table
 from tests.support import AS_IF_HUGE, assert_same_rows, column, physical_plan, settings
 
@@ -41,6 +41,18 @@ def test_quantiles_equal_numpy(either_size, values, groups):
         assert quantiles == pytest.approx(np.quantile(members, shares))
 
 
+def test_quantiles_by_narrowing_equal_numpy(either_size, spark, values, groups):
+    skewed = [*(2.0**-power for power in range(60)), *[1.0] * 5000, *np.linspace(1, 1.001, 6000), 1e300]
+    values = values.union(small_table(spark, [("skewed", x) for x in skewed], "g string, x double"))
+    shares = {f"q{at}": share for at, share in enumerate([0.0, 0.003, 0.25, 0.5, 0.75, 1.0])}
+    rows = quantiles.describe(values.withColumnRenamed("x", "value"), ["g"], shares).collect()
+    assert len(rows) == len(groups) + 1
+    for group, n, mean, _, *found in rows:
+        members = groups.get(group, skewed)
+        assert (n, mean) == (len(members), pytest.approx(np.mean(members)))
+        assert found == pytest.approx(np.quantile(members, list(shares.values())), rel=1e-12, abs=0)
+
+
 @pytest.mark.parametrize("keys", [["g"], []])
 def test_positions_equal_row_number(either_size, values, keys):
     distinct, order = values.distinct(), [F.desc("x"), F.col("g")]
