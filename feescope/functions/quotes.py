@@ -50,9 +50,14 @@ def hash_bucket(key: Column, salt: str, n_buckets: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_buckets
 
 
+def held_out_lot(quote_id: Column, seed: int) -> Column:
+    """A number from 0 to 99. The lowest lots are held out, so a larger share includes a smaller one."""
+    return hash_bucket(quote_id, str(seed), 100)
+
+
 def is_held_out(quote_id: Column, percent: int = HELD_OUT_PCT, seed: int = SEED) -> Column:
     """Whether a quote is kept from training. It stays on its side as the table grows."""
-    return hash_bucket(quote_id, str(seed), 100) < percent
+    return held_out_lot(quote_id, seed) < percent
 
 
 def period_of(moment: Column) -> Column:

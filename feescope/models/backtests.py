@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feescope.functions.arrays import double_array, position_in
+from feescope.functions.arrays import position_in
 from feescope.functions.errors import mae, residual, rmse
 from feescope.models.boosting import SUBSAMPLED_BOOSTING, BoostingSettings, fit_boosting
 from feescope.models.features import FeatureSpace
-from feescope.models.linear import LinearModel, fit_linear, sums_of_products, weighted_sum
+from feescope.models.linear import Moments, fit_linear, prediction_by
 from feescope.operators.catalog import in_periods, recent_window
 from feescope.schema import COST, PREDICTION
 
@@ -42,14 +42,12 @@ def rolling_linear_backtest(prepared: DataFrame, n_periods: int = 8) -> DataFram
     features = FeatureSpace.learn(prepared)
     tested = sorted(recent_window(prepared, n_periods + 1))[1:]
     segment = position_in(tested, F.col("period"))
-    history = sums_of_products(prepared, features, segment, len(tested) + 1).cumsum(axis=0)
-    models = [LinearModel.from_products(features, products) for products in history]
-    weights = F.get(F.array(*(double_array(model.weights) for model in models)), segment - 1)
+    moments = Moments.of(prepared, features, segment)
+    models = [moments.fit(range(last + 1)) for last in range(len(tested) + 1)]
     n_train = F.get(F.lit([model.n_rows for model in models]), segment - 1)
     return (
         in_periods(prepared, tested)
-        .withColumn("weights", weights)
-        .withColumn(PREDICTION, weighted_sum(features, F.col("weights")))
+        .withColumn(PREDICTION, prediction_by(models, segment - 1))
         .groupBy("period")
         .agg(
             n_train.cast("long").alias("n_train"),

@@ -1,14 +1,18 @@
-"""What firms and kinds of firm add to cost, net of where and how they operate."""
+"""What firms, kinds of firm and channels add to cost, net of where and how they operate."""
+
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feescope.models.features import MAX_FEATURES
-from feescope.models.linear import gram_matrices, smallest_solution
+from feescope.functions.services import is_fast
+from feescope.models.features import FeatureSpace
+from feescope.models.linear import Moments
+from feescope.models.products import Products, smallest_solution
 from feescope.operators.joins import attach
-from feescope.schema import COST
-from feescope.workspace import collect_at_most, materialize, small_table
+from feescope.schema import COST, NUMERICS
+from feescope.workspace import materialize, small_table
 
 
 def _cells(prepared: DataFrame, *keys: str) -> DataFrame:
@@ -23,38 +27,61 @@ def firm_type_premium(prepared: DataFrame) -> DataFrame:
     equations have one unknown per firm type and instrument, however many corridors there are.
     """
     cells = _cells(prepared, "corridor", "firm_type", "payment_instrument")
-    crossed = cells.groupBy("firm_type", "payment_instrument").agg(F.sum("n"), F.sum("cost"))
-    crossed = collect_at_most(crossed, MAX_FEATURES, "pairs of firm type and instrument")
-    types, instruments = (sorted({row[side] for row in crossed}) for side in (0, 1))
-
-    # Sums of products of the indicators of all types, those of all instruments, and the cost.
-    cost_term = len(types) + len(instruments)
-    products = np.zeros((cost_term, cost_term + 1))
-    for firm_type, instrument, n, cost in crossed:
-        terms = [types.index(firm_type), len(types) + instruments.index(instrument)]
-        products[np.ix_(terms, [*terms, cost_term])] += [n, n, cost]
-    centred = products - _between_corridors(cells, types, instruments)
-    effects = smallest_solution(centred[:, :-1], centred[:, -1], products.diagonal())
-
-    counts, costs = products.diagonal(), products[:, -1]
+    types = sorted(cells.groupBy("firm_type").agg(F.sum("n"), F.sum("cost")).collect())
+    instruments = cells.groupBy("payment_instrument").agg(F.sum("n"), F.sum("cost")).collect()
+    for column, levels, start in (("firm_type", types, 0), ("payment_instrument", instruments, len(types))):
+        terms = [(level[0], term) for term, level in enumerate(levels, start)]
+        numbered = small_table(prepared.sparkSession, terms, f"{column} string, {column}_term int")
+        cells = attach(cells, numbered, [column], spread_by=["corridor"])
+
+    counts = np.array([n for _, n, _ in types + instruments], float)
+    centred = _within_corridors(cells, cost_term=len(counts))
+    effects = smallest_solution(lambda x: centred.times(x)[:-1], centred.column(len(counts))[:-1], counts)
     return small_table(
         prepared.sparkSession,
-        [
-            (name, int(counts[at]), costs[at] / counts[at], effects[at] - effects[0])
-            for at, name in enumerate(types)
-        ],
+        [(name, n, cost / n, effects[at] - effects[0]) for at, (name, n, cost) in enumerate(types)],
         "firm_type string, n_quotes long, mean_cost_pct double, premium_pp double",
     )
 
 
-def _between_corridors(cells: DataFrame, types: list[str], instruments: list[str]) -> np.ndarray:
-    """The part of the sums of products that the corridors' means account for."""
-    indicators = [F.col("firm_type") == level for level in types]
-    indicators += [F.col("payment_instrument") == level for level in instruments]
-    totals = [*(F.sum(F.when(has_level, F.col("n")).otherwise(0)) for has_level in indicators), F.sum("cost")]
-    scaled = [(total / F.sqrt(F.sum("n"))).alias(f"term_{at}") for at, total in enumerate(totals)]
-    corridors = cells.groupBy("corridor").agg(F.lit(0).alias("segment"), *scaled).drop("corridor")
-    return gram_matrices(corridors, len(totals), n_segments=1)[0, :-1]
+def _within_corridors(cells: DataFrame, cost_term: int) -> Products:
+    """Sums of products of the indicators and the cost, less what the corridors' means account for."""
+    terms = (("firm_type_term", "n"), ("payment_instrument_term", "n"), (F.lit(cost_term), "cost"))
+    entries = (F.struct(*term).cast("struct<second: int, total: double>") for term in terms)
+    cells = cells.select("*", F.inline(F.array(*entries)))
+    raw = cells.withColumn("first", F.explode(F.array("firm_type_term", "payment_instrument_term")))
+
+    sums = cells.groupBy("corridor", "second").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    sums = materialize(sums)
+    sizes = sums.filter(F.col("second") == cost_term).select("corridor", F.col("n").alias("size"))
+    means = attach(sums, sizes, ["corridor"], spread_by=["second"]).select(
+        "corridor", F.col("second").alias("first"), (F.col("total") / F.col("size")).alias("mean")
+    )
+    between = attach(sums, means, ["corridor"], spread_by=["second"])
+    cell = ("first", "second")
+    both = raw.select(*cell, "total").union(between.select(*cell, -F.col("mean") * F.col("total")))
+    summed = both.filter(F.col("first") <= F.col("second")).groupBy(*cell).agg(F.sum("total").alias("total"))
+    return Products.from_cells(cost_term + 1, summed.toArrow())
+
+
+def cost_speed_drivers(prepared: DataFrame) -> DataFrame:
+    """Each feature's least-squares effects on cost and on the chance of a fast transfer, in points.
+
+    Both fits come from one pass. The speed labels themselves are left out of the features.
+    """
+    learned = FeatureSpace.learn(prepared)
+    features = replace(learned, indicators={**learned.indicators, "speed_actual": []})
+    fast_pct = 100 * is_fast(F.col("speed_actual")).cast("double")
+    moments = Moments.of(prepared, features, targets=(COST, fast_pct.alias("fast_pct")))
+    cost, speed = (moments.fit(target=target) for target in range(2))
+    counts = moments.products().diagonal()[: len(features.names)].round().astype(int)
+    counts[: len(NUMERICS)] = cost.n_rows
+    effects = zip(features.names, counts, cost.slopes, speed.slopes, strict=True)
+    return small_table(
+        prepared.sparkSession,
+        list(effects) if cost.n_rows else [],
+        "feature_name string, n_quotes long, cost_effect_pp double, fast_effect_pp double",
+    ).withColumn("cheaper_is_faster", F.round("cost_effect_pp", 6) * F.round("fast_effect_pp", 6) < 0)
 
 
 def firm_price_effects(prepared: DataFrame, n_sweeps: int = 10) -> DataFrame:

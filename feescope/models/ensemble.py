@@ -42,16 +42,22 @@ class TreeEnsemble:
     def __init__(self, trees: Mapping[int, Sequence[Node]], features: FeatureSpace):
         self.trees = dict(sorted(trees.items()))
         self.features = features
-        self._layout = features.layout([self.thresholds(name) for name in NUMERICS])
+        # Levels that no tree tests need no slots, so scoring does not grow with the feature list.
+        tested = {node.feature_name for nodes in self.trees.values() for node in nodes}
+        self._tested = FeatureSpace.from_names(name for name in features.names if name in tested)
+        self._layout = self._tested.layout([self.thresholds(name) for name in NUMERICS])
         sides = self._sides_of_tests()
         leaves = [list(self._leaves(nodes, sides)) for nodes in self.trees.values()]
         self._masks = LeafMasks(leaves, self._layout.n_slots)
 
     @classmethod
-    def from_table(cls, model_trees: DataFrame, features: FeatureSpace) -> "TreeEnsemble":
+    def from_table(
+        cls, model_trees: DataFrame, features: FeatureSpace, max_nodes: int = MAX_NODES
+    ) -> "TreeEnsemble":
+        """Load a stored model. One of more than ``max_nodes`` nodes is refused, never cut down."""
         flat = model_trees.select("tree_id", F.posexplode("nodes").alias("position", "node"))
         flat = flat.select("tree_id", "position", *(f"node.{name}" for name in Node._fields))
-        rows = sorted(collect_at_most(flat, MAX_NODES, "tree nodes"), key=lambda row: row[:2])
+        rows = sorted(collect_at_most(flat, max_nodes, "tree nodes"), key=lambda row: row[:2])
         if not rows:
             raise ValueError("the stored model has no trees")
         by_tree = groupby(rows, key=lambda row: row[0])
@@ -127,7 +133,7 @@ class TreeEnsemble:
     def _sides_of_tests(self) -> dict[tuple[str, float], tuple[np.ndarray, np.ndarray]]:
         """For each distinct test, the slots that stay possible below it and on its other side."""
         layout = self._layout
-        position = {name: index for index, name in enumerate(self.features.names)}
+        position = {name: index for index, name in enumerate(self._tested.names)}
         sides = {}
         for name, threshold in {node[:2] for tree in self.trees.values() for node in tree}:
             if name is None:

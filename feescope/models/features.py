@@ -3,7 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,7 @@ from feescope.functions.quotes import or_unknown
 from feescope.models.slots import SlotLayout
 from feescope.operators.encoding import by_level
 from feescope.schema import CATEGORICALS, NUMERICS
-from feescope.workspace import collect_at_most, small_table
-
-# Least squares needs a square matrix of this side. Far more levels than this mean broken input.
-MAX_FEATURES = 2048
+from feescope.workspace import small_table
 
 
 def model_inputs() -> list[Column]:
@@ -39,7 +38,8 @@ class FeatureSpace:
 
     @classmethod
     def learn(cls, prepared: DataFrame) -> "FeatureSpace":
-        found = collect_at_most(by_level(prepared).distinct(), MAX_FEATURES, "category levels")
+        """Every level becomes a parameter of the model, however rare it is and however many there are."""
+        found = by_level(prepared).distinct().collect()
         levels = {name: sorted(level for c, level in found if c == name) for name in CATEGORICALS}
         return cls(
             indicators={name: values[1:] for name, values in levels.items()},
@@ -61,8 +61,7 @@ class FeatureSpace:
     def from_table(cls, model_features: DataFrame) -> "FeatureSpace":
         """Load from ``model_features`` or a stored ``feature_schema``, whose baselines have no index."""
         listed = model_features.select("feature_index", "feature_name").dropna()
-        rows = collect_at_most(listed, MAX_FEATURES, "model features")
-        return cls.from_names(name for _, name in sorted(rows))
+        return cls.from_names(name for _, name in sorted(listed.collect()))
 
     @property
     def names(self) -> list[str]:
@@ -73,17 +72,25 @@ class FeatureSpace:
         return SlotLayout(edges, [self.indicators[name] for name in CATEGORICALS])
 
     def vector(self, name: str = "features") -> Column:
-        """The design matrix as an ML vector, for any ``pyspark.ml`` regressor.
+        """The design matrix as a sparse ML vector, for any ``pyspark.ml`` regressor.
 
         Indicators are declared binary, so tree learners find rare levels without sampling them.
         """
-        values = [F.col(column) for column in NUMERICS]
-        values += [or_unknown(column) == level for column, level in self._pairs()]
+        layout = self.layout()
+
+        @F.arrow_udf(VectorUDT())
+        def sparse_vector(*inputs: pa.Array) -> pa.Array:
+            indices, values = layout.sparse_rows(inputs)
+            is_set = values != 0
+            ends = np.append(0, is_set.sum(axis=1).cumsum())
+            shape = (np.zeros(len(values), np.int8), np.full(len(values), layout.n_features, np.int32))
+            entries = (pa.ListArray.from_arrays(ends, part[is_set]) for part in (np.int32(indices), values))
+            return pa.StructArray.from_arrays([*shape, *entries], VectorUDT.sqlType().names)
+
         attributes = [{"idx": index, "name": feature} for index, feature in enumerate(self.names)]
         kinds = {"numeric": attributes[: len(NUMERICS)], "binary": attributes[len(NUMERICS) :]}
         described = {"attrs": {k: v for k, v in kinds.items() if v}, "num_attrs": len(attributes)}
-        doubles = F.array(*(value.cast("double") for value in values))
-        return array_to_vector(doubles).alias(name, metadata={"ml_attr": described})
+        return sparse_vector(*model_inputs()).alias(name, metadata={"ml_attr": described})
 
     def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         features = [(name, index) for index, name in enumerate(self.names)]

@@ -45,6 +45,14 @@ class SlotLayout:
         ]
         return np.column_stack(bins + codes) + self.starts[:-1]
 
+    def sparse_rows(self, inputs: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        """For each row and input, a feature and its value, which is 0 for a level without a feature."""
+        slots = self.encode(inputs)
+        values = self.is_test[slots].astype(float)
+        for index, column in enumerate(inputs[: len(self.edges)]):
+            values[:, index] = column.to_numpy(zero_copy_only=False)
+        return self.feature_of[slots], values
+
     def passes(self, slots: np.ndarray, rows: np.ndarray, tests: np.ndarray) -> np.ndarray:
         """Whether each of the given rows passes its own test."""
         slot = slots[rows, self.input_of[tests]]

@@ -46,11 +46,11 @@ def known_names(quotes: DataFrame) -> DataFrame:
     return claims.groupBy("name").agg(strongest.alias("claim")).select("name", "claim.*")
 
 
-def _typo_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
+def _typo_matches(unknown: DataFrame, known: DataFrame, min_length: int) -> DataFrame:
     """For names in ``unknown``, the only firm that has a name one typo away."""
 
     def keyed(names: DataFrame) -> DataFrame:
-        long_enough = names.filter(F.length("name") >= MIN_TYPO_LENGTH)
+        long_enough = names.filter(F.length("name") >= min_length)
         return long_enough.withColumn("key", F.explode(typo_keys(F.col("name"))))
 
     neighbours = (
@@ -70,17 +70,18 @@ def _typo_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def match_firms(offers: DataFrame, quotes: DataFrame) -> DataFrame:
+def match_firms(offers: DataFrame, quotes: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """One row per firm name in ``offers``, with the quoted firm that it means and the rule used.
 
     ``match_rule`` is ``exact``, ``spelling`` (case, spacing, accents or punctuation differ),
-    ``brand`` (only the first word was typed), ``typo`` or ``none``.
+    ``brand`` (only the first word was typed), ``typo`` or ``none``. Typos are looked for only between
+    names of at least ``min_typo_length`` characters; lower it to match more names, less surely.
     """
     typed = _spellings(select_required(offers, ("offer_id", "firm"), "offers").distinct())
     typed = typed.withColumnsRenamed({"firm": "offer_firm", "n": "n_offers"})
     known = materialize(known_names(quotes))
     looked_up = attach(typed, known, ["name"], "left", spread_by=["offer_firm"])
-    typos = _typo_matches(looked_up.filter(F.isnull("firm")), known)
+    typos = _typo_matches(looked_up.filter(F.isnull("firm")), known, min_typo_length)
     rule = (
         F.when(F.col("offer_firm") == F.col("firm"), "exact")
         .when(F.isnotnull("firm"), F.col("known_as"))

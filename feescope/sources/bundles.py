@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feescope.models.ensemble import TreeEnsemble
+from feescope.models.ensemble import MAX_NODES, TreeEnsemble
 from feescope.models.features import FeatureSpace
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import has_table, locate, read_table
@@ -21,11 +21,17 @@ class Bundle:
     catalog: DataFrame
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
+def load_model(spark: SparkSession, folder: str, max_nodes: int = MAX_NODES) -> TreeEnsemble:
     """The boosted model whose tables lie in ``folder``, or that a job published there as ``model``."""
     folder = locate(spark, folder, "model_trees", published_as="model")
     features = FeatureSpace.from_table(read_table(spark, folder, "model_features"))
-    return TreeEnsemble.from_table(read_table(spark, folder, "model_trees"), features)
+    return TreeEnsemble.from_table(read_table(spark, folder, "model_trees"), features, max_nodes)
+
+
+def stored_model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of the model that ``load_model`` finds in ``folder``."""
+    folder = locate(spark, folder, "model_trees", published_as="model")
+    return {name: read_table(spark, folder, name) for name in MODEL_TABLES}
 
 
 def publish_bundle(location: str, model_tables: Mapping[str, DataFrame], catalog: DataFrame) -> None:
@@ -33,12 +39,12 @@ def publish_bundle(location: str, model_tables: Mapping[str, DataFrame], catalog
     Snapshots(catalog.sparkSession, location).publish({**model_tables, "catalog": catalog})
 
 
-def load_bundle(spark: SparkSession, locations: Sequence[str]) -> Bundle:
+def load_bundle(spark: SparkSession, locations: Sequence[str], max_nodes: int = MAX_NODES) -> Bundle:
     """Load from the first of ``locations`` that holds a complete bundle."""
     for location in locations:
         folder = Snapshots(spark, location).latest()
         if folder and all(has_table(spark, folder, name) for name in BUNDLE_TABLES):
-            return Bundle(folder, load_model(spark, folder), read_table(spark, folder, "catalog"))
+            return Bundle(folder, load_model(spark, folder, max_nodes), read_table(spark, folder, "catalog"))
     raise FileNotFoundError(
         f"no complete bundle of {', '.join(BUNDLE_TABLES)} at any of: {', '.join(map(str, locations))}"
     )

@@ -1,5 +1,8 @@
 import random
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor, wait
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -48,6 +51,43 @@ def test_each_tree_adds_the_learning_rate_times_a_fit_to_the_residuals(spark):
     assert model.importances().sum() == pytest.approx(1)
 
 
+FIT_AND_PRINT = """
+import sys
+from dataclasses import replace
+from feescope.plans import training
+from feescope.session import build_session
+
+cores, folder = sys.argv[1:]
+spark = build_session(f"local[{cores}]", {"spark.sql.shuffle.partitions": cores})
+few = training.ModelSettings(subsampled=replace(training.STANDARD.subsampled, n_trees=4))
+rows = training.subsampled_boosting(spark, folder, settings=few).collect()
+print(*(row.pred_cost_pct for row in sorted(rows)))
+"""
+
+
+def test_a_seed_gives_the_same_sampled_model_on_two_and_four_cores(medium_dir):
+    def predictions(cores: str) -> np.ndarray:
+        command = [sys.executable, "-c", FIT_AND_PRINT, cores, medium_dir]
+        printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600)
+        return np.array(printed.splitlines()[-1].split(), float)
+
+    with ThreadPoolExecutor(2) as pool:
+        on_two, on_four = pool.map(predictions, "24")
+    assert len(set(on_two)) > 100
+    np.testing.assert_allclose(on_two, on_four)
+
+
+def test_equal_quotes_are_sampled_one_by_one(spark):
+    """Only one quote costs anything, so the mean of a sample that holds it tells the sample's size."""
+    prepared = prepare_quotes(frame(spark, "quotes", [{"total_cost_raw": "0"}] * 3999 + [{}]))
+    features, means = FeatureSpace.learn(prepared), set()
+    for seed in range(4):
+        model = fit_boosting(prepared, features, BoostingSettings(0, 1, row_share=0.5, seed=seed))
+        means.add(model.trees[0][0].leaf_value)
+    sample_sizes = [5 / mean for mean in means if mean]
+    assert sample_sizes and sample_sizes == pytest.approx([2000] * len(sample_sizes), abs=120)
+
+
 def test_losing_cached_blocks_during_a_fit_does_not_change_the_model(spark, prepared, features):
     def predictions():
         model = fit_boosting(prepared, features, BoostingSettings(n_trees=12, max_depth=2, row_share=0.9))
