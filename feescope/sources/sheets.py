@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feescope.functions.records import null_if_missing
+from feescope.functions.records import null_if_missing, split_record, unquote
 from feescope.operators.joins import attach
 from feescope.operators.ordering import running_totals
 from feescope.schema import SHEET_HEADERS, SHEET_NULLS, MissingColumnsError
-from feescope.sources.reports import CSV_DIALECT
+from feescope.sources.csv_records import BLOCK, MAX_RECORD_BYTES, read_records
 from feescope.workspace import materialize
 
-# The part of a file that one task reads from start to end.
-_BLOCK = ("file_path", "file_block_start")
+
+class BrokenSheetError(ValueError):
+    """A sheet cannot be loaded as it is."""
 
 
 def read_sheet(
@@ -25,42 +26,73 @@ def read_sheet(
 ) -> DataFrame:
     """Read CSV or Parquet files of one layout as raw quotes, ignoring any further columns.
 
-    Without an ``id_column``, rows are numbered from 1 in the order of the files. A CSV file laid
-    out unlike the others is an error, and Spark reads a file's own line ending inside a cell as a
-    line feed. ``operators.ingest`` takes mixed deliveries and keeps every character.
+    Without an ``id_column``, rows are numbered from 1 in the order of the files. Every record is
+    loaded, or else a ``BrokenSheetError`` names the first that cannot be; ``sift_sheet`` sets such
+    records aside instead. ``operators.ingest`` takes deliveries of mixed layouts.
+    """
+    if file_format != "csv":
+        return _as_quotes(_table_rows(spark.read.load(str(path), file_format), id_column), null_words)
+    quotes, refused = sift_sheet(spark, path, id_column, null_words)
+    n_refused, first = refused.agg(F.count("*"), F.min(F.struct("file_path", "line_no", "reason"))).first()
+    if n_refused:
+        raise BrokenSheetError(
+            f"{n_refused:,} records of the sheet cannot be read; "
+            f"the first is at line {first.line_no:,} of {first.file_path}: {first.reason}"
+        )
+    return quotes
+
+
+def sift_sheet(
+    spark: SparkSession,
+    path: str,
+    id_column: str | None = None,
+    null_words: tuple[str, ...] = SHEET_NULLS,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """The sound records of CSV files as raw quotes, and all others with their place and a ``reason``.
+
+    After a cut-off quoted cell nobody can tell where records begin, so the rest of its file is
+    refused with it. A file whose header differs from that of the first is an error.
     """
+    fields = F.when(~F.col("unclosed"), split_record(F.col("text")))
+    records = read_records(spark, str(path), max_record_bytes).withColumn("fields", fields)
+    titles = F.transform("fields", lambda title: unquote(title)).alias("titles")
+    headers = materialize(records.filter(F.col("line_no") == 1).select("file_path", titles))
+    layout = headers.agg(F.min_by("titles", "file_path")).first()[0] or []
+    positions = _positions(layout, id_column)
+    alike = headers.filter(F.col("titles") == F.lit(layout))
+    if stray := records.select("file_path").distinct().join(alike, "file_path", "left_anti").first():
+        raise BrokenSheetError(f"{stray.file_path} is not laid out like the other files of the sheet")
+
+    misfit = F.size("fields") != len(layout)
+    defect = F.when(F.isnull("fields"), "bad_quoting").when(misfit, "wrong_field_count")
+    body = records.filter(F.col("line_no") > 1).withColumn("reason", defect)
+    cells = {name: unquote(F.get("fields", position)) for name, position in positions.items()}
+    sound = body.filter(F.isnull("reason")).withColumns({"quote_id": F.col("record_no")} | cells)
+    refused = body.dropna(subset="reason").select("file_path", "line_no", "text", "reason")
+    return _as_quotes(sound, null_words), refused
+
+
+def _positions(titles: Sequence[str], id_column: str | None) -> dict[str, int]:
+    """Where each of our columns stands among a sheet's."""
     headers = ({"quote_id": id_column} if id_column else {}) | SHEET_HEADERS
-    if file_format == "csv":
-        rows = _csv_records(spark, str(path), headers)
-    else:
-        sheet = spark.read.load(str(path), file_format)
-        rows = _pick(sheet, sheet.columns, headers)
-    if not id_column:
-        rows = _numbered(rows)
+    if missing := [header for header in headers.values() if header not in titles]:
+        raise MissingColumnsError(f"the sheet lacks required columns: {', '.join(missing)}")
+    return {name: titles.index(header) for name, header in headers.items()}
+
+
+def _as_quotes(rows: DataFrame, null_words: tuple[str, ...]) -> DataFrame:
     values = (null_if_missing(F.col(name), null_words).alias(name) for name in SHEET_HEADERS)
     return rows.select(F.col("quote_id").cast("long"), *values)
 
 
-def _pick(sheet: DataFrame, titles: Sequence[str | None], headers: dict[str, str]) -> DataFrame:
-    """Each row's block, and as text under our names the columns whose titles are ``headers``."""
-    if missing := [header for header in headers.values() if header not in titles]:
-        raise MissingColumnsError(f"the sheet lacks required columns: {', '.join(missing)}")
+def _table_rows(sheet: DataFrame, id_column: str | None) -> DataFrame:
     columns = (
-        F.col(f"`{sheet.columns[titles.index(header)]}`").cast("string").alias(name)
-        for name, header in headers.items()
+        F.col(f"`{sheet.columns[position]}`").cast("string").alias(name)
+        for name, position in _positions(sheet.columns, id_column).items()
     )
-    return sheet.select(*(f"_metadata.{field}" for field in _BLOCK), *columns)
-
-
-def _csv_records(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
-    """Headers are read as rows, since Spark's own check of them fails on blank or repeated titles."""
-    lines = spark.read.csv(path, multiLine=True, **CSV_DIALECT | {"header": False})
-    rows = materialize(_pick(lines, list(lines.first() or []), headers))
-    is_header = F.array(*headers) == F.lit(list(headers.values()))
-    files = rows.groupBy("file_path").agg(F.bool_or(is_header).alias("has_header"))
-    if stray := files.filter(~F.col("has_header")).first():
-        raise ValueError(f"{stray.file_path} is not laid out like the other files of the sheet")
-    return rows.filter(~is_header)
+    rows = sheet.select(*(f"_metadata.{field}" for field in BLOCK), *columns)
+    return rows if id_column else _numbered(rows)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -69,8 +101,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
     Within a block Spark's counter rises in steps of one, so each block only needs shifting.
     """
     rows = materialize(rows.withColumn("counter", F.monotonically_increasing_id()))
-    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n"), F.min("counter").alias("first"))
-    shifts = running_totals(blocks, [], _BLOCK, F.col("n"))
-    shifts = shifts.select(*_BLOCK, (F.col("preceding") + 1 - F.col("first")).alias("shift"))
-    shifted = attach(rows, shifts, _BLOCK, spread_by=["counter"])
+    blocks = rows.groupBy(*BLOCK).agg(F.count("*").alias("n"), F.min("counter").alias("first"))
+    shifts = running_totals(blocks, [], BLOCK, F.col("n"))
+    shifts = shifts.select(*BLOCK, (F.col("preceding") + 1 - F.col("first")).alias("shift"))
+    shifted = attach(rows, shifts, BLOCK, spread_by=["counter"])
     return shifted.withColumn("quote_id", F.col("counter") + F.col("shift"))
