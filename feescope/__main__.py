@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from feescope.plans import audit, catalog, features, intake, market, serving, streams, training
+from feescope.plans.options import DEFAULTS, Options
 from feescope.schema import MissingColumnsError
 from feescope.session import build_session
+from feescope.sources.sheets import BrokenSheetError
 from feescope.sources.tables import write_table
 
 _JOB_MODULES = (intake, features, catalog, audit, serving, market, streams, training)
@@ -50,22 +53,35 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
+    for option in fields(Options):
+        meaning = f"{option.metadata['meaning']} (default {option.default})"
+        parser.add_argument(f"--{option.name.replace('_', '-')}", type=int, metavar="N", help=meaning)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = available_jobs()
-    options = _parser(jobs).parse_args(argv)
-    job = jobs[options.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    spark = build_session(options.master, dict(options.conf))
+    parser = _parser(jobs)
+    given = parser.parse_args(argv)
+    job = jobs[given.job]
+    accepted = inspect.signature(job).parameters
+    arguments = {"output_dir": given.output} if "output_dir" in accepted else {}
+    if chosen := {name: value for name in vars(DEFAULTS) if (value := getattr(given, name)) is not None}:
+        if "options" not in accepted:
+            parser.error(f"{given.job} has no use for {', '.join(chosen)}")
+        try:
+            arguments["options"] = Options(**chosen)
+        except ValueError as problem:
+            parser.error(str(problem))
+
+    spark = build_session(given.master, dict(given.conf))
     try:
-        result = job(spark, options.data, options.output) if stores else job(spark, options.data)
-    except (FileNotFoundError, MissingColumnsError) as problem:
+        result = job(spark, given.data, **arguments)
+    except (FileNotFoundError, MissingColumnsError, BrokenSheetError) as problem:
         raise SystemExit(f"feescope: {problem}") from problem
-    if options.output:
-        result = write_table(result, f"{options.output}/results", options.job)
-    result.show(options.show, truncate=40)
+    if given.output:
+        result = write_table(result, f"{given.output}/results", given.job)
+    result.show(given.show, truncate=40)
 
 
 if __name__ == "__main__":

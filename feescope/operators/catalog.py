@@ -132,18 +132,29 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("outcome") != "removed").select(*CATALOG_COLUMNS)
 
 
-def extend_with_offers(catalog: DataFrame, offers: DataFrame, competition: DataFrame | Measured) -> DataFrame:
-    """Add the services that only ``offers`` know, each as its latest offer shows it.
-
-    Listed services never change, so extending the result with the same offers adds nothing.
-    """
-    if "origin" not in catalog.columns:
-        catalog = catalog.withColumns({"origin": F.lit("survey"), "offer_id": F.lit(None).cast("long")})
+def latest_offers(offers: DataFrame) -> DataFrame:
+    """Each service's offer that was seen last, then the one with the lowest id."""
     offers = select_required(offers, ("offer_id", "seen_at", "origin", *SERVICE_DESCRIPTION), "offers")
-    latest = greatest_per_key(offers, SERVICE, newest_then_lowest("seen_at", "offer_id"))
-    unlisted = equi_join(complete_services(latest), catalog, SERVICE, "left_anti", nulls_match=True)
-    added = with_competition(unlisted, competition, "offer_id")
-    return catalog.unionByName(added.select(*catalog.columns))
+    return greatest_per_key(offers, SERVICE, newest_then_lowest("seen_at", "offer_id"))
+
+
+def extend_with_offers(surveyed: DataFrame, latest: DataFrame, competition: DataFrame) -> DataFrame:
+    """Add the services that only ``latest_offers`` know. Surveyed services never change."""
+    listed = surveyed.withColumns({"origin": F.lit("survey"), "offer_id": F.lit(None).cast("long")})
+    unlisted = equi_join(complete_services(latest), surveyed, SERVICE, "left_anti", nulls_match=True)
+    return listed.unionByName(with_competition(unlisted, competition, "offer_id").select(*listed.columns))
+
+
+def surveyed_services(catalog: DataFrame) -> DataFrame:
+    """A catalog without what ``extend_with_offers`` added."""
+    surveyed = catalog.filter(F.isnull("offer_id")) if "offer_id" in catalog.columns else catalog
+    return surveyed.select(*CATALOG_COLUMNS)
+
+
+def mark_newly_listed(catalog: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``newly_listed``: whether the ``earlier`` catalog lacks the service."""
+    known = earlier.select(*SERVICE, F.lit(False).alias("newly_listed"))
+    return equi_join(catalog, known, SERVICE, "left", nulls_match=True).fillna({"newly_listed": True})
 
 
 def backfill(quotes: DataFrame, n_periods: int = RECENT_PERIODS) -> DataFrame:

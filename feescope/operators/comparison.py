@@ -5,6 +5,8 @@ speed ask the same *question*. Each question is priced and ranked once, and the
 attached to its requests, so a popular route costs no more to price than a quiet one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ REQUEST_COLUMNS = ("request_id", *ROUTE, "amount_usd", "speed", "top_n")
 PRICE_POINT = (*ROUTE, "log_send_usd")
 QUESTION = (*PRICE_POINT, "speed")
 
+_HEADINGS = {
+    "firm_type": "type",
+    "payment_instrument": "pay_with",
+    "speed_actual": "speed",
+    "pickup_method": "pickup_as",
+}
+
 
 def validate_requests(requests: DataFrame, *kept: str) -> DataFrame:
     """Each request once, with defaults applied and a ``status``; ``kept`` columns are carried."""
@@ -91,24 +100,20 @@ def rank_services(fitting: DataFrame, top: int) -> DataFrame:
     return fitting.withColumn("rank", F.row_number().over(cheapest_first)).filter(F.col("rank") <= top)
 
 
-def compare_services(valid: DataFrame, catalog: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """The comparison table: each request's ``top_n`` cheapest fitting services."""
+def top_services(
+    valid: DataFrame, catalog: DataFrame, model: TreeEnsemble, shown: Sequence[str]
+) -> DataFrame:
+    """Each request's ``top_n`` cheapest fitting services, with the catalog's ``shown`` columns."""
     asked = model.with_amount_band(valid, "amount_usd")
-    ranked = fill_categoricals(rank_services(fitting_services(asked, catalog, model), TOP_N_RANGE[1]))
-    shown = ("firm", "firm_type", "payment_instrument", "speed_actual", "pickup_method")
-    ranked = ranked.select(*QUESTION, "rank", *shown, "cost_pct")
+    ranked = rank_services(fitting_services(asked, catalog, model), TOP_N_RANGE[1])
     rank, pct, amount = F.col("rank"), F.col("cost_pct"), F.col("amount_usd")
     return (
-        attach(asked, ranked, QUESTION, spread_by=["request_id"])
+        attach(asked, ranked.select(*QUESTION, rank, *shown, pct), QUESTION, spread_by=["request_id"])
         .filter(rank <= F.col("top_n"))
         .select(
             "request_id",
             rank.cast("long"),
-            "firm",
-            F.col("firm_type").alias("type"),
-            F.col("payment_instrument").alias("pay_with"),
-            F.col("speed_actual").alias("speed"),
-            F.col("pickup_method").alias("pickup_as"),
+            *shown,
             pct,
             pricing.fee(pct, amount).alias("cost_usd"),
             pricing.payout(pct, amount).alias("receive_usd"),
@@ -117,6 +122,12 @@ def compare_services(valid: DataFrame, catalog: DataFrame, model: TreeEnsemble)
     )
 
 
+def compare_services(valid: DataFrame, catalog: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The comparison table: ``top_services`` under the headings that a sender sees."""
+    table = top_services(valid, catalog, model, ("firm", *_HEADINGS))
+    return fill_categoricals(table).withColumnsRenamed(_HEADINGS)
+
+
 def format_comparison(table: DataFrame) -> DataFrame:
     """``compare_services`` with its figures as the text that a sender reads."""
     dollars = {name: pricing.dollar_text(F.col(name)) for name in ("cost_usd", "receive_usd")}

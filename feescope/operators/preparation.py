@@ -14,6 +14,7 @@ MIN_CORRIDOR_QUOTES = 20
 
 _IDENTITY = ("quote_id", "period", "corridor", "firm")
 _RAW_NUMBERS = ("send_amount_raw", "total_cost_raw")
+PREPARATION_COLUMNS = (*_IDENTITY, *CATEGORICALS, *_RAW_NUMBERS)
 
 
 def clean_target(quotes: DataFrame) -> DataFrame:
@@ -56,8 +57,7 @@ def prepare_quotes(
     Corridor volume and competition come from one aggregate and return in one join. Both are
     counted before quotes without a period or a usable amount are dropped.
     """
-    needed = (*_IDENTITY, *CATEGORICALS, *_RAW_NUMBERS)
-    clean = clean_target(select_required(quotes, needed, "quotes")).dropna(subset="corridor")
+    clean = clean_target(select_required(quotes, PREPARATION_COLUMNS, "quotes")).dropna(subset="corridor")
     quarterly = clean.groupBy("corridor", "period").agg(
         F.count("*").alias("n_quotes"), F.count_distinct("firm").alias("corridor_firm_count")
     )
@@ -111,14 +111,19 @@ def rejected_quotes(quotes: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) ->
     )
 
 
-def stage_counts(quotes: DataFrame, min_quotes: int = MIN_CORRIDOR_QUOTES) -> DataFrame:
+def stage_counts(
+    quotes: DataFrame,
+    min_quotes: int = MIN_CORRIDOR_QUOTES,
+    held_out_pct: int = rules.HELD_OUT_PCT,
+    seed: int = rules.SEED,
+) -> DataFrame:
     """Quotes and corridors left after each stage of preparation, from one scan and no join."""
     quotes = select_required(quotes, ("quote_id", "period", "corridor", *_RAW_NUMBERS), "quotes")
     checks = quotes.select(
         "corridor",
         rules.has_usable_cost().alias("clean"),
         (F.isnotnull("period") & rules.is_usable_amount(rules.send_amount())).alias("complete"),
-        rules.is_held_out(F.col("quote_id")).alias("is_test"),
+        rules.is_held_out(F.col("quote_id"), held_out_pct, seed).alias("is_test"),
     )
     ready = F.col("clean") & F.col("complete")
     corridors = checks.groupBy("corridor").agg(

@@ -15,27 +15,46 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 
 class Release:
-    """The winning updates of a release. Only their ids are joined to the much larger quote table."""
+    """The winning updates of a release. Only their ids are joined to the much larger quote table.
 
-    def __init__(self, updates: DataFrame):
-        self._versions = materialize(latest_versions(updates))
-        self._ids = measure(self._versions.select("quote_id"))
+    ``applied`` holds the ``outcomes`` of earlier releases. An update wins only if it was issued after
+    the one applied last, so releases can be merged in any order and any number of times.
+    """
+
+    def __init__(self, updates: DataFrame, applied: DataFrame | None = None):
+        versions = latest_versions(updates)
+        if applied is not None:
+            known = applied.select("quote_id", F.col("update_id").alias("_applied_id"))
+            is_newer = F.isnull("_applied_id") | (F.col("update_id") > F.col("_applied_id"))
+            versions = versions.join(known, "quote_id", "left").filter(is_newer).select(*updates.columns)
+        self.versions = materialize(versions)
+        self._ids = measure(self.versions.select("quote_id"))
+
+    def restated(self, quotes: DataFrame) -> DataFrame:
+        """The rows of ``quotes`` that this release replaces."""
+        return attach(quotes, self._ids, ["quote_id"], "left_semi", spread_by=None)
 
     def apply_to(self, quotes: DataFrame) -> DataFrame:
         """``quotes`` with restated rows replaced whole and new ones added. Safe to repeat."""
         kept = attach(quotes, self._ids, ["quote_id"], "left_anti", spread_by=None)
-        return kept.unionByName(select_required(self._versions, quotes.columns, "quote_updates"))
+        return kept.unionByName(select_required(self.versions, quotes.columns, "quote_updates"))
 
     def outcomes(self, quotes: DataFrame) -> DataFrame:
         """For each updated quote, the winning update and whether it is replaced or inserted."""
-        known = attach(quotes.select("quote_id"), self._ids, ["quote_id"], spread_by=None)
+        known = self.restated(quotes.select("quote_id"))
         return (
-            self._versions.select("quote_id", "update_id")
+            self.versions.select("quote_id", "update_id")
             .join(known.withColumn("outcome", F.lit("replaced")), "quote_id", "left")
             .fillna({"outcome": "inserted"})
         )
 
 
+def combine_outcomes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each quote's last update, with its first outcome: an inserted quote stays one when restated."""
+    both = earlier.unionByName(later).groupBy("quote_id")
+    return both.agg(F.max("update_id").alias("update_id"), F.min_by("outcome", "update_id").alias("outcome"))
+
+
 def with_outcomes(merged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Show on every merged quote what the release did to it."""
     return merged.join(outcomes, "quote_id", "left").fillna({"outcome": "kept"})

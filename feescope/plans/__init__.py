@@ -1,6 +1,6 @@
 """Runnable jobs. Each takes a session and a folder of input tables, and returns its result.
 
 A job that stores something also takes ``output_dir``. Without one it writes to a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state in DuckDB SQL what the jobs return; the tests
-hold the jobs to them.
+``spark.checkpoint.dir``. A job with parameters takes them as ``options``. The ``*_sql`` modules state
+in DuckDB SQL what the jobs return; the tests hold the jobs to them.
 """

@@ -5,81 +5,92 @@ from pyspark.sql import DataFrame, SparkSession
 from feescope.models import evaluation
 from feescope.operators import audit, estimates
 from feescope.plans import inputs
+from feescope.plans.options import DEFAULTS, Options
 from feescope.sources.bundles import load_model
 from feescope.sources.reports import write_report
 
 
-def fairness_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fairness_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Show which destination regions pay more than predicted; also written as CSV, dearest first."""
-    report = audit.fairness_audit(inputs.scored(spark, data_dir))
+    report = audit.fairness_audit(inputs.scored(spark, data_dir, options))
     return write_report(report, inputs.output_folder(spark, output_dir), "fairness_audit")
 
 
-def residual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_box_stats(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Give the exact quartiles and whiskers of the residuals in each destination region."""
-    return audit.residual_box_stats(inputs.scored(spark, data_dir))
+    return audit.residual_box_stats(inputs.scored(spark, data_dir, options))
 
 
-def approx_residual_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_residual_quartiles(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Estimate each destination region's residual quartiles in one pass, to 0.1 % of its rows."""
-    return estimates.residual_quartiles(inputs.scored(spark, data_dir))
+    return estimates.residual_quartiles(inputs.scored(spark, data_dir, options))
 
 
-def fairness_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def fairness_by_income(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Test whether poorer destinations pay a premium that the model cannot explain."""
-    return audit.fairness_by_income(inputs.scored(spark, data_dir))
+    return audit.fairness_by_income(inputs.scored(spark, data_dir, options))
 
 
-def corridor_premium_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def corridor_premium_ranking(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Rank each region's corridors by how much, and how persistently, they pay above prediction."""
-    return audit.corridor_premium_ranking(inputs.scored(spark, data_dir))
+    return audit.corridor_premium_ranking(inputs.scored(spark, data_dir, options))
 
 
-def prediction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prediction_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Export predicted against actual cost for every prepared quote as CSV."""
-    report = audit.prediction_report(inputs.scored(spark, data_dir))
+    report = audit.prediction_report(inputs.scored(spark, data_dir, options))
     return write_report(report, inputs.output_folder(spark, output_dir), "prediction_report")
 
 
-def fair_price_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fair_price_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Export one quote with its fair price for each of the first 15 corridors as CSV."""
-    report = audit.fair_price_examples(inputs.prepared(spark, data_dir), load_model(spark, data_dir))
+    report = audit.fair_price_examples(inputs.prepared(spark, data_dir, options), load_model(spark, data_dir))
     return write_report(report, inputs.output_folder(spark, output_dir), "fair_price_examples")
 
 
-def flag_overpriced_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flag_overpriced_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Flag every quote above 1.25 times its fair price, and export 15 examples as CSV."""
-    model, prepared = load_model(spark, data_dir), inputs.prepared(spark, data_dir)
+    model, prepared = load_model(spark, data_dir), inputs.prepared(spark, data_dir, options)
     folder = inputs.output_folder(spark, output_dir)
     write_report(audit.overpriced_examples(prepared, model), folder, "overpriced_examples")
     return audit.flag_overpriced(model.predict(prepared))
 
 
-def overpriced_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def overpriced_examples(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show the overpriced check on the first 15 held-out quotes."""
-    return audit.overpriced_examples(inputs.prepared(spark, data_dir), load_model(spark, data_dir))
+    return audit.overpriced_examples(inputs.prepared(spark, data_dir, options), load_model(spark, data_dir))
 
 
-def overpriced_firms(spark: SparkSession, data_dir: str) -> DataFrame:
+def overpriced_firms(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Score each firm by how often, how widely and by how much it exceeds the fair price."""
-    return audit.overpriced_firms(audit.flag_overpriced(inputs.scored(spark, data_dir)))
+    return audit.overpriced_firms(audit.flag_overpriced(inputs.scored(spark, data_dir, options)))
 
 
-def recommendation_regret(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_regret(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Measure per corridor how often the model's pick really was cheapest, and what it cost if not."""
-    return audit.recommendation_regret(inputs.scored(spark, data_dir))
+    return audit.recommendation_regret(inputs.scored(spark, data_dir, options))
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Measure the served model on the training and held-out quotes, as a bar for new models."""
-    return evaluation.regression_metrics(inputs.scored(spark, data_dir))
+    return evaluation.regression_metrics(inputs.scored(spark, data_dir, options))
 
 
-def model_error_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_by_period(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Track the served model's error and bias by quarter, to see whether it has gone stale."""
-    return audit.error_by_period(inputs.scored(spark, data_dir))
+    return audit.error_by_period(inputs.scored(spark, data_dir, options))
 
 
-def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_error_curve(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show the served model's error after each tree, to see how many are worth scoring."""
-    return load_model(spark, data_dir).error_curve(inputs.prepared(spark, data_dir))
+    return load_model(spark, data_dir).error_curve(inputs.prepared(spark, data_dir, options))

@@ -3,85 +3,106 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.operators import catalog, estimates, firm_matching
-from feescope.operators.release import Release
 from feescope.plans import inputs
-from feescope.schema import select_required
+from feescope.plans.options import DEFAULTS, Options
 from feescope.sources.snapshots import Snapshots
-from feescope.sources.tables import read_table
+from feescope.sources.tables import has_table, read_table
+from feescope.workspace import materialize
 
 
 def _store(spark: SparkSession, output_dir: str | None) -> Snapshots:
     return Snapshots(spark, f"{inputs.output_folder(spark, output_dir)}/catalog")
 
 
-def _stored_catalog(store: Snapshots, data_dir: str) -> DataFrame:
-    """The catalog in ``store``, which is built first if there is none yet."""
-    if store.latest() is None:
-        return store.publish({"catalog": inputs.catalog(store.spark, data_dir)})["catalog"]
-    return store.read("catalog")
+def _stored_tables(store: Snapshots) -> dict[str, DataFrame]:
+    """Beside the ``catalog`` lie the ``latest_offers`` that extend it, and after a refresh the new
+    ``competition``. So offers and releases can be applied in either order."""
+    spark, version = store.spark, store.latest()
+    names = ("catalog", "latest_offers", "competition") if version else ()
+    return {name: read_table(spark, version, name) for name in names if has_table(spark, version, name)}
+
 
+def _publish(store: Snapshots, surveyed: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    if "latest_offers" in tables:
+        surveyed = catalog.extend_with_offers(surveyed, tables["latest_offers"], tables["competition"])
+    return store.publish(tables | {"catalog": surveyed})
 
-def build_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def build_service_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Publish the newest quote of each service in the last eight quarters as the catalog."""
-    return _store(spark, output_dir).publish({"catalog": inputs.catalog(spark, data_dir)})["catalog"]
+    services = inputs.catalog(spark, data_dir, options)
+    return _store(spark, output_dir).publish({"catalog": services})["catalog"]
 
 
-def refresh_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_service_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Bring the stored catalog up to date with a release, and report what came, went or changed.
 
-    The result equals a rebuild from the merged quotes, so extend it with offers again afterwards.
+    The report is against the catalog of the quotes before the release, so a rerun gives the same one.
+    Services that are known only from offers stay listed, and are not part of it.
     """
-    store = _store(spark, output_dir)
-    updates = read_table(spark, data_dir, "quote_updates")
-    release = Release(select_required(updates, ("update_id", *catalog.QUOTE_COLUMNS), "quote_updates"))
-    quotes = select_required(inputs.quotes(spark, data_dir), catalog.QUOTE_COLUMNS, "quotes")
-    changes = catalog.compare_catalogs(
-        _stored_catalog(store, data_dir), catalog.build_catalog(release.apply_to(quotes))
-    )
-    return store.publish({"catalog": catalog.apply_changes(changes), "changes": changes})["changes"]
-
-
-def _extend(store: Snapshots, data_dir: str, offers: DataFrame) -> DataFrame:
-    competition = catalog.latest_competition(inputs.quotes(store.spark, data_dir))
-    extended = catalog.extend_with_offers(_stored_catalog(store, data_dir), offers, competition)
-    return store.publish({"catalog": extended})["catalog"]
+    store, old = _store(spark, output_dir), inputs.catalog(spark, data_dir, options)
+    if store.latest() is None:
+        old = store.publish({"catalog": old})["catalog"]
+    merged = inputs.merged_quotes(spark, data_dir, catalog.QUOTE_COLUMNS)
+    changes = catalog.compare_catalogs(old, catalog.build_catalog(merged, options.n_periods))
+    tables = _stored_tables(store) | {"competition": catalog.latest_competition(merged), "changes": changes}
+    return _publish(store, catalog.apply_changes(changes), tables)["changes"]
+
+
+def _extend(store: Snapshots, data_dir: str, offers: DataFrame, options: Options) -> DataFrame:
+    tables, quotes = _stored_tables(store), inputs.quotes(store.spark, data_dir)
+    if "catalog" not in tables:
+        tables = store.publish({"catalog": catalog.build_catalog(quotes, options.n_periods)})
+    if "competition" not in tables:
+        tables["competition"] = materialize(catalog.latest_competition(quotes))
+    latest = catalog.latest_offers(offers)
+    if "latest_offers" in tables:
+        latest = catalog.latest_offers(latest.unionByName(tables["latest_offers"]))
+    tables["latest_offers"] = materialize(latest)
+    return _publish(store, catalog.surveyed_services(tables["catalog"]), tables)["catalog"]
 
 
 def extend_catalog_with_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
 ) -> DataFrame:
     """Add the services known only from published and reported prices to the stored catalog."""
-    return _extend(_store(spark, output_dir), data_dir, read_table(spark, data_dir, "offers"))
+    return _extend(_store(spark, output_dir), data_dir, read_table(spark, data_dir, "offers"), options)
 
 
 def extend_catalog_with_matched_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
 ) -> DataFrame:
     """Extend the catalog after correcting typed firm names, so that a misspelling adds no service."""
     offers = read_table(spark, data_dir, "offers")
-    corrected = firm_matching.with_matched_firms(offers, match_offer_firms(spark, data_dir))
-    return _extend(_store(spark, output_dir), data_dir, corrected)
+    corrected = firm_matching.with_matched_firms(offers, match_offer_firms(spark, data_dir, options=options))
+    return _extend(_store(spark, output_dir), data_dir, corrected, options)
 
 
-def match_offer_firms(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_offer_firms(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Match the firm names typed in offers to quoted firms, so that merging makes no duplicates."""
-    return firm_matching.match_firms(read_table(spark, data_dir, "offers"), inputs.quotes(spark, data_dir))
+    offers, quotes = read_table(spark, data_dir, "offers"), inputs.quotes(spark, data_dir)
+    return firm_matching.match_firms(offers, quotes, options.min_typo_length)
 
 
-def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_periods(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """List the quarters that the catalog draws on, each with its number of quotes."""
-    return catalog.recent_periods(inputs.quotes(spark, data_dir))
+    return catalog.recent_periods(inputs.quotes(spark, data_dir), options.n_periods)
 
 
-def recent_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_window_summary(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Report the span of quarters that the catalog draws on and how many quotes they hold."""
-    return catalog.window_summary(inputs.quotes(spark, data_dir))
+    return catalog.window_summary(inputs.quotes(spark, data_dir), options.n_periods)
 
 
-def latest_service_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_service_quote(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show which quote stands behind each recent service, even one too incomplete to be listed."""
     quotes = inputs.quotes(spark, data_dir)
-    return catalog.newest_service_quotes(catalog.in_periods(quotes, catalog.recent_window(quotes)))
+    window = catalog.recent_window(quotes, options.n_periods)
+    return catalog.newest_service_quotes(catalog.in_periods(quotes, window))
 
 
 def latest_competition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,31 +110,31 @@ def latest_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.latest_competition(inputs.quotes(spark, data_dir))
 
 
-def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_coverage(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Count the services, countries, corridors and firms in the catalog."""
-    return catalog.coverage(inputs.catalog(spark, data_dir))
+    return catalog.coverage(inputs.catalog(spark, data_dir, options))
 
 
-def source_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_countries(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """List the countries that one can send from, in menu order."""
-    return catalog.source_countries(inputs.catalog(spark, data_dir))
+    return catalog.source_countries(inputs.catalog(spark, data_dir, options))
 
 
-def reachable_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_destinations(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """List each sending country's destinations that have a service, in menu order."""
-    return catalog.reachable_destinations(inputs.catalog(spark, data_dir))
+    return catalog.reachable_destinations(inputs.catalog(spark, data_dir, options))
 
 
-def catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_backfill(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Chart each sending country's coverage in the catalog as of every past quarter."""
-    return catalog.backfill(inputs.quotes(spark, data_dir))
+    return catalog.backfill(inputs.quotes(spark, data_dir), options.n_periods)
 
 
-def defunct_firms(spark: SparkSession, data_dir: str) -> DataFrame:
+def defunct_firms(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """List the firms that the eight-quarter window hides from each corridor."""
-    return catalog.defunct_firms(inputs.quotes(spark, data_dir))
+    return catalog.defunct_firms(inputs.quotes(spark, data_dir), options.n_periods)
 
 
-def approx_survey_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_survey_coverage(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Estimate within 5 % how many services, firms and corridors each eight-quarter window covers."""
-    return estimates.trailing_coverage(inputs.quotes(spark, data_dir))
+    return estimates.trailing_coverage(inputs.quotes(spark, data_dir), options.n_periods)

@@ -1,6 +1,14 @@
 """What the catalog jobs return, in DuckDB SQL."""
 
-from feescope.plans.common_sql import CATALOG, DESCRIPTION, MERGED, SERVICE_KEY, catalog_of, same_service
+from feescope.plans.common_sql import (
+    CATALOG,
+    DESCRIPTION,
+    MERGED,
+    SERVICE_KEY,
+    catalog_of,
+    extended_catalog,
+    same_service,
+)
 
 BUILD_SERVICE_CATALOG = f"WITH {CATALOG} SELECT * FROM services"
 
@@ -12,16 +20,7 @@ FROM (FROM is_now EXCEPT FROM was) AS fresh
 UNION ALL
 SELECT *, 'removed' FROM was WHERE NOT EXISTS (FROM is_now WHERE {same_service("was", "is_now")})"""
 
-EXTEND_CATALOG_WITH_OFFERS = f"""WITH {CATALOG},
-latest AS (
-    SELECT * FROM offers
-    QUALIFY row_number() OVER (PARTITION BY {SERVICE_KEY} ORDER BY seen_at DESC, offer_id) = 1)
-SELECT *, 'survey' AS origin, NULL::BIGINT AS offer_id FROM services
-UNION ALL
-SELECT {DESCRIPTION}, coalesce(n_firms, 5), origin, offer_id
-FROM latest LEFT JOIN services_firms USING (corridor)
-WHERE source_name IS NOT NULL AND destination_name IS NOT NULL AND firm IS NOT NULL
-    AND NOT EXISTS (FROM services WHERE {same_service("services", "latest")})"""
+EXTEND_CATALOG_WITH_OFFERS = f"WITH {CATALOG} {extended_catalog('services')}"
 
 RECENT_PERIODS = """
 SELECT period, count(*) AS n_quotes FROM quotes WHERE period IS NOT NULL

@@ -92,6 +92,19 @@ def catalog_of(name: str, source: str) -> str:
     WHERE source_name IS NOT NULL AND destination_name IS NOT NULL AND firm IS NOT NULL)"""
 
 
+def extended_catalog(name: str) -> str:
+    """The ``catalog_of`` that name, with the services that only offers know."""
+    return f"""
+SELECT *, 'survey' AS origin, NULL::BIGINT AS offer_id FROM {name}
+UNION ALL
+SELECT {DESCRIPTION}, coalesce(n_firms, 5), origin, offer_id
+FROM (
+    FROM offers QUALIFY row_number() OVER (PARTITION BY {SERVICE_KEY} ORDER BY seen_at DESC, offer_id) = 1
+) AS latest LEFT JOIN {name}_firms USING (corridor)
+WHERE source_name IS NOT NULL AND destination_name IS NOT NULL AND firm IS NOT NULL
+    AND NOT EXISTS (FROM {name} WHERE {same_service(name, "latest")})"""
+
+
 CLEAN = f"""
 parsed AS (
     SELECT *, {number("total_cost_raw")} AS total_cost_pct, {number("send_amount_raw")} AS send_amount

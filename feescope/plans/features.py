@@ -5,18 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from feescope.operators import encoding, offers
 from feescope.operators.catalog import latest_competition
 from feescope.plans import inputs
+from feescope.plans.options import DEFAULTS, Options
 from feescope.sources.tables import read_table, write_table
 
 
-def feature_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Learn every categorical's levels and the feature order, and store them as ``feature_schema``."""
-    schema = encoding.feature_schema(inputs.prepared(spark, data_dir))
+    schema = encoding.feature_schema(inputs.prepared(spark, data_dir, options))
     return write_table(schema, inputs.output_folder(spark, output_dir), "feature_schema")
 
 
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Encode every prepared quote in sparse form, one row per feature that it sets."""
-    prepared = inputs.prepared(spark, data_dir)
+    prepared = inputs.prepared(spark, data_dir, options)
     return encoding.sparse_features(prepared, "quote_id", encoding.feature_schema(prepared))
 
 
@@ -27,9 +30,9 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.sparse_features(rows, "offer_id", read_table(spark, data_dir, "model_features"))
 
 
-def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlation(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Rank the 15 features most strongly correlated with cost."""
-    return encoding.feature_correlation(inputs.prepared(spark, data_dir))
+    return encoding.feature_correlation(inputs.prepared(spark, data_dir, options))
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:

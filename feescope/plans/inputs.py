@@ -1,29 +1,50 @@
 """The starting points that several jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.operators.catalog import build_catalog
 from feescope.operators.preparation import prepare_quotes
+from feescope.operators.release import Release
+from feescope.plans.options import DEFAULTS, Options
+from feescope.schema import select_required
 from feescope.sources.bundles import load_model
 from feescope.sources.tables import read_table
-from feescope.workspace import fresh_folder
+from feescope.workspace import fresh_folder, store
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_quotes(quotes(spark, data_dir))
+def merged_quotes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """These columns of the quotes as the release in ``quote_updates`` leaves them."""
+    updates = read_table(spark, data_dir, "quote_updates")
+    release = Release(select_required(updates, ("update_id", *columns), "quote_updates"))
+    return release.apply_to(select_required(quotes(spark, data_dir), columns, "quotes"))
+
+
+def prepared(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    return _prepare(quotes(spark, data_dir), options)
+
 
+def prepared_once(raw_quotes: DataFrame, options: Options) -> DataFrame:
+    """Prepared quotes, stored for jobs that go over them many times. The raw ones are read twice."""
+    return store(_prepare(raw_quotes, options), "prepared")
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def scored(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Prepared quotes with the served model's prediction."""
-    return load_model(spark, data_dir).predict(prepared(spark, data_dir))
+    return load_model(spark, data_dir).predict(prepared(spark, data_dir, options))
+
+
+def catalog(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    return build_catalog(quotes(spark, data_dir), options.n_periods)
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_catalog(quotes(spark, data_dir))
+def _prepare(raw_quotes: DataFrame, options: Options) -> DataFrame:
+    return prepare_quotes(raw_quotes, options.min_quotes, options.held_out_pct, options.seed)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -3,19 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.operators import ingest, preparation, profiling
-from feescope.operators.release import Release, with_outcomes
+from feescope.operators.release import Release, combine_outcomes, with_outcomes
 from feescope.plans import inputs
-from feescope.sources.sheets import read_sheet
-from feescope.sources.snapshots import Snapshots
+from feescope.plans.options import DEFAULTS, Options
+from feescope.sources.parts import Parts, in_parts
+from feescope.sources.sheets import read_sheet, sift_sheet
+from feescope.sources.snapshots import Snapshots, Tables
 from feescope.sources.tables import read_table, write_table
 
+# So many that each real period has a part of its own, yet a bound however many are misspelled.
+_PERIOD_PARTS = 4096
+
 
 def import_quote_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a price sheet saved as ``quote_sheet.csv`` into the ``quotes`` table that other jobs read."""
+    """Turn a price sheet saved as ``quote_sheet.csv`` into ``quotes``; a broken record is an error."""
     quotes = read_sheet(spark, f"{data_dir}/quote_sheet.csv")
     return write_table(quotes, inputs.output_folder(spark, output_dir), "quotes")
 
 
+def salvage_quote_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import the sound records of ``quote_sheet.csv``, setting the others aside in ``refused_records``."""
+    folder = inputs.output_folder(spark, output_dir)
+    quotes, refused = sift_sheet(spark, f"{data_dir}/quote_sheet.csv")
+    write_table(refused, folder, "refused_records")
+    return write_table(quotes, folder, "quotes")
+
+
 def ingest_quote_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports into ``accepted_quotes``, setting refused lines aside in ``refused_lines``."""
     folder = inputs.output_folder(spark, output_dir)
@@ -40,29 +53,51 @@ def drop_empty_columns(spark: SparkSession, data_dir: str, output_dir: str | Non
 def merge_quarterly_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert ``quote_updates`` into the stored quotes, and show what became of each quote.
 
-    The first run starts from the input's quotes, later ones from what was stored last.
+    The first run stores the input's quotes in parts by period. Later ones rewrite only the periods
+    that their updates enter or leave. Outcomes are told against the quotes before any release.
     """
     store = Snapshots(spark, f"{inputs.output_folder(spark, output_dir)}/quotes")
-    quotes = inputs.quotes(spark, store.latest() or data_dir)
-    release = Release(read_table(spark, data_dir, "quote_updates"))
-    stored = store.publish({"quotes": release.apply_to(quotes), "outcomes": release.outcomes(quotes)})
+    updates, version = read_table(spark, data_dir, "quote_updates"), store.latest()
+    if version and (history := Parts.stored(spark, version, "outcomes")):
+        tables = _later_merge(Parts.stored(spark, version, "quotes"), history, updates)
+    else:
+        quotes, release = inputs.quotes(spark, version or data_dir), Release(updates)
+        tables = {
+            "quotes": in_parts(release.apply_to(quotes), ["period"], _PERIOD_PARTS),
+            "outcomes": in_parts(release.outcomes(quotes), ["quote_id"]),
+        }
+    stored = store.publish(tables)
     return with_outcomes(stored["quotes"], stored["outcomes"]).drop("empty_note", "received_at")
 
 
-def prepare_training_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _later_merge(quotes: Parts, outcomes: Parts, updates: DataFrame) -> Tables:
+    release = Release(updates, applied=outcomes.read(outcomes.touched_by(updates)))
+    left = release.restated(quotes.read()).select("period")
+    periods = quotes.touched_by(left.union(release.versions.select("period")))
+    affected, ids = quotes.read(periods), outcomes.touched_by(release.versions)
+    return {
+        "quotes": quotes.replacing(periods, release.apply_to(affected)),
+        "outcomes": outcomes.replacing(ids, combine_outcomes(outcomes.read(ids), release.outcomes(affected))),
+    }
+
+
+def prepare_training_quotes(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Turn raw quotes into model-ready rows, split 80/20 into training and held-out ones."""
-    return inputs.prepared(spark, data_dir)
+    return inputs.prepared(spark, data_dir, options)
 
 
-def rejected_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Quarantine every quote that training leaves out in ``rejected_quotes``, with the reason."""
-    rejected = preparation.rejected_quotes(inputs.quotes(spark, data_dir))
+    rejected = preparation.rejected_quotes(inputs.quotes(spark, data_dir), options.min_quotes)
     return write_table(rejected, inputs.output_folder(spark, output_dir), "rejected_quotes")
 
 
-def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_counts(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show how many quotes and corridors survive each stage of preparation."""
-    return preparation.stage_counts(inputs.quotes(spark, data_dir))
+    quotes = inputs.quotes(spark, data_dir)
+    return preparation.stage_counts(quotes, options.min_quotes, options.held_out_pct, options.seed)
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +110,12 @@ def corridor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.corridor_volume(preparation.clean_target(inputs.quotes(spark, data_dir)))
 
 
-def drop_low_volume_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_low_volume_corridors(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Deliver the cleaned table with all its columns: usable costs, corridors with 20 or more."""
     clean = preparation.clean_target(inputs.quotes(spark, data_dir))
-    return preparation.drop_low_volume_corridors(clean)
+    return preparation.drop_low_volume_corridors(clean, options.min_quotes)
 
 
 def corridor_first_values(spark: SparkSession, data_dir: str) -> DataFrame:

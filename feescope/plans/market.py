@@ -5,17 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from feescope.models import effects
 from feescope.operators import estimates, market, offers
 from feescope.plans import inputs
+from feescope.plans.options import DEFAULTS, Options
 from feescope.sources.tables import read_table
 
 
-def cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_by_category(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Compare cost across firm types, channels, speeds, regions and income groups."""
-    return market.cost_by_category(inputs.prepared(spark, data_dir))
+    return market.cost_by_category(inputs.prepared(spark, data_dir, options))
 
 
-def channel_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cost_ranking(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Rank each corridor's ways of paying, sending and collecting by median cost."""
-    return market.channel_cost_ranking(inputs.prepared(spark, data_dir))
+    return market.channel_cost_ranking(inputs.prepared(spark, data_dir, options))
 
 
 def target_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +34,24 @@ def corridor_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.corridor_competition(inputs.quotes(spark, data_dir))
 
 
-def cheapest_firm_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_firm_turnover(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show how often each corridor's cheapest firm changes, and so how soon advice goes stale."""
-    return market.cheapest_firm_turnover(inputs.prepared(spark, data_dir))
+    return market.cheapest_firm_turnover(inputs.prepared(spark, data_dir, options))
 
 
-def firm_type_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def firm_type_premium(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Estimate what each kind of firm adds to cost, given corridor and payment instrument."""
-    return effects.firm_type_premium(inputs.prepared(spark, data_dir))
+    return effects.firm_type_premium(inputs.prepared(spark, data_dir, options))
 
 
-def firm_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_speed_drivers(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
+    """Test whether the firm types, channels and places that lower cost also raise speed."""
+    return effects.cost_speed_drivers(inputs.prepared_once(inputs.quotes(spark, data_dir), options))
+
+
+def firm_price_effects(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Rate each firm's price level net of the corridors that it serves."""
-    return effects.firm_price_effects(inputs.prepared(spark, data_dir))
+    return effects.firm_price_effects(inputs.prepared(spark, data_dir, options))
 
 
 def offer_vs_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.models.ensemble import TreeEnsemble
+from feescope.operators import catalog as services
 from feescope.operators import comparison, explanation, offers, routes
-from feescope.operators.catalog import latest_competition
 from feescope.plans import inputs
-from feescope.sources.bundles import MODEL_TABLES, Bundle, load_bundle, load_model, publish_bundle
+from feescope.plans.options import DEFAULTS, Options
+from feescope.schema import SERVICE
+from feescope.sources.bundles import Bundle, load_bundle, load_model, publish_bundle, stored_model_tables
+from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table, write_table
+from feescope.workspace import materialize
 
 
-def _catalog_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble]:
+def _catalog_and_model(
+    spark: SparkSession, data_dir: str, options: Options
+) -> tuple[DataFrame, TreeEnsemble]:
     # The model comes first, so that a missing one fails before the quotes are read.
     model = load_model(spark, data_dir)
-    return inputs.catalog(spark, data_dir), model
+    return inputs.catalog(spark, data_dir, options), model
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     return comparison.valid_requests(read_table(spark, data_dir, "requests"), *kept)
 
 
-def _summaries(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+def _summaries(spark: SparkSession, data_dir: str, options: Options, *kept: str) -> DataFrame:
     valid = _valid_requests(spark, data_dir, *kept)
-    return comparison.summarize_requests(valid, *_catalog_and_model(spark, data_dir))
+    return comparison.summarize_requests(valid, *_catalog_and_model(spark, data_dir, options))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +38,26 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.validate_requests(read_table(spark, data_dir, "requests"))
 
 
-def price_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_services(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Price every service on each request's route for its amount, with fee and payout."""
     valid = _valid_requests(spark, data_dir)
-    return comparison.price_services(valid, *_catalog_and_model(spark, data_dir))
+    return comparison.price_services(valid, *_catalog_and_model(spark, data_dir, options))
 
 
-def compare_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_services(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Answer every request with its cheapest services, ranked, with fee, payout and price band."""
     valid = _valid_requests(spark, data_dir)
-    return comparison.compare_services(valid, *_catalog_and_model(spark, data_dir))
+    return comparison.compare_services(valid, *_catalog_and_model(spark, data_dir, options))
 
 
-def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_table(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Lay out every request's ranking for display, with prices as percent and dollar text."""
-    return comparison.format_comparison(compare_services(spark, data_dir))
+    return comparison.format_comparison(compare_services(spark, data_dir, options=options))
 
 
-def compare_services_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_services_summary(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Give every request its cheapest and cheapest fast service, its saving and its gap to 3 %."""
-    return _summaries(spark, data_dir).select(
+    return _summaries(spark, data_dir, options).select(
         "request_id",
         "n_services",
         "cheapest_firm",
@@ -67,59 +73,64 @@ def compare_services_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def comparison_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_captions(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Write the text lines that each sender sees for the cheapest and cheapest fast service."""
-    return comparison.captions(_summaries(spark, data_dir))
+    return comparison.captions(_summaries(spark, data_dir, options))
 
 
-def savings_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def savings_by_route(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Total per route and month what senders save by taking the cheapest service."""
-    return comparison.savings_by_route(_summaries(spark, data_dir, "requested_at"))
+    return comparison.savings_by_route(_summaries(spark, data_dir, options, "requested_at"))
 
 
-def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def unserved_demand(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show the routes where senders ask and get no answer."""
-    return comparison.unserved_demand(_valid_requests(spark, data_dir), inputs.catalog(spark, data_dir))
+    valid = _valid_requests(spark, data_dir)
+    return comparison.unserved_demand(valid, inputs.catalog(spark, data_dir, options))
 
 
-def route_price_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def route_price_board(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Store every route's cheapest and average price at 200 dollars as ``route_price_board``."""
-    board = routes.price_board(*_catalog_and_model(spark, data_dir))
+    board = routes.price_board(*_catalog_and_model(spark, data_dir, options))
     return write_table(board, inputs.output_folder(spark, output_dir), "route_price_board")
 
 
-def amount_regressivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_regressivity(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Quantify per route how much more, in percent, sending 200 dollars costs than sending 500."""
-    return routes.amount_regressivity(*_catalog_and_model(spark, data_dir))
+    return routes.amount_regressivity(*_catalog_and_model(spark, data_dir, options))
 
 
-def cheapest_firm_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_firm_by_amount(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Show per route which firm is cheapest over which range of amounts."""
-    return routes.cheapest_firm_by_amount(*_catalog_and_model(spark, data_dir))
+    return routes.cheapest_firm_by_amount(*_catalog_and_model(spark, data_dir, options))
 
 
-def speed_premium_by_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_premium_by_competition(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Check whether the cheapest service is also fast where many firms compete."""
-    return routes.speed_premium_by_competition(*_catalog_and_model(spark, data_dir))
+    return routes.speed_premium_by_competition(*_catalog_and_model(spark, data_dir, options))
 
 
-def competition_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def competition_feature_skew(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Find corridors where serving counts competitors unlike training, and price the difference."""
-    catalog, model = _catalog_and_model(spark, data_dir)
-    return routes.competition_feature_skew(catalog, inputs.prepared(spark, data_dir), model)
+    catalog, model = _catalog_and_model(spark, data_dir, options)
+    return routes.competition_feature_skew(catalog, inputs.prepared(spark, data_dir, options), model)
 
 
-def explain_service_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_service_price(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Split each service's price into amount, competition, firm type, channel and geography."""
-    catalog, model = _catalog_and_model(spark, data_dir)
-    typical = explanation.typical_quote(inputs.prepared(spark, data_dir))
+    catalog, model = _catalog_and_model(spark, data_dir, options)
+    typical = explanation.typical_quote(inputs.prepared(spark, data_dir, options))
     return explanation.explain_prices(catalog, model, typical)
 
 
 def predict_fair_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every offer its fair price: the calculator for new combinations, in bulk."""
     model = load_model(spark, data_dir)
-    competition = latest_competition(inputs.quotes(spark, data_dir))
+    competition = services.latest_competition(inputs.quotes(spark, data_dir))
     return offers.predict_fair_price(read_table(spark, data_dir, "offers"), competition, model)
 
 
@@ -138,18 +149,91 @@ def answer_from_bundle(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def serve_published_bundle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fallbacks: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    options: Options = DEFAULTS,
+    fallbacks: Sequence[str] = (),
 ) -> DataFrame:
     """Answer requests from the bundle in ``output_dir``, without reading quotes or training.
 
     If it holds no complete bundle, the ``fallbacks`` locations are tried in order. If none does,
     the served model is published with a new catalog first.
     """
-    location = f"{inputs.output_folder(spark, output_dir)}/bundle"
+    bundle = _serving_bundle(spark, data_dir, inputs.output_folder(spark, output_dir), options, fallbacks)
+    return answer_from_bundle(read_table(spark, data_dir, "requests"), bundle)
+
+
+def rank_from_bundle(requests: DataFrame, bundle: Bundle) -> DataFrame:
+    """The ranked services of each valid request, from a published bundle alone.
+
+    ``origin`` and ``newly_listed`` are shown if the bundle's catalog has them.
+    """
+    notes = [name for name in ("origin", "newly_listed") if name in bundle.catalog.columns]
+    shown = (*SERVICE, "firm_type", "speed_actual", *notes)
+    return comparison.top_services(comparison.valid_requests(requests), bundle.catalog, bundle.model, shown)
+
+
+def rank_published_services(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    options: Options = DEFAULTS,
+    fallbacks: Sequence[str] = (),
+) -> DataFrame:
+    """Rank every request's services from the bundle that ``serve_published_bundle`` would use."""
+    bundle = _serving_bundle(spark, data_dir, inputs.output_folder(spark, output_dir), options, fallbacks)
+    return rank_from_bundle(read_table(spark, data_dir, "requests"), bundle)
+
+
+def refresh_publish_and_serve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
+    """Take a release and outside offers through to senders, without retraining.
+
+    The bundle is republished with the new catalog, and every request is ranked from what was stored.
+    """
+    folder = inputs.output_folder(spark, output_dir)
+    requests, offered = (read_table(spark, data_dir, name) for name in ("requests", "offers"))
+    serving = _serving_bundle(spark, data_dir, folder, options)
+    merged = inputs.merged_quotes(spark, data_dir, services.QUOTE_COLUMNS)
+    surveyed = materialize(services.build_catalog(merged, options.n_periods))
+    competition = services.latest_competition(merged)
+    extended = services.extend_with_offers(surveyed, services.latest_offers(offered), competition)
+    marked = services.mark_newly_listed(extended, inputs.catalog(spark, data_dir, options))
+    return rank_from_bundle(requests, _republished(serving.folder, marked, folder))
+
+
+def serve_stored_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put the built, refreshed or extended catalog in ``output_dir`` into service, and rank from it."""
+    return _serve_catalog(spark, data_dir, inputs.output_folder(spark, output_dir), "catalog")
+
+
+def serve_streamed_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put the catalog that a stream keeps in ``output_dir`` into service, and rank from it."""
+    return _serve_catalog(spark, data_dir, inputs.output_folder(spark, output_dir), "live_catalog")
+
+
+def _serve_catalog(spark: SparkSession, data_dir: str, folder: str, kept_as: str) -> DataFrame:
+    catalog = Snapshots(spark, f"{folder}/{kept_as}").read("catalog")
+    model_folder = Snapshots(spark, f"{folder}/bundle").latest() or data_dir
+    requests = read_table(spark, data_dir, "requests")
+    return rank_from_bundle(requests, _republished(model_folder, catalog, folder))
+
+
+def _serving_bundle(
+    spark: SparkSession, data_dir: str, folder: str, options: Options, fallbacks: Sequence[str] = ()
+) -> Bundle:
     try:
-        bundle = load_bundle(spark, [location, *fallbacks])
+        return load_bundle(spark, [f"{folder}/bundle", *fallbacks])
     except FileNotFoundError:
-        model_tables = {name: read_table(spark, data_dir, name) for name in MODEL_TABLES}
-        publish_bundle(location, model_tables, inputs.catalog(spark, data_dir))
-        bundle = load_bundle(spark, [location])
-    return answer_from_bundle(read_table(spark, data_dir, "requests"), bundle)
+        return _republished(data_dir, inputs.catalog(spark, data_dir, options), folder)
+
+
+def _republished(model_folder: str, catalog: DataFrame, folder: str) -> Bundle:
+    """Publish the model in ``model_folder``, unchanged, with ``catalog``, and load what was stored."""
+    spark, location = catalog.sparkSession, f"{folder}/bundle"
+    publish_bundle(location, stored_model_tables(spark, model_folder), catalog)
+    return load_bundle(spark, [location])

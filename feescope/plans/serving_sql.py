@@ -1,6 +1,18 @@
 """What the serving jobs return, in DuckDB SQL. Every request is priced at its own exact amount."""
 
-from feescope.plans.common_sql import CATALOG, PREPARED, SCORED_OFFERS, SERVICE_ORDER, predicted, rounded
+from feescope.plans.common_sql import (
+    CATALOG,
+    MERGED,
+    PREPARED,
+    SCORED_OFFERS,
+    SERVICE_KEY,
+    SERVICE_ORDER,
+    catalog_of,
+    extended_catalog,
+    predicted,
+    rounded,
+    same_service,
+)
 
 VALIDATE_REQUESTS = """
 SELECT * REPLACE (CASE WHEN NOT isnan(amount_usd) THEN amount_usd END AS amount_usd),
@@ -175,3 +187,18 @@ PREDICT_FAIR_PRICE = f"""WITH RECURSIVE {SCORED_OFFERS}
 SELECT offer_id, corridor, firm, send_amount, corridor_firm_count,
     if(send_amount > -1, {rounded("prediction", 2)}, NULL) AS predicted_total_cost_pct
 FROM scored_offers"""
+
+_RANKED_PRICES = """prediction AS cost_pct, fee AS cost_usd, amount_usd - fee AS receive_usd,
+    CASE WHEN rank = 1 THEN 'best' WHEN prediction <= 3 THEN 'low'
+         WHEN prediction >= 8 THEN 'high' ELSE 'mid' END AS price_band"""
+
+RANK_PUBLISHED_SERVICES = f"""WITH RECURSIVE {_RANKED}
+SELECT request_id, rank, {SERVICE_KEY}, firm_type, speed_actual, {_RANKED_PRICES}
+FROM ranked WHERE rank <= top_n"""
+
+REFRESH_PUBLISH_AND_SERVE = f"""WITH RECURSIVE {MERGED},
+{catalog_of("was", "quotes")}, {catalog_of("surveyed", "merged")},
+services AS ({extended_catalog("surveyed")}) {_RANKED.removeprefix(CATALOG)}
+SELECT request_id, rank, {SERVICE_KEY}, firm_type, speed_actual, origin,
+    NOT EXISTS (FROM was WHERE {same_service("was", "ranked")}) AS newly_listed, {_RANKED_PRICES}
+FROM ranked WHERE rank <= top_n"""

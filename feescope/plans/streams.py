@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feescope.operators.catalog import latest_competition
 from feescope.plans import inputs
+from feescope.plans.options import DEFAULTS, Options
 from feescope.sources.bundles import load_model
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import stream_table
 from feescope.streaming import offers, quotes, releases, requests
-from feescope.streaming.sinks import appended_rows, catch_up
+from feescope.streaming.sinks import catch_up
 
 
-def stream_service_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_service_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Keep the service catalog current while quotes arrive, late ones included."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_catalog"
-    catch_up(quotes.maintain_catalog(stream_table(spark, data_dir, "quotes"), folder))
+    catch_up(quotes.maintain_catalog(stream_table(spark, data_dir, "quotes"), folder, options.n_periods))
     return Snapshots(spark, folder).read("catalog")
 
 
@@ -38,12 +41,14 @@ def stream_release_costs(spark: SparkSession, data_dir: str, output_dir: str | N
     return Snapshots(spark, folder).read("costs").drop("cost_sum")
 
 
-def stream_compare_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_compare_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: Options = DEFAULTS
+) -> DataFrame:
     """Answer comparison requests as they arrive, each exactly once."""
     folder = f"{inputs.output_folder(spark, output_dir)}/live_answers"
     arriving, model = stream_table(spark, data_dir, "requests"), load_model(spark, data_dir)
-    catch_up(requests.answer_requests(arriving, inputs.catalog(spark, data_dir), model, folder))
-    return appended_rows(spark, folder, "answers", requests.ANSWERS_SCHEMA)
+    catch_up(requests.answer_requests(arriving, inputs.catalog(spark, data_dir, options), model, folder))
+    return Snapshots(spark, folder).read("answers")
 
 
 def stream_overpriced_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +57,7 @@ def stream_overpriced_offers(spark: SparkSession, data_dir: str, output_dir: str
     arriving, model = stream_table(spark, data_dir, "offers"), load_model(spark, data_dir)
     competition = latest_competition(inputs.quotes(spark, data_dir))
     catch_up(offers.alert_overpriced(arriving, competition, model, folder))
-    return appended_rows(spark, folder, "alerts", offers.ALERTS_SCHEMA)
+    return Snapshots(spark, folder).read("alerts")
 
 
 def stream_residual_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,41 +1,52 @@
 """Jobs that fit cost models. No fit sees the costs that it is then tested on."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feescope.models import backtests, evaluation
+from feescope.models import backtests, evaluation, sensitivity
 from feescope.models.boosting import PLAIN_BOOSTING, SUBSAMPLED_BOOSTING, BoostingSettings, fit_boosting
 from feescope.models.ensemble import TreeEnsemble
 from feescope.models.features import FeatureSpace
 from feescope.models.forest import RANDOM_FOREST, ForestSettings, fit_forest
 from feescope.models.linear import fit_linear
 from feescope.operators import audit
-from feescope.operators.preparation import held_out, prepare_quotes, training
-from feescope.operators.release import Release
+from feescope.operators.preparation import PREPARATION_COLUMNS, held_out, training
 from feescope.plans import inputs
+from feescope.plans.options import DEFAULTS, Options
 from feescope.plans.serving import answer_from_bundle
 from feescope.sources.bundles import load_bundle, load_model, publish_bundle
 from feescope.sources.reports import write_report
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table
+from feescope.workspace import store
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The parameters of the three tree models."""
+    """The parameters of the three tree models. In a job, their seed is that of its options."""
 
     forest: ForestSettings = RANDOM_FOREST
     plain: BoostingSettings = PLAIN_BOOSTING
     subsampled: BoostingSettings = SUBSAMPLED_BOOSTING
 
+    def seeded(self, seed: int) -> "ModelSettings":
+        return ModelSettings(*(replace(model, seed=seed) for model in vars(self).values()))
+
 
 STANDARD = ModelSettings()
 
 
-def _prepared_with_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
-    prepared = inputs.prepared(spark, data_dir)
+def _prepared(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
+    return inputs.prepared_once(inputs.quotes(spark, data_dir), options)
+
+
+def _prepared_with_features(
+    spark: SparkSession, data_dir: str, options: Options
+) -> tuple[DataFrame, FeatureSpace]:
+    prepared = _prepared(spark, data_dir, options)
     return prepared, FeatureSpace.learn(prepared)
 
 
@@ -45,33 +56,48 @@ def _save_and_reload(spark: SparkSession, model: TreeEnsemble, folder: str) -> T
     return load_model(spark, store.latest())
 
 
-def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_baseline(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Measure the error of always predicting the training mean, which every model must beat."""
-    return evaluation.naive_baseline(inputs.prepared(spark, data_dir))
+    return evaluation.naive_baseline(inputs.prepared(spark, data_dir, options))
 
 
-def linear_baseline_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_baseline_check(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Verify the data quickly: fit least squares and set its errors against predicting the mean."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     metrics = evaluation.regression_metrics(fit_linear(training(prepared), features).predict(prepared))
     n_features = F.lit(len(features.names)).cast("long").alias("n_features")
     return metrics.select("n_train", "n_test", n_features, *metrics.columns[2:])
 
 
-def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_regression(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Fit least squares and predict the held-out quotes."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     return evaluation.held_out_predictions(prepared, fit_linear(training(prepared), features))
 
 
-def rolling_linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_linear_backtest(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Predict each of the last eight quarters by least squares on everything before it."""
-    return backtests.rolling_linear_backtest(inputs.prepared(spark, data_dir))
+    return backtests.rolling_linear_backtest(_prepared(spark, data_dir, options))
+
+
+def audit_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_volumes: Sequence[int] = (20, 50),
+    held_out_pcts: Sequence[int] = (20, 30),
+    seeds: Sequence[int] = (42, 43, 44),
+) -> DataFrame:
+    """Test whether regional premiums under least squares survive other volumes, splits and seeds."""
+    return sensitivity.audit_sensitivity(inputs.quotes(spark, data_dir), min_volumes, held_out_pcts, seeds)
 
 
-def random_forest(spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD) -> DataFrame:
+def random_forest(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS, settings: ModelSettings = STANDARD
+) -> DataFrame:
     """Fit a forest of 200 trees of depth 20 and predict the held-out quotes."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    settings = settings.seeded(options.seed)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     forest = fit_forest(training(prepared), features, settings.forest)
     return evaluation.held_out_predictions(prepared, forest)
 
@@ -81,18 +107,23 @@ def forest_depth_search(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    options: Options = DEFAULTS,
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Choose the forest's depth by five-fold cross-validation, then refit and store the winner."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    settings = settings.seeded(options.seed)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     scores, forest = evaluation.search_forest_depth(training(prepared), features, settings.forest)
     Snapshots(spark, f"{inputs.output_folder(spark, output_dir)}/forest").publish(forest.to_tables(spark))
     return scores
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD) -> DataFrame:
+def gradient_boosting(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS, settings: ModelSettings = STANDARD
+) -> DataFrame:
     """Fit 300 boosted trees of depth 4 and predict the held-out quotes."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    settings = settings.seeded(options.seed)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     model = fit_boosting(training(prepared), features, settings.plain)
     return evaluation.held_out_predictions(prepared, model)
 
@@ -102,20 +133,23 @@ def subsampled_boosting(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    options: Options = DEFAULTS,
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Fit and store the 500-tree model meant for serving; predict the held-out quotes with it."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    settings = settings.seeded(options.seed)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     model = fit_boosting(training(prepared), features, settings.subsampled)
     stored = _save_and_reload(spark, model, inputs.output_folder(spark, output_dir))
     return evaluation.held_out_predictions(prepared, stored)
 
 
 def top_feature_importance(
-    spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS, settings: ModelSettings = STANDARD
 ) -> DataFrame:
     """Name the 20 features that matter most to the forest and to the subsampled boosted model."""
-    prepared, features = _prepared_with_features(spark, data_dir)
+    settings = settings.seeded(options.seed)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     train = training(prepared)
     fits = {
         "random_forest": lambda: fit_forest(train, features, settings.forest),
@@ -124,9 +158,13 @@ def top_feature_importance(
     return evaluation.top_features(spark, evaluation.side_by_side(spark, fits))
 
 
-def temporal_holdout(spark: SparkSession, data_dir: str, *, settings: ModelSettings = STANDARD) -> DataFrame:
+def temporal_holdout(
+    spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS, settings: ModelSettings = STANDARD
+) -> DataFrame:
     """Train on the quarters up to 2022, and measure how well each later one is predicted."""
-    return backtests.temporal_holdout(inputs.prepared(spark, data_dir), boosting=settings.subsampled)
+    settings = settings.seeded(options.seed)
+    prepared = _prepared(spark, data_dir, options)
+    return backtests.temporal_holdout(prepared, boosting=settings.subsampled)
 
 
 def retrain_after_release(
@@ -134,12 +172,13 @@ def retrain_after_release(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    options: Options = DEFAULTS,
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Merge the release, fit and store a new model, and compare it with the served one by region."""
+    settings = settings.seeded(options.seed)
     served = load_model(spark, data_dir)
-    release = Release(read_table(spark, data_dir, "quote_updates"))
-    prepared = prepare_quotes(release.apply_to(inputs.quotes(spark, data_dir)))
+    prepared = inputs.prepared_once(inputs.merged_quotes(spark, data_dir, PREPARATION_COLUMNS), options)
     model = fit_boosting(training(prepared), FeatureSpace.learn(prepared), settings.subsampled)
     stored = _save_and_reload(spark, model, inputs.output_folder(spark, output_dir))
     return evaluation.compare_by_region(prepared, served, stored)
@@ -150,15 +189,17 @@ def train_publish_and_serve(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    options: Options = DEFAULTS,
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Train the boosted model, publish it with a catalog, and answer requests from what was stored.
 
     After a restart, ``serve_published_bundle`` on the same ``output_dir`` needs no training.
     """
+    settings = settings.seeded(options.seed)
     requests = read_table(spark, data_dir, "requests")
-    catalog = inputs.catalog(spark, data_dir)
-    prepared, features = _prepared_with_features(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir, options)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     model = fit_boosting(training(prepared), features, settings.subsampled)
     location = f"{inputs.output_folder(spark, output_dir)}/bundle"
     publish_bundle(location, model.to_tables(spark), catalog)
@@ -170,11 +211,13 @@ def train_and_audit(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    options: Options = DEFAULTS,
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Fit and compare all four models, then audit, report on and store the subsampled boosted one."""
+    settings = settings.seeded(options.seed)
     folder = inputs.output_folder(spark, output_dir)
-    prepared, features = _prepared_with_features(spark, data_dir)
+    prepared, features = _prepared_with_features(spark, data_dir, options)
     train = training(prepared)
     fits = {
         "linear_regression": lambda: fit_linear(train, features),
@@ -184,7 +227,7 @@ def train_and_audit(
     }
     models = evaluation.side_by_side(spark, fits)
     audited = _save_and_reload(spark, models["subsampled_boosting"], folder)
-    scored = audited.predict(held_out(prepared))
+    scored = store(audited.predict(held_out(prepared)), "scored")
     explained = {name: models[name] for name in ("random_forest", "subsampled_boosting")}
     reports = {
         "top_features": evaluation.top_features(spark, explained).orderBy("model", "rank"),

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrame readers and writers lack, for any Hadoop path."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,14 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]
     return (entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()

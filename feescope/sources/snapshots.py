@@ -14,9 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feescope.sources import folders
+from feescope.sources.parts import Rewrite, read_stored
 
 _MARKER = "_PUBLISHED"
 
+# What a version holds, by name: whole tables, or changes to tables that are stored in parts.
+Tables = Mapping[str, DataFrame | Rewrite]
+
+
+def version_of(folder: str) -> int:
+    """The number of the version that lies in ``folder``."""
+    return int(folder.rpartition("/v")[2].partition("-")[0])
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -43,7 +52,7 @@ class Snapshots:
         folder = self.latest()
         if folder is None:
             raise FileNotFoundError(f"nothing has been published at {self.location}")
-        return self.spark.read.parquet(folders.table_path(folder, name))
+        return read_stored(self.spark, folder, name)
 
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
@@ -52,16 +61,18 @@ class Snapshots:
             version = max((number for number, _ in self._attempts()), default=-1) + 1
         folder = folders.child(self.location, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
         yield folder
-        folders.touch(self.spark, folders.child(folder, _MARKER))
+        folders.write_text(self.spark, folders.child(folder, _MARKER), "")
 
-    def publish(self, tables: Mapping[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
+    def publish(self, tables: Tables, version: int | None = None) -> dict[str, DataFrame]:
         """Store ``tables`` together as one version, and return what was stored."""
         stored = {}
         with self.new_version(version) as folder:
-            for name, frame in tables.items():
-                path = folders.table_path(folder, name)
-                frame.write.parquet(path)
-                stored[name] = self.spark.read.schema(frame.schema).parquet(path)
+            for name, table in tables.items():
+                if isinstance(table, Rewrite):
+                    stored[name] = table.write(folder, name)
+                else:
+                    table.write.parquet(path := folders.table_path(folder, name))
+                    stored[name] = self.spark.read.schema(table.schema).parquet(path)
         return stored
 
     def _attempts(self, version: int | None = None) -> list[tuple[int, str]]:

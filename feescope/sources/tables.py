@@ -1,7 +1,8 @@
 """Named Parquet tables in a folder.
 
 A table is either supplied as ``<name>.parquet``, one file or a folder of them, or was published by
-a job as versions under ``<name>``. So one job's output folder can be the next one's input.
+a job as versions under ``<name>``. So one job's output folder can be the next one's input. Where a
+folder has both, the published table counts: it was made from the supplied one, so it is the newer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from feescope.schema import TABLE_SCHEMAS
 from feescope.sources import folders
+from feescope.sources.parts import Parts
 from feescope.sources.snapshots import Snapshots
 
 
@@ -17,11 +19,11 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def locate(spark: SparkSession, folder: str, name: str, published_as: str) -> str:
-    """``folder`` if it holds the table itself, or else the latest version ``published_as`` in it."""
-    if has_table(spark, folder, name):
-        return folder
+    """The latest version ``published_as`` in ``folder``, or else ``folder`` if it holds the table itself."""
     if latest := Snapshots(spark, folders.child(folder, published_as)).latest():
         return latest
+    if has_table(spark, folder, name):
+        return folder
     raise FileNotFoundError(f"required table {name} is missing from {folder}")
 
 
@@ -31,7 +33,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Declared columns that the files lack stay absent. Filled with nulls, they would make a job
     return wrong results instead of failing.
     """
-    path = folders.table_path(locate(spark, folder, name, published_as=name), name)
+    folder = locate(spark, folder, name, published_as=name)
+    if parts := Parts.stored(spark, folder, name):
+        return parts.read()
+    path = folders.table_path(folder, name)
     found = spark.read.parquet(path)
     declared = {field.name: field for field in TABLE_SCHEMAS.get(name, [])}
     schema = StructType([declared.get(field.name, field) for field in found.schema])
@@ -53,7 +58,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         raise FileNotFoundError(f"nothing to stream at {path}")
     is_folder = folders.is_folder(spark, path)
     if not is_folder or any(folders.child_names(spark, path, "[!._]*")):
-        present = read_table(spark, folder, name).columns
+        present = spark.read.parquet(path).columns
         schema = StructType([field for field in schema if field.name in present])
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.

@@ -9,10 +9,12 @@ from feescope.functions.quotes import has_usable_cost, or_unknown
 from feescope.models.ensemble import TreeEnsemble
 from feescope.operators.offers import PRICING_COLUMNS, overpriced_offers, score_offers
 from feescope.schema import select_required
-from feescope.streaming.sinks import Tables, append_batches, first_sightings, fold_batches
+from feescope.sources.snapshots import Tables
+from feescope.sources.tables import read_table
+from feescope.streaming.sinks import append_batches, first_sightings, fold_batches
 from feescope.workspace import materialize, measure, small_table
 
-ALERTS_SCHEMA = (
+_ALERTS_SCHEMA = (
     "offer_id long, origin string, corridor string, firm string, "
     "actual_cost_pct double, predicted_fair_cost_pct double"
 )
@@ -35,7 +37,7 @@ def alert_overpriced(
     def alerts(batch: DataFrame) -> DataFrame:
         return overpriced_offers(score_offers(batch, counts, model))
 
-    return append_batches(_new_offers(offers, "origin", "firm"), folder, "alerts", alerts)
+    return append_batches(_new_offers(offers, "origin", "firm"), folder, "alerts", _ALERTS_SCHEMA, alerts)
 
 
 def monitor_residuals(
@@ -44,7 +46,7 @@ def monitor_residuals(
     """Keep ``weekly_residuals``: the model's bias and error by region and week seen."""
     counts = measure(competition)
 
-    def step(stored: Tables, batch: DataFrame) -> Tables:
+    def step(before: str, batch: DataFrame) -> Tables:
         # A single offer is a week of one, so that stored weeks and offers merge alike.
         arrived = score_offers(materialize(batch), counts, model).select(
             F.trunc(F.col("seen_at").cast("date"), "week").alias("week_start"),
@@ -55,7 +57,7 @@ def monitor_residuals(
         )
         n = F.col("n_offers")
         weeks = (
-            stored["weekly_residuals"]
+            read_table(offers.sparkSession, before, "weekly_residuals")
             .unionByName(arrived)
             .groupBy("week_start", "destination_region")
             .agg(

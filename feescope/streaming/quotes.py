@@ -7,7 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from feescope.operators import catalog
 from feescope.operators.preparation import clean_target, with_eligibility
 from feescope.schema import SERVICE_DESCRIPTION, select_required
-from feescope.streaming.sinks import Tables, first_sightings, fold_batches
+from feescope.sources.parts import Parts, in_parts
+from feescope.sources.snapshots import Tables
+from feescope.sources.tables import read_table
+from feescope.streaming.sinks import first_sightings, fold_batches
 from feescope.workspace import materialize, small_table
 
 _COMPETITION_SCHEMA = (
@@ -15,32 +18,42 @@ _COMPETITION_SCHEMA = (
 )
 
 
-def maintain_catalog(quotes: DataFrame, folder: str) -> DataStreamWriter:
+def maintain_catalog(
+    quotes: DataFrame, folder: str, n_periods: int = catalog.RECENT_PERIODS
+) -> DataStreamWriter:
     """Keep ``catalog`` equal to a full build over all quotes so far.
 
     The window of periods only moves forward, so all that needs remembering is the window and each
     service's newest quote inside it. That also gives the competition: a firm quoted in the latest
-    period has a service whose newest quote is from then.
+    period has a service whose newest quote is from then. The tables are in parts by corridor, and
+    a batch rewrites only those of its quotes, unless it moves the window.
     """
     spark = quotes.sparkSession
     quotes = select_required(quotes, catalog.QUOTE_COLUMNS, "quotes")
 
-    def step(stored: Tables, batch: DataFrame) -> Tables:
-        window = catalog.recent_window(stored["window"].union(batch.select("period")))
-        candidates = catalog.in_periods(stored["newest_quotes"].unionByName(batch), window)
-        newest = materialize(catalog.newest_service_quotes(candidates))
+    def step(before: str, batch: DataFrame) -> Tables:
+        newest, listed = (Parts.stored(spark, before, name) for name in ("newest_quotes", "catalog"))
+        periods = read_table(spark, before, "window")
+        window = catalog.recent_window(periods.union(batch.select("period")), n_periods)
+        batch = catalog.in_periods(batch, window)
+        touched = newest.touched_by(batch)
+        if window != catalog.recent_window(periods, n_periods):
+            touched |= set(newest.paths)
+        candidates = catalog.in_periods(newest.read(touched), window).unionByName(batch)
+        services = materialize(catalog.newest_service_quotes(candidates))
+        competition = catalog.latest_competition(services, window)
         return {
             "window": small_table(spark, [(period,) for period in window], "period string"),
-            "newest_quotes": newest,
-            "catalog": catalog.list_services(newest, catalog.latest_competition(newest, window)),
+            "newest_quotes": newest.replacing(touched, services),
+            "catalog": listed.replacing(touched, catalog.list_services(services, competition)),
         }
 
     nothing = small_table(spark, [], quotes.schema.toDDL())
     no_count = F.lit(None).cast("long").alias("corridor_firm_count")
     initial = {
         "window": nothing.select("period"),
-        "newest_quotes": nothing,
-        "catalog": nothing.select(*SERVICE_DESCRIPTION, no_count),
+        "newest_quotes": in_parts(nothing, ["corridor"]),
+        "catalog": in_parts(nothing.select(*SERVICE_DESCRIPTION, no_count), ["corridor"]),
     }
     return fold_batches(quotes, folder, step, initial)
 
@@ -60,8 +73,9 @@ def maintain_competition(quotes: DataFrame, folder: str) -> DataStreamWriter:
             *key, F.lit(n_quotes).alias("n_quotes"), F.lit(n_firms).alias("corridor_firm_count")
         )
 
-    def step(stored: Tables, batch: DataFrame) -> Tables:
-        counts = stored["competition"].drop("eligible").unionByName(batch).groupBy(*key)
+    def step(before: str, batch: DataFrame) -> Tables:
+        stored = read_table(quotes.sparkSession, before, "competition")
+        counts = stored.drop("eligible").unionByName(batch).groupBy(*key)
         totals = (F.sum(name).alias(name) for name in ("n_quotes", "corridor_firm_count"))
         return {"competition": with_eligibility(counts.agg(*totals))}
 

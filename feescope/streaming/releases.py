@@ -9,7 +9,10 @@ from feescope.operators.joins import attach
 from feescope.operators.preparation import clean_target
 from feescope.operators.release import latest_versions
 from feescope.schema import COST, select_required
-from feescope.streaming.sinks import Tables, fold_batches
+from feescope.sources.parts import Parts, in_parts
+from feescope.sources.snapshots import Tables
+from feescope.sources.tables import read_table
+from feescope.streaming.sinks import fold_batches
 from feescope.workspace import materialize, measure
 
 _GROUP = ("period", "destination_region")
@@ -44,28 +47,32 @@ def _figures(contributions: DataFrame) -> DataFrame:
 def maintain_costs(updates: DataFrame, quotes: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``costs``: count and mean cost by period and region over all current versions.
 
-    The quote table is aggregated once. Each batch then takes out the versions that it touches and
-    puts in whichever version is now current, so stale and repeated updates cancel out.
+    The quote table is read once, and what the figures need of it is stored in parts by id. Each batch
+    looks only into the parts of its ids, takes out the versions that it touches and puts in whichever
+    version is now current, so stale and repeated updates cancel out.
     """
+    spark = updates.sparkSession
     updates = select_required(updates, (*_QUOTE_COLUMNS, "update_id"), "quote_updates")
-    originals = select_required(quotes, _QUOTE_COLUMNS, "quotes")
-    originals = originals.withColumn("update_id", F.lit(None).cast("long"))
+    narrow = select_required(quotes, _QUOTE_COLUMNS, "quotes")
+    narrow = narrow.withColumn("update_id", F.lit(None).cast("long"))
 
-    def step(stored: Tables, batch: DataFrame) -> Tables:
-        touched = measure(batch.select("quote_id").distinct())
-        # Ids rise with entry, so this range lets a batch of recent quotes skip the older files.
-        id_range = touched.frame.agg(F.min("quote_id"), F.max("quote_id")).first()
-        history = originals.unionByName(stored["applied_updates"])
-        history = history.filter(F.col("quote_id").between(*id_range))
-        before = materialize(
-            latest_versions(attach(history, touched, ["quote_id"], "left_semi", spread_by=None))
-        )
-        after = latest_versions(before.unionByName(batch))
-        changes = _contributions(before, -1).union(_contributions(after, 1))
+    def step(before: str, batch: DataFrame) -> Tables:
+        originals, applied = (Parts.stored(spark, before, name) for name in ("originals", "applied_updates"))
+        ids = measure(batch.select("quote_id").distinct())
+        touched = applied.touched_by(ids.frame)
+        earlier = applied.read(touched)
+        history = originals.read(touched).unionByName(earlier)
+        old = materialize(latest_versions(attach(history, ids, ["quote_id"], "left_semi", spread_by=None)))
+        changes = _contributions(old, -1).union(_contributions(latest_versions(old.unionByName(batch)), 1))
         return {
-            "applied_updates": latest_versions(stored["applied_updates"].unionByName(batch)),
-            "costs": _figures(stored["costs"].drop("mean_cost_pct").unionByName(changes)),
+            "originals": originals.unchanged(),
+            "applied_updates": applied.replacing(touched, latest_versions(earlier.unionByName(batch))),
+            "costs": _figures(read_table(spark, before, "costs").drop("mean_cost_pct").unionByName(changes)),
         }
 
-    initial = {"applied_updates": originals.limit(0), "costs": _figures(_contributions(originals, 1))}
+    initial = {
+        "originals": in_parts(narrow, ["quote_id"]),
+        "applied_updates": in_parts(narrow.limit(0), ["quote_id"]),
+        "costs": _figures(_contributions(narrow, 1)),
+    }
     return fold_batches(updates, folder, step, initial)

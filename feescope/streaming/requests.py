@@ -9,7 +9,7 @@ from feescope.schema import select_required
 from feescope.streaming.sinks import append_batches, first_sightings
 from feescope.workspace import materialize
 
-ANSWERS_SCHEMA = (
+_ANSWERS_SCHEMA = (
     "request_id long, status string, n_services long, cheapest_firm string, "
     "cheapest_pct double, cheapest_usd double, savings_usd double"
 )
@@ -31,4 +31,4 @@ def answer_requests(
         )
 
     arrivals = first_sightings(select_required(requests, comparison.REQUEST_COLUMNS, "requests"))
-    return append_batches(arrivals, folder, "answers", answer)
+    return append_batches(arrivals, folder, "answers", _ANSWERS_SCHEMA, answer)

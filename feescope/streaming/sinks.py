@@ -5,18 +5,19 @@ there. Started again on that folder it carries on where it stopped, and a batch
 after it was published changes nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from feescope.sources import folders
-from feescope.sources.snapshots import Snapshots
-from feescope.sources.tables import read_table
-from feescope.workspace import materialize, small_table
+from feescope.sources.parts import Parts
+from feescope.sources.snapshots import Snapshots, Tables, version_of
+from feescope.workspace import materialize
 
-Tables = Mapping[str, DataFrame]
+PARTS_PER_MERGE = 16
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -31,57 +32,52 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def append_batches(
-    stream: DataFrame, folder: str, table: str, transform: Callable[[DataFrame], DataFrame]
+    stream: DataFrame, folder: str, table: str, schema: str, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Publish each transformed batch as a further part of ``table``."""
-    return _publish_batches(stream, folder, lambda batch, _: {table: transform(materialize(batch))})
+    """Publish each transformed batch as a further part of ``table``.
 
+    Every 16th batch merges the 16 newest parts, every 256th also the 16 that were merged before, and so
+    on. The number of parts, and how often a row is rewritten, both grow only with the logarithm.
+    """
+    spark = stream.sparkSession
+
+    def step(before: str, batch: DataFrame) -> Tables:
+        parts, version, span = Parts.stored(spark, before, table), version_of(before) + 1, 1
+        while version % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        merged = range(version - span + 1, version)
+        rows = parts.read(merged).unionByName(transform(materialize(batch)))
+        return {table: parts.replacing(merged, rows, into=version)}
 
-def appended_rows(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    """All that ``append_batches`` has published so far."""
-    parts = [folders.table_path(version, table) for version in Snapshots(spark, folder).published()]
-    return spark.read.schema(schema).parquet(*parts) if parts else small_table(spark, [], schema)
+    empty = Parts(spark, StructType.fromDDL(schema))
+    return fold_batches(stream, folder, step, {table: empty.unchanged()})
 
 
 def fold_batches(
-    stream: DataFrame, folder: str, step: Callable[[Tables, DataFrame], Tables], initial: Tables
+    stream: DataFrame, folder: str, step: Callable[[str, DataFrame], Tables], initial: Tables
 ) -> DataStreamWriter:
     """Keep tables current: starting from ``initial``, each batch turns them into their next version.
 
-    Readers get the latest one from ``Snapshots(spark, folder)``.
+    ``step`` is given the folder of the version before. Readers use ``Snapshots(spark, folder)``.
     """
-    spark = stream.sparkSession
-    versions = Snapshots(spark, folder)
+    versions = Snapshots(stream.sparkSession, folder)
     if versions.latest() is None:
         versions.publish(initial, version=0)
 
-    def next_tables(batch: DataFrame, version: int) -> Tables:
-        before = versions.find(version - 1)
-        if before is None:
-            raise FileNotFoundError(f"version {version - 1} at {folder} is needed to resume, but is gone")
-        return step({name: read_table(spark, before, name) for name in initial}, batch)
-
-    return _publish_batches(stream, folder, next_tables)
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, then stop. Use ``writer.start()`` to keep following."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def _publish_batches(
-    stream: DataFrame, folder: str, tables_of: Callable[[DataFrame, int], Tables]
-) -> DataStreamWriter:
-    """Publish batch n as version n + 1, once."""
-    versions = Snapshots(stream.sparkSession, folder)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if versions.find(version):
+        """Publish batch n as version n + 1, once."""
+        if versions.find(batch_id + 1):
             # The tables have this batch, but the stream's own state moves only when it is read.
             batch.write.format("noop").mode("append").save()
+        elif before := versions.find(batch_id):
+            versions.publish(step(before, batch), batch_id + 1)
         else:
-            versions.publish(tables_of(batch, version), version)
+            raise FileNotFoundError(f"version {batch_id} at {folder} is needed to resume, but is gone")
 
     progress = folders.child(folder, "_progress")
     return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process all that has arrived, then stop. Use ``writer.start()`` to keep following."""
+    writer.trigger(availableNow=True).start().awaitTermination()

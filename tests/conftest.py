@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -38,6 +40,11 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory, small_dir) -> str:
     folder = tmp_path_factory.mktemp("messy")
@@ -63,12 +70,13 @@ def features(prepared):
 
 
 @pytest.fixture(scope="session")
-def full_size_fits(spark, small_dir):
+def full_size_fits(spark, medium_dir):
     """The pending results of the tree models with their real parameters, by job name."""
     session = spark.newSession()
     jobs = (training.random_forest, training.gradient_boosting, training.subsampled_boosting)
+    jobs += (training.temporal_holdout, training.retrain_after_release)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        yield {job.__name__: pool.submit(job, session, small_dir) for job in jobs}
+        yield {job.__name__: pool.submit(job, session, medium_dir) for job in jobs}
 
 
 def _waits_for_fits(test: pytest.Item) -> bool:

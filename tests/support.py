@@ -61,6 +61,13 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> None:
+    """Supply these ``arrow_table``s in a folder."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+
+
 def column(result: DataFrame, name: str, order_by: str) -> list:
     return [row[name] for row in result.orderBy(order_by).collect()]
 

@@ -3,8 +3,9 @@ import pytest
 from feescope.operators import catalog
 from feescope.operators.release import Release
 from feescope.plans import catalog as jobs
-from feescope.schema import MissingColumnsError
+from feescope.schema import SERVICE, MissingColumnsError
 from feescope.sources.snapshots import Snapshots
+from feescope.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
 
@@ -67,7 +68,16 @@ def test_a_rebuild_replaces_the_stored_catalog_whole(spark, small_dir, messy_dir
 @pytest.mark.parametrize("job", [jobs.refresh_service_catalog, jobs.extend_catalog_with_offers])
 def test_repeating_a_change_leaves_the_same_catalog(spark, messy_dir, tmp_path, job):
     store = Snapshots(spark, f"{tmp_path}/catalog")
-    job(spark, messy_dir, tmp_path)
+    report = job(spark, messy_dir, tmp_path)
     once = store.read("catalog")
-    job(spark, messy_dir, tmp_path)
+    assert_same_rows(job(spark, messy_dir, tmp_path), report)
     assert_same_rows(store.read("catalog"), once)
+
+
+def test_offers_and_a_release_can_be_applied_in_either_order(spark, messy_dir, tmp_path):
+    offered = jobs.extend_catalog_with_offers(spark, messy_dir, tmp_path / "a").dropna(subset="offer_id")
+    report = jobs.refresh_service_catalog(spark, messy_dir, tmp_path / "a")
+    assert_same_rows(jobs.refresh_service_catalog(spark, messy_dir, tmp_path / "b"), report)
+    stored = read_table(spark, tmp_path / "a", "catalog")
+    assert_same_rows(jobs.extend_catalog_with_offers(spark, messy_dir, tmp_path / "b"), stored)
+    assert set(offered.select(*SERVICE).collect()) < set(stored.select(*SERVICE).collect())

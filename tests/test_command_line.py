@@ -1,7 +1,9 @@
 import pytest
 
 from feescope.__main__ import available_jobs, main
-from tests.support import stored_rows
+from feescope.operators.preparation import prepare_quotes
+from feescope.sources.tables import read_table
+from tests.support import assert_same_rows, stored_rows
 
 
 def test_help_describes_every_job(capsys):
@@ -21,3 +23,19 @@ def test_a_job_stores_its_tables_and_its_result(spark, small_dir, tmp_path, caps
 def test_a_missing_table_ends_the_run_with_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="required table quotes is missing"):
         main(["stage_counts", "--data", str(tmp_path)])
+
+
+def test_parameters_reach_the_job(spark, small_dir, tmp_path):
+    folders = ["--data", small_dir, "--output", str(tmp_path)]
+    main(["prepare_training_quotes", *folders, "--min-quotes", "60", "--held-out-pct", "40", "--seed", "1"])
+    expected = prepare_quotes(read_table(spark, small_dir, "quotes"), 60, 40, 1)
+    assert_same_rows(read_table(spark, tmp_path / "results", "prepare_training_quotes"), expected)
+    main(["recent_periods", *folders, "--n-periods", "3"])
+    assert len(stored_rows(tmp_path / "results", "recent_periods")) == 3
+
+
+@pytest.mark.parametrize(("job", "complaint"), [("target_summary", "no use"), ("recent_periods", "at least")])
+def test_a_useless_or_impossible_parameter_is_refused(job, complaint, capsys):
+    with pytest.raises(SystemExit):
+        main([job, "--data", "anywhere", "--n-periods", "0"])
+    assert complaint in capsys.readouterr().err

@@ -1,13 +1,17 @@
 """What the intake jobs store. What they return is compared with SQL elsewhere."""
 
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
 from feescope.operators import ingest
-from feescope.plans import intake
+from feescope.plans import intake, intake_sql
 from feescope.schema import SHEET_HEADERS
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table
-from tests.support import assert_same_rows, column, frame, stored_rows
+from tests.support import assert_same_rows, column, frame, run_sql, stored_rows
 
 
 def test_each_refused_line_has_its_reason(spark):
@@ -40,7 +44,7 @@ def test_quotes_are_delivered_whole_without_their_empty_column(spark, small_dir,
 
 def test_a_release_can_be_merged_again_after_a_stopped_run(spark, messy_dir, tmp_path):
     store = Snapshots(spark, f"{tmp_path}/quotes")
-    intake.merge_quarterly_release(spark, messy_dir, tmp_path)
+    first = intake.merge_quarterly_release(spark, messy_dir, tmp_path)
     merged = store.read("quotes")
     assert merged.columns == read_table(spark, messy_dir, "quotes").columns
     assert merged.count() == merged.select("quote_id").distinct().count()
@@ -48,4 +52,17 @@ def test_a_release_can_be_merged_again_after_a_stopped_run(spark, messy_dir, tmp
     merged.limit(3).write.parquet(f"{store.location}/v000001-stopped/quotes.parquet")
     again = intake.merge_quarterly_release(spark, messy_dir, tmp_path)
     assert_same_rows(store.read("quotes"), merged)
-    assert {row.outcome for row in again.collect()} == {"kept", "replaced"}
+    assert_same_rows(again, first)
+    assert {row.outcome for row in again.collect()} == {"kept", "replaced", "inserted"}
+
+
+@pytest.mark.parametrize("later_first", [False, True])
+def test_two_halves_of_a_release_give_the_whole_in_either_order(spark, messy_dir, tmp_path, later_first):
+    shutil.copyfile(f"{messy_dir}/quotes.parquet", tmp_path / "quotes.parquet")
+    updates = pq.read_table(f"{messy_dir}/quote_updates.parquet")
+    is_later = updates["update_id"].to_numpy() >= 100
+    for half in (is_later == later_first, is_later != later_first):
+        pq.write_table(updates.filter(half), tmp_path / "quote_updates.parquet")
+        merged = intake.merge_quarterly_release(spark, tmp_path, tmp_path)
+    assert_same_rows(merged, run_sql(messy_dir, intake_sql.MERGE_QUARTERLY_RELEASE))
+    assert intake.target_summary(spark, tmp_path).first().n_raw == merged.count()

@@ -1,12 +1,14 @@
 """Least-squares jobs against NumPy on the dense design matrix."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegression
 
 from feescope.models import backtests, evaluation
-from feescope.models.effects import firm_type_premium
+from feescope.models.effects import cost_speed_drivers, firm_type_premium
 from feescope.models.estimators import fit_regressor
 from feescope.models.features import FeatureSpace
 from feescope.models.linear import fit_linear
@@ -89,6 +91,43 @@ def test_firm_type_premiums_equal_a_fit_with_an_indicator_per_corridor(spark, fo
     np.testing.assert_allclose(result.premium_pp[1:], effects[: types.shape[1]], atol=1e-8)
 
 
+def test_the_solver_for_many_features_finds_the_same_shortest_fit(spark, folder, quotes, monkeypatch):
+    monkeypatch.setattr("feescope.models.products._DENSE_UNKNOWNS", 0)
+    prepared = inputs.prepared(spark, folder)
+    is_train = quotes.quote_id % 7 == 0
+    model = fit_linear(prepared.filter("quote_id % 7 = 0"), FeatureSpace.learn(prepared))
+    predicted = model.predict(prepared).orderBy("quote_id").toPandas().prediction
+    np.testing.assert_allclose(predicted, least_squares(quotes, is_train), atol=1e-7)
+
+
+def test_effects_on_cost_and_speed(spark, folder, quotes):
+    dense = pd.get_dummies(quotes[[*NUMERICS, *CATEGORICALS]].drop(columns="speed_actual"), drop_first=True)
+    fast = quotes.speed_actual.str.contains("Less than one hour|Within minutes|Real time")
+    x, targets = dense.to_numpy(float), np.column_stack([quotes[COST], 100 * fast])
+    effects = np.linalg.lstsq(x - x.mean(axis=0), targets - targets.mean(axis=0), rcond=1e-9)[0]
+    result = market.cost_speed_drivers(spark, folder).toPandas()
+    assert result.feature_name.tolist() == dense.columns.tolist()
+    assert result.n_quotes.tolist() == [len(quotes)] * 2 + x[:, 2:].sum(axis=0).tolist()
+    np.testing.assert_allclose(result[["cost_effect_pp", "fast_effect_pp"]], effects, atol=1e-7)
+    assert result.cheaper_is_faster.tolist() == (effects.round(6).prod(axis=1) < 0).tolist()
+
+
+def test_the_sensitivity_runs_equal_separate_audits(spark, folder):
+    grid = {"min_volumes": (20, 50, 10**9), "held_out_pcts": (20, 30, 100), "seeds": (42, 43)}
+    audits = {}
+    for run in product((20, 50), (20, 30), (42, 43)):
+        quotes = prepare_quotes(inputs.quotes(spark, folder), *run).toPandas()
+        residuals = (quotes[COST] - least_squares(quotes, ~quotes.is_test))[quotes.is_test]
+        audit = residuals.groupby(quotes.destination_region).agg(["size", "mean", "median"])
+        audits |= {(*run, region): ((~quotes.is_test).sum(), *row) for region, *row in audit.itertuples()}
+    rows = training.audit_sensitivity(spark, folder, **grid).collect()
+    assert sorted(row[:4] for row in rows) == sorted(audits)
+    for row in rows:
+        means = [audit[2] for key, audit in audits.items() if key[3] == row.destination_region]
+        counts = (len(means), sum(round(mean, 6) > 0 for mean in means))
+        assert row[4:] == pytest.approx((*audits[row[:4]], *counts), abs=1e-7)
+
+
 def test_a_firm_type_confined_to_its_own_corridor_does_not_disturb_the_others(spark):
     alone = {"firm_type": "Solo", "corridor": "own", "total_cost_raw": "30"}
     rows = [{}, {"firm_type": "Post", "total_cost_raw": "7"}, alone] * 21
@@ -119,3 +158,5 @@ def test_nothing_to_fit_on(spark):
     assert model.predict(prepared).first().prediction is None
     assert backtests.rolling_linear_backtest(prepared).collect() == []
     assert backtests.temporal_holdout(prepared).collect() == []
+    assert cost_speed_drivers(prepared.limit(0)).collect() == []
+    assert firm_type_premium(prepared.limit(0)).collect() == []

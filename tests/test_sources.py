@@ -6,13 +6,13 @@ import pytest
 from feescope import workspace
 from feescope.plans import intake
 from feescope.schema import SHEET_HEADERS, MissingColumnsError
-from feescope.sources import bundles
+from feescope.sources import bundles, csv_records
 from feescope.sources.reports import write_report
-from feescope.sources.sheets import read_sheet
+from feescope.sources.sheets import BrokenSheetError, read_sheet, sift_sheet
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table, write_table
 from feescope.workspace import small_table
-from tests.support import assert_same_rows, column, report_rows, settings
+from tests.support import assert_same_rows, column, report_rows, settings, stored_rows
 
 AWKWARD_TEXT = ["a,b", 'say "hi"', " padded ", "Société 手数料", "two\nlines", "dos\r\nline", "a\\b"]
 AWKWARD_TEXT += ['\\"', "#1", "mac\rline", "\ttab", "nul\0"]
@@ -45,11 +45,48 @@ def test_sheet_rows_are_numbered_in_file_order(either_size, spark, tmp_path, byt
         quotes = intake.import_quote_sheet(spark, tmp_path, tmp_path)
     assert quotes.columns == ["quote_id", *SHEET_HEADERS]
     assert column(quotes, "quote_id", "quote_id") == list(range(1, len(firms) + 1))
-    read_as = {"N/A": None, "": None, "dos\r\nline": "dos\nline"}
+    read_as = {"N/A": None, "": None}
     assert column(quotes, "firm", "quote_id") == [read_as.get(firm, firm) for firm in firms]
     assert set(column(quotes, "total_cost_raw", "quote_id")) == {".."}
 
 
+def test_one_large_sheet_is_parsed_by_many_tasks(spark, tmp_path):
+    firms = [f"firm {n}" + '\n\n"more",\r\n' * (n % 3) * (1 + 200 * (n == 50)) for n in range(300)]
+    write_sheet(path := tmp_path / "sheet.csv", firms)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        lines = csv_records._counted_lines(spark, str(path))
+        assert lines.rdd.getNumPartitions() > path.stat().st_size // 2048
+        quotes = read_sheet(spark, path)
+    assert sorted(quotes.select("quote_id", "firm").collect()) == list(enumerate(firms, 1))
+
+
+# Records corrupted on purpose for the test: short, overlong, misquoted, and cut off inside quotes.
+@pytest.mark.parametrize(
+    ("record", "reason", "n_loaded"),
+    [
+        ("a,b,c", "wrong_field_count", 52),
+        ("," * 30, "wrong_field_count", 52),
+        ('"a"b' + "," * 20, "bad_quoting", 52),
+        ('a,"cut', "bad_quoting", 2),
+    ],
+)
+def test_no_record_is_lost_silently(spark, tmp_path, record, reason, n_loaded):
+    write_sheet(path := tmp_path / "quote_sheet.csv", [f"firm {n}" for n in range(52)])
+    lines = path.read_text(encoding="utf-8").splitlines()
+    path.write_text("\n".join([*lines[:3], record, *lines[3:]]), encoding="utf-8")
+    with pytest.raises(BrokenSheetError, match=f"line 4 of .*quote_sheet.csv: {reason}"):
+        read_sheet(spark, path)
+    assert intake.salvage_quote_sheet(spark, tmp_path, tmp_path).count() == n_loaded
+    refused = {row["line_no"]: row["text"] for row in stored_rows(tmp_path, "refused_records")}
+    assert len(refused) == 53 - n_loaded and refused[4] == record
+
+
+def test_a_quote_that_closes_too_late_is_not_gathered_into_one_record(spark, tmp_path):
+    write_sheet(tmp_path / "sheet.csv", ["long\n" * 99, "short\nenough"])
+    quotes, refused = sift_sheet(spark, tmp_path / "sheet.csv", max_record_bytes=200)
+    assert (column(quotes, "firm", "quote_id"), refused.count()) == (["short\nenough"], 100)
+
+
 def test_a_parquet_sheet_may_bring_its_own_ids(spark, tmp_path):
     values = [f"2.5 AS `{header}`" for header in SHEET_HEADERS.values()]
     spark.range(7, 8).selectExpr("id", *values).write.parquet(f"{tmp_path}/sheet")

@@ -15,6 +15,7 @@ from feescope.models.evaluation import side_by_side
 from feescope.models.forest import Forest
 from feescope.operators.preparation import held_out, prepare_quotes
 from feescope.plans import inputs, intake, serving, training
+from feescope.plans.options import Options
 from feescope.sources.bundles import load_model
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import write_table
@@ -46,6 +47,22 @@ def test_the_training_run_writes_every_report_about_the_stored_model(spark, smal
         assert sum(int(row["n_quotes"]) for row in report_rows(tmp_path, name)) == boosted.n_test
 
 
+def test_the_training_run_takes_options_and_reads_quotes_twice(spark, small_dir, monkeypatch, tmp_path):
+    raw, n_read = inputs.quotes(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(inputs, "quotes", lambda *_: raw.mapInArrow(counted, raw.schema))
+    options = Options(top_features=3, held_out_pct=50, seed=7)
+    row = training.train_and_audit(spark, small_dir, tmp_path, options=options, settings=FEW_TREES).first()
+    assert n_read.value == 2 * raw.count()
+    assert len(report_rows(tmp_path, "top_features")) == 6
+    assert row.n_test == pytest.approx(row.n_train, rel=0.15)
+
+
 def test_the_search_refits_the_depth_with_the_best_mean_score(spark, small_dir, tmp_path):
     scores = training.forest_depth_search(spark, small_dir, tmp_path, settings=FEW_TREES).toPandas()
     assert len(scores) == 10
