@@ -3,12 +3,22 @@
 import numpy as np
 import pytest
 
+from feescope.plans import inputs, training
 from feescope.schema import COST, MODEL_INPUTS
 
 
+@pytest.fixture(scope="module")
+def quotes(spark, medium_dir):
+    return inputs.prepared(spark, medium_dir).toPandas()
+
+
+@pytest.fixture(scope="module")
+def least_squares(spark, medium_dir):
+    return training.linear_baseline_check(spark, medium_dir).first()
+
+
 @pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "subsampled_boosting"])
-def test_a_full_size_model_clearly_beats_the_mean(full_size_fits, prepared, name):
-    quotes = prepared.toPandas()
+def test_a_full_size_model_beats_the_mean_and_least_squares(full_size_fits, quotes, least_squares, name):
     train_costs = quotes[COST][~quotes.is_test]
     rows = full_size_fits[name].result().toPandas().merge(quotes, on="quote_id")
     assert sorted(rows.quote_id) == sorted(quotes.quote_id[quotes.is_test])
@@ -16,6 +26,18 @@ def test_a_full_size_model_clearly_beats_the_mean(full_size_fits, prepared, name
 
     error = np.linalg.norm(rows[COST] - rows.pred_cost_pct)
     assert error <= 0.9 * np.linalg.norm(rows[COST] - train_costs.mean())
+    assert least_squares.n_train >= 10_000 and error / np.sqrt(len(rows)) < least_squares.rmse_test
     assert rows.groupby(list(MODEL_INPUTS)).pred_cost_pct.nunique().max() == 1
     if name == "random_forest":
         assert rows.pred_cost_pct.between(train_costs.min(), train_costs.max()).all()
+
+
+def test_a_model_of_the_past_clearly_beats_the_mean_on_later_quarters(full_size_fits):
+    periods = full_size_fits["temporal_holdout"].result().toPandas()
+    boosted, naive = (np.sqrt(periods.n_test @ periods[name] ** 2) for name in ("boosted_rmse", "naive_rmse"))
+    assert boosted <= 0.9 * naive
+
+
+def test_the_retrained_model_clearly_beats_the_mean(full_size_fits):
+    overall = full_size_fits["retrain_after_release"].result().filter("destination_region IS NULL").first()
+    assert overall.new_rmse <= 0.9 * overall.naive_rmse
