@@ -38,15 +38,7 @@ def find_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFra
 def encode_sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     codec = PieceCodec(spark, model_file or _tokenizer_file(PIECE_MODEL))
-    documents = read_table(spark, data_dir, "documents")
-    # As a generator, encoding is not merged into the decoder's call and so run twice.
-    encoded = documents.select("doc_id", "text", F.explode(F.array(codec.encode(F.col("text")))).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        codec.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    return codec.encode_documents(read_table(spark, data_dir, "documents"))
 
 
 def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 # These bound a task's memory and change no result.
-_CHARACTERS_PER_INDEX = 500_000
+_CHARACTERS_PER_INDEX = 250_000
 _REMEMBERED_PAIRS = 2_000_003
 
 _NO_PIECE = -1

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -22,7 +22,7 @@ _SPACE_MARK = "▁"
 
 
 class PieceCodec:
-    """Column functions for a BPE or unigram model. The file is read here and sent to the executors.
+    """Applies a BPE or unigram model. The file is read here and sent to the executors.
 
     A null gives a null, an empty text no ids and no ids an empty text. Texts of any length are
     encoded whole, and each row by itself, so other rows and columns play no part. With byte fallback
@@ -41,6 +41,30 @@ class PieceCodec:
         and bytes that are not UTF-8 become U+FFFD."""
         return self._column_function(_decoder, "string")(ids)
 
+    def encode_documents(self, documents: DataFrame) -> DataFrame:
+        """doc_id, ids and n_tokens of every row, and whether the ids make the ``round_trip`` to its text.
+
+        One Python worker does both directions, a slice at a time, which takes far less memory than
+        chaining ``encode`` and ``decode``.
+        """
+        proto = self._model
+
+        def encode_and_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = None
+            for batch in batches:
+                if model is None:
+                    model = SentencePieceProcessor(model_proto=proto.value)
+                    encode, decode = _encoder(model), _decoder(model)
+                for part in slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy()):
+                    ids = encode(part["text"])
+                    restored = pc.equal(decode(ids), part["text"]).fill_null(True)
+                    columns = [part["doc_id"], ids, ids.value_lengths().cast(pa.int64()), restored]
+                    yield pa.record_batch(columns, names=["doc_id", "ids", "n_tokens", "round_trip"])
+
+        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
+        return texts.mapInArrow(encode_and_check, schema)
+
     def _column_function(self, build: Callable, result_type: str) -> Callable[[Column], Column]:
         model = self._model
 

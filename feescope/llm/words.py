@@ -17,7 +17,7 @@ _CACHE_BYTES = 48 << 20
 _WHITE_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def slices(values: pa.Array, sizes: np.ndarray, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+def slices[Rows](values: Rows, sizes: np.ndarray, limit: int = _SLICE_BYTES) -> Iterator[Rows]:
     """Consecutive slices of ``values``, each of about ``limit`` in total size. No value is split."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
     return (values[start:end] for start, end in pairwise([0, *cuts, len(values)]))
