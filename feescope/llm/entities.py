@@ -45,10 +45,9 @@ def iban_remainder(account: str) -> int:
 
 def _is_host_address(text: str) -> bool:
     try:
-        address = ipaddress.ip_address(text)
+        return str(ipaddress.ip_address(text)) not in ("0.0.0.0", "127.0.0.1")
     except ValueError:
         return False
-    return not (address.is_loopback or address.is_unspecified)
 
 
 _NUMBERS = r"\pN[ .:()-]{0,2}\pN[ .:()-]{0,2}\pN[ .:()-]{0,2}\pN"
@@ -65,6 +64,7 @@ RULES = (
     Rule("secret", _KEY_PREFIXES, rf"\b(?:{_KEY_PREFIXES})\K[\w-]{{16,}}+(?:\.[\w-]{{16,}}+)*+"),
     Rule("secret", "[=:]", rf"""{_CREDENTIALS}["']? ?[=:] ?["']\K[^\s"']{{6,}}+(?=["'])"""),
     Rule("secret", "[=:]", rf"""{_CREDENTIALS}(?:=| ?[=:] ?(?=\S{{0,80}}\d))\K[^\s"'&,;<>()]{{5,}}\w"""),
+    Rule("secret", "[0-9A-Fa-f]{16}", rf"{_CREDENTIALS}\W{{1,16}}+\K\p{{AHex}}{{16,}}+(?!\w)"),
     Rule("secret", "Bearer ", r"\bBearer \K[\w.~+/-]{19,}\w"),
     Rule("secret", "@", r"://[^\s:/@]{1,64}:\K[^\s/@]{1,128}(?=@)"),
     Rule("email", "@", r"(?<![\w%+-])\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}\.){1,8}\pL{2,24}(?!\w)"),

@@ -76,7 +76,7 @@ def test_blocks_of_visible_text(html, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<|>|</|<!|<![|<?|--|]]>|&#|&#x|9|p|h1|li|a|svg|x-y|=|'| |hidden".split("|"))))
+@given(st.lists(st.sampled_from("<|>|</|<!|<![|<?|--|]]>|&#|&#x|9|p|h1|li|a|svg|x-|=|'| |hidden".split("|"))))
 def test_any_tag_soup_has_features(fragments):
     page = parse_page("".join(fragments))
     assert len(node_features(page)) == len(page.nodes)
