@@ -31,24 +31,28 @@ def link_within_buckets(
     """Verify every two ``members`` of a bucket once. Members have a ``bucket`` and a ``node``, and
     ``details`` may hold bulky columns for each node, which are fetched only at the end.
 
-    Returns rows of ``node``, ``other`` and ``n_links``. The (node, other) links connect the same
-    nodes as the verified pairs. A node's ``n_links`` add up to the number of its verified partners,
-    or to their total ``weight`` if members have one.
+    Members marked ``passive`` are not compared with each other, so any number of them costs only
+    linear work. Returns rows of ``node``, ``other`` and ``n_links``. The (node, other) links connect
+    the same nodes as the verified pairs. A node's ``n_links`` add up to the number of its verified
+    partners, or to their total ``weight`` if members have one.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / part_size).cast("int").alias("n_parts"))
-    sized = attach(members, sizes.filter(F.col("n_parts") > 1), ["bucket"], "left", spread_by=["node"])
+    passive = F.col("passive") if "passive" in members.columns else F.lit(False)
+    n_active, n_passive = (F.ceil(F.count_if(kind) / part_size).cast("int") for kind in (~passive, passive))
+    sizes = members.groupBy("bucket").agg(n_active.alias("n_active"), n_passive.alias("n_passive"))
+    crowded = sizes.filter((F.col("n_active") > 1) | (F.col("n_passive") > 0))
+    sized = attach(members, crowded, ["bucket"], "left", spread_by=["node"])
+    sized = sized.fillna({"n_active": 1, "n_passive": 0}).filter(F.col("n_active") > 0)
     if details is not None:
         sized = sized.join(details.hint("merge"), "node")
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    tiles = (
-        sized.withColumn("part", F.pmod(F.hash("node"), n_parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .select(
-            *sized.drop("n_parts").columns,
-            F.least("part", "partner").alias("low_part"),
-            F.greatest("part", "partner").alias("high_part"),
-            (F.col("part") > F.col("partner")).alias("in_high_part"),
-        )
+
+    n_active, n_passive, lot = F.col("n_active"), F.col("n_passive"), F.hash("node")
+    part = F.when(passive, n_active + F.pmod(lot, n_passive)).otherwise(F.pmod(lot, n_active))
+    last_partner = n_active + F.when(passive, 0).otherwise(n_passive) - 1
+    tiles = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner))).select(
+        *sized.drop("n_active", "n_passive", "passive").columns,
+        F.least(part, "partner").alias("low_part"),
+        F.greatest(part, "partner").alias("high_part"),
+        (part > F.col("partner")).alias("in_high_part"),
     )
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "in_high_part")
     return in_order.mapInArrow(partial(_link_tiles, verifier), "node long, other long, n_links long")

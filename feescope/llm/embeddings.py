@@ -1,5 +1,6 @@
 """Near-duplicate vectors by cross-polytope hashing, with every candidate pair verified."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -11,12 +12,16 @@ from feescope.llm.buckets import Verify, link_within_buckets, linked_rows
 from feescope.llm.components import connected_components
 from feescope.llm.cross_polytope import CrossPolytope, meet, unit_rows
 from feescope.operators.joins import attach
-from feescope.workspace import materialize, store
+from feescope.workspace import materialize, measure, store
 
 MIN_COSINE = 0.93
 RECALL = 0.999
 PART_SIZE = 512
 
+# A bucket with more members than this is searched for a clique, whose pairs need no comparing.
+_CROWD = 64
+_ROUNDING = 1e-9
+
 # Two hashes of a vector and its label; together they tell any two apart.
 _CONTENT = ("content_high", "content_low")
 
@@ -29,7 +34,8 @@ def near_duplicate_vectors(
     Vectors of equal label and length are linked if their cosine, in double precision, is at least
     ``min_cosine``. No pair below it is linked, and one exactly at it is found with probability
     ``recall``. n_links counts a vector's partners, component_id is the smallest vec_id reachable, and
-    that vector is kept. Equal vectors are compared as one and always linked.
+    that vector is kept. Equal vectors are compared as one and always linked, and a tight crowd of near
+    copies is verified against one of its members instead of pair by pair.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a
     null or non-finite component. Repeated rows are each returned and count as each other's partners.
@@ -81,11 +87,44 @@ def _links(distinct: DataFrame, min_cosine: float, recall: float, part_size: int
         "node", "slot", F.xxhash64("space", F.floor(F.col("slot") / hashing.probes), "cell").alias("bucket")
     )
     is_home = F.col("slot") % hashing.probes == 0
-    buckets = visits.groupBy("bucket").agg((F.bool_or(is_home) & (F.count("*") > 1)).alias("shared"))
-    shared = buckets.filter("shared").select("bucket")
-    useful = attach(visits, shared, ["bucket"], "left_semi", spread_by=["node"])
-    return link_within_buckets(
-        materialize(useful), partial(_verifier, hashing, min_cosine), part_size, details=hashed
+    shared = measure(
+        visits.groupBy("bucket")
+        .agg(F.bool_or(is_home).alias("is_home"), F.count("*").alias("n"), F.min("node").alias("first"))
+        .filter(F.col("is_home") & (F.col("n") > 1))
+        .select("bucket", F.when(F.col("n") > _CROWD, F.col("first")).alias("pivot"))
+    )
+    useful = materialize(attach(visits, shared, ["bucket"], spread_by=["node"]))
+
+    cliques = measure(_cliques(useful.dropna().select("node", "pivot").distinct(), hashed, min_cosine))
+    ruling = attach(
+        shared.frame.dropna(), cliques.frame.toDF("pivot", "weight", "ruling"), ["pivot"], spread_by=None
+    )
+    members = attach(useful, ruling.select("bucket", "ruling"), ["bucket"], "left", spread_by=["node"])
+    members = attach(members, cliques, ["node"], "left", spread_by=None).select(
+        "bucket", "node", "slot", "clique", F.expr("(clique = ruling) IS TRUE AS passive")
+    )
+    totals = cliques.frame.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("total"))
+    within = attach(cliques.frame, totals, ["clique"], spread_by=["node"])
+    between = link_within_buckets(members, partial(_verifier, hashing, min_cosine), part_size, details=hashed)
+    return between.union(within.select("node", "other", F.col("total") - F.col("weight")))
+
+
+def _cliques(claims: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """node, weight and ``clique``: the first pivot of a crowded bucket that lies within half the
+    threshold angle. By the triangle inequality, all vectors of a clique are linked to each other."""
+
+    @F.arrow_udf("double")
+    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(np.multiply(*np.split(_unit_matrix(pa.concat_arrays([ours, theirs])), 2)).sum(axis=1))
+
+    pivots = vectors.select("node", "space", "embedding").toDF("pivot", "space", "centre")
+    pivots = attach(pivots, claims.select("pivot").distinct(), ["pivot"], "left_semi", spread_by=None)
+    claimed = attach(vectors, claims, ["node"], spread_by=None)
+    return (
+        attach(claimed, pivots, ["pivot", "space"], spread_by=["node"])
+        .filter(cosine("embedding", "centre") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING)
+        .groupBy("node", "weight")
+        .agg(F.min("pivot").alias("clique"))
     )
 
 
@@ -107,13 +146,15 @@ def _verifier(hashing: CrossPolytope, min_cosine: float, batch: pa.RecordBatch)
     vectors, spaces = _unit_matrix(batch["embedding"]), batch["space"].to_numpy()
     cells = batch["cells"].flatten().to_numpy().reshape(len(batch), hashing.tables, hashing.probes)
     tables, probes = np.divmod(batch["slot"].to_numpy(), hashing.probes)
+    in_clique, cliques = np.asarray(batch["clique"].is_valid()), batch["clique"].fill_null(0).to_numpy()
 
     def verify(left: slice, right: slice) -> np.ndarray:
         pairs = linked_rows(vectors[left] @ vectors[right].T >= min_cosine, left, right)
         if not pairs.size:
             return pairs
         table = tables[left.start]
-        pairs = pairs[:, (probes[pairs] == 0).any(axis=0) & np.equal(*spaces[pairs])]
+        known = in_clique[pairs].all(axis=0) & np.equal(*cliques[pairs])
+        pairs = pairs[:, (probes[pairs] == 0).any(axis=0) & np.equal(*spaces[pairs]) & ~known]
         for earlier in range(table):
             pairs = pairs[:, ~meet(*cells[pairs, earlier])]
         visited = cells[pairs, table]

@@ -32,7 +32,7 @@ def test_unseen_pairs_at_the_threshold_meet_at_any_size(n_vectors, dimension):
 
 def test_links_and_groups_equal_all_pairs_when_crowded_buckets_are_tiled(either_size, spark):
     bases = unit_rows(np.random.default_rng(1).normal(size=(60, 48)))
-    crowd = neighbours(bases[[0] * 90], 0.98, 2)
+    crowd = np.vstack([neighbours(bases[[0] * 90], 0.98, 2), neighbours(bases[[0, 1] * 120], 0.993, 6)])
     near, too_far = neighbours(bases, 0.96, 3), neighbours(bases, 0.9299, 4)
     vectors = np.vstack([bases, 7 * near, too_far, neighbours(near, 0.95, 5), crowd, bases[[1] * 50], bases])
     labels = np.arange(len(vectors)) >= len(vectors) - len(bases)
