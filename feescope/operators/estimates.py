@@ -1,6 +1,6 @@
 """One-pass estimates with a stated error, from sketches of bounded size."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +12,46 @@ from feescope.operators.ordering import with_position
 from feescope.operators.preparation import clean_target, fill_categoricals
 from feescope.schema import COST, SERVICE, select_required
 
-# A quantile is off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 5_000
+# With this size, a KLL sketch misses a rank by under 0.025 % of the rows 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 # 2 ** 14 registers give distinct counts a standard error below 1 %.
 _REGISTER_BITS = 14
 
-# All of a group's partial sketches meet in one task, so their number is bounded too.
-_MAX_SKETCHING_TASKS = 10_000
+# The tasks' sketches of a group are merged in this many lots first, so that no task meets them all.
+_LOTS = 1024
 
 
-def _quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
-    """Several estimates from one sketch, which keeps them in order."""
-    estimates = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(shares)]
+def _lot() -> Column:
+    return (F.spark_partition_id() % _LOTS).alias("lot")
+
+
+def _sketched(rows: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
+    """The count, the total and a quantile sketch of each lot of each group."""
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    lots = rows.select(*groups, _lot(), value.alias("value")).groupBy(*groups, "lot")
+    return lots.agg(F.count("*").alias("n"), F.sum("value").alias("total"), sketch)
+
+
+def _quantiles(shares: Mapping[str, float]) -> list[Column]:
+    """Several estimates from one merged sketch, which keeps them in order."""
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    return [F.kll_sketch_get_quantile_double(merged, F.lit(p)).alias(name) for name, p in shares.items()]
 
 
 def residual_quartiles(scored: DataFrame, group: str = REGION) -> DataFrame:
     """Each group's exact count and mean residual, and estimates of its quartiles."""
-    groups = scored.coalesce(_MAX_SKETCHING_TASKS).groupBy(group)
-    return groups.agg(
-        F.count("*").alias("n_quotes"),
-        F.avg(residual()).alias("mean_residual"),
-        *_quantiles(residual(), QUARTILES),
-    )
+    groups = _sketched(scored, [group], residual()).groupBy(group)
+    mean = (F.sum("total") / F.sum("n")).alias("mean_residual")
+    return groups.agg(F.sum("n").alias("n_quotes"), mean, *_quantiles(QUARTILES))
 
 
 def cost_quantiles(quotes: DataFrame) -> DataFrame:
     """Estimated spread of cost by quarter and sending region; nulls mark the totals."""
-    quotes = select_required(quotes, ("period", "source_region", "total_cost_raw"), "quotes")
-    spread = _quantiles(F.col(COST), {"p10": 0.1, "p50": 0.5, "p90": 0.9})
-    return (
-        fill_categoricals(clean_target(quotes).dropna(subset="period"))
-        .coalesce(_MAX_SKETCHING_TASKS)
-        .rollup("period", "source_region")
-        .agg(F.count("*").alias("n_quotes"), *spread)
-    )
+    keys = ("period", "source_region")
+    clean = clean_target(select_required(quotes, (*keys, "total_cost_raw"), "quotes")).dropna(subset="period")
+    groups = _sketched(fill_categoricals(clean), keys, F.col(COST)).rollup(*keys)
+    return groups.agg(F.sum("n").alias("n_quotes"), *_quantiles({"p10": 0.1, "p50": 0.5, "p90": 0.9}))
 
 
 def trailing_coverage(quotes: DataFrame, n_periods: int = RECENT_PERIODS) -> DataFrame:
@@ -65,12 +69,14 @@ def trailing_coverage(quotes: DataFrame, n_periods: int = RECENT_PERIODS) -> Dat
     periods = (
         select_required(quotes, ("period", *SERVICE), "quotes")
         .dropna(subset="period")
-        .coalesce(_MAX_SKETCHING_TASKS)
-        .groupBy("period")
+        .select("*", _lot())
+        .groupBy("period", "lot")
         .agg(
             F.count("*").alias("n"),
             *(F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in counted.items()),
         )
+        .groupBy("period")
+        .agg(F.sum("n").alias("n"), *(F.hll_union_agg(name).alias(name) for name in counted))
     )
     position = F.col("position")
     return (
