@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,11 @@ from feescope.sources.tables import write_table
 _JOB_MODULES = (intake, features, catalog, audit, serving, market, streams, training)
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -53,20 +54,21 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
-    for option in fields(Options):
+    has_options = any("options" in inspect.signature(job).parameters for job in jobs.values())
+    for option in fields(Options) if has_options else ():
         meaning = f"{option.metadata['meaning']} (default {option.default})"
         parser.add_argument(f"--{option.name.replace('_', '-')}", type=int, metavar="N", help=meaning)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    jobs = available_jobs(modules)
     parser = _parser(jobs)
     given = parser.parse_args(argv)
     job = jobs[given.job]
     accepted = inspect.signature(job).parameters
     arguments = {"output_dir": given.output} if "output_dir" in accepted else {}
-    if chosen := {name: value for name in vars(DEFAULTS) if (value := getattr(given, name)) is not None}:
+    if chosen := {name: value for name in vars(DEFAULTS) if (value := vars(given).get(name)) is not None}:
         if "options" not in accepted:
             parser.error(f"{given.job} has no use for {', '.join(chosen)}")
         try:
