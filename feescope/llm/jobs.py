@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feescope.llm import chats, embeddings, licenses, packing, pii, quality, simhash, urls
+from feescope.llm import articles, chats, embeddings, licenses, packing, pii, quality, simhash, urls
 from feescope.llm.pieces import PieceCodec
 from feescope.sources.tables import read_table
 from feescope.workspace import small_table
@@ -29,6 +29,12 @@ END_OF_DOCUMENT = 1
 SURROGATE_KEY_SETTING = "spark.feescope.surrogateSecret"
 
 
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model that is trained on the table ``labelled_pages``."""
+    model = articles.fit_content_model(read_table(spark, data_dir, "labelled_pages"))
+    return articles.extract_main_text(read_table(spark, data_dir, "pages"), model).drop("html")
+
+
 def find_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

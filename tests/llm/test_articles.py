@@ -8,13 +8,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feescope.__main__ import main
+from feescope.llm import jobs
 from feescope.llm.articles import ContentModel, extract_main_text, fit_content_model
 from feescope.llm.dom import LABEL_ATTRIBUTE, TEXT, parse_page
 from feescope.llm.page_features import node_features
 from feescope.llm.tree_field import Trees
 from feescope.workspace import small_table
 from tests.llm import corpus
-from tests.support import column
+from tests.support import column, stored_rows
 
 ON, OFF = f' {LABEL_ATTRIBUTE}="true"', f' {LABEL_ATTRIBUTE}="false"'
 
@@ -100,6 +102,14 @@ def test_odd_pages_repeated_rows_and_other_columns(spark, model):
     corpus.assert_other_columns_kept(result)
 
 
+def test_the_command_line_trains_on_one_table_and_extracts_another(spark, tmp_path):
+    htmls, texts = zip(*map(labelled_page, range(60)), strict=True)
+    pages(spark, htmls[1:]).write.parquet(f"{tmp_path}/labelled_pages.parquet")
+    pages(spark, [htmls[0].replace(ON, "").replace(OFF, "")]).write.parquet(f"{tmp_path}/pages.parquet")
+    main(["extract_articles", "--data", str(tmp_path), "--output", str(tmp_path)], [jobs])
+    assert [row["text"] for row in stored_rows(tmp_path / "results", "extract_articles")] == [texts[0]]
+
+
 def test_no_pages(spark, model):
     assert extract_main_text(pages(spark, []), model).collect() == []
     with pytest.raises(ValueError, match="labelled page"):
