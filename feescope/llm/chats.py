@@ -61,12 +61,10 @@ def format_chats(
     parted = attach(said, overflow, _TURN, "left", spread_by=None, nulls_match=True).fillna({"part": 0})
     wanted = _maximal(hashed).withColumn("part", F.explode(F.sequence(F.lit(0), part_of(F.col("n_turns")))))
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "digest", "role", "text")
-    return (
-        attach(parted, wanted, ["conv_id", "part"], spread_by=None)
-        .groupBy("conv_id", "part", "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
-        .select("conv_id", "part", "n_turns", "n_copies", F.inline(F.array(_rendered(template))))
-    )
+    # Gathering comes first, so that a much repeated row is merged map-side. The join reuses its shuffle.
+    gathered = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    kept = attach(gathered, wanted, ["conv_id", "part"], spread_by=None)
+    return kept.select("conv_id", "part", "n_turns", "n_copies", F.inline(F.array(_rendered(template))))
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
