@@ -23,8 +23,8 @@ _UNSEEN = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Pages hide these only until their scripts have run.
-_FRAME = ("html", "body")
+# These stand for the root. Pages hide them only until their scripts have run.
+_ROOT_TAGS = ("html", "body")
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -119,11 +119,13 @@ class _TreeBuilder:
 
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        if (parent := self._open[-1][1]) is None or tag in _UNSEEN or (is_hidden and tag not in _FRAME):
+        label, parent = values.get(LABEL_ATTRIBUTE), self._open[-1][1]
+        if tag in _ROOT_TAGS:
+            self.page.nodes[0].is_main |= label == "true"
+        elif parent is None or tag in _UNSEEN or is_hidden:
             self._enter(tag, None)
         elif is_block:
             names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-            label = values.get(LABEL_ATTRIBUTE)
             is_main = label == "true" if label else self.page.nodes[parent].is_main
             self._enter(tag, len(self.page.nodes))
             self.page.nodes.append(Node(tag, parent, names, is_main))

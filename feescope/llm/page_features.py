@@ -7,6 +7,7 @@ These are only evidence. How far to trust each is learned.
 
 import re
 from bisect import bisect
+from collections import Counter
 
 from feescope.llm.dom import HEADINGS, TEXT, Node, Page
 
@@ -32,6 +33,7 @@ _TELLTALE = re.compile(
     r"posted|read more|related|replies|reply|responses|share|sign in|sign up|sponsored|subscribe)\b",
     re.IGNORECASE,
 )
+_NOT, _PERHAPS, _SURELY = range(3)
 _HEADING_SIGNS = {"h1": 2, "h2": 1}
 _SHORT, _TELLTALE_SIZE, _STORY_SIZE = 40, 200, 400
 
@@ -52,15 +54,18 @@ def _hint(node: Node) -> str:
 class _Layout:
     def __init__(self, page: Page):
         nodes = self.nodes = page.nodes
+        self.title = page.title
         self.size = self._totals([node.size for node in nodes])
         self.link_size = self._totals([node.link_size for node in nodes])
         self.n_blocks = self._totals([node.tag == TEXT for node in nodes])
         self.n_nodes = self._totals([1] * len(nodes))
+        self.n_children = Counter(node.parent for node in nodes)
+        self.n_alike = Counter((node.parent, node.tag, node.names) for node in nodes)
         self.hints = [_hint(node) for node in nodes]
         self.in_content = self._inherited([hint == "content" for hint in self.hints])
 
         suspect = [hint not in ("", "content") for hint in self.hints]
-        self.headline_score, self.headline = self._find_headline(page.title, self._inherited(suspect))
+        self.headline_score, self.headline = self._find_headline(self._inherited(suspect))
         self.in_furniture = self._inherited(self._furniture(suspect))
         # A unit is the outermost element around one block, such as the div around a lone paragraph.
         self.unit = list(range(len(nodes)))
@@ -77,23 +82,26 @@ class _Layout:
         node, size, unit = self.nodes[index], self.size[index], self.nodes[self.unit[index]]
         kind = "text" if node.tag == TEXT else "unit" if self.n_blocks[index] == 1 else "group"
         in_story, in_body = self._relation(index, self.story), self._relation(index, self.body)
-        zone = "furniture" if self.in_furniture[index] else f"{in_story} {in_body}"
-        area = zone if self.in_furniture[index] else "body" if self._holds(self.body, index) else "rest"
+        furniture = self.in_furniture[index]
+        zone = f"furniture {furniture}" if furniture else f"{in_story} {in_body}"
+        area = zone if furniture else "body" if self._holds(self.body, index) else "rest"
         place, links = f"{kind} {area}", -(-4 * self.link_size[index] // max(size, 1))
         holder = self.nodes[node.parent] if node.tag == TEXT else node
+        n_alike = self.n_alike[unit.parent, unit.tag, unit.names]
+        is_usual = 2 * n_alike >= self.n_children[unit.parent] or self._holds(self.unit[index], self.headline)
         is_sentence = node.text.endswith((".", "!", "?", "。", '"', "”"))
         telltale = 0 < node.size < _TELLTALE_SIZE and bool(_TELLTALE.search(node.text))
         return (
             f"tag {place} {holder.tag}",
-            f"hint {self.hints[index]} {self.in_furniture[index]}",
+            f"hint {self.hints[index]} {furniture}",
             f"zone {kind} {zone}",
             f"size {place} {min(size.bit_length(), 10) // 2}",
             f"links {place} {links} {holder.tag == 'p'}",
             f"headline {kind} {self._relation(index, self.headline)} {self.headline_score}",
             f"sentence {place} {is_sentence} {size < _SHORT}",
-            f"telltale {place} {telltale}",
+            f"telltale {place} {telltale} {self._matches_title(node)}",
             f"card {place} {self.in_card[index]}",
-            f"unit {place} {unit.tag in ('div', 'section')} {bool(unit.names)} {links > 1}",
+            f"unit {place} {unit.tag in ('div', 'section')} {bool(unit.names)} {links > 1} {is_usual}",
             f"article {place} {self.article and self._relation(index, self.article)}",
             f"content {place} {self.in_content[self.body]} {self.in_content[index]}",
         )
@@ -103,11 +111,12 @@ class _Layout:
             values[self.nodes[index].parent] += values[index]
         return values
 
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        flags = list(flags)
-        for index in range(1, len(flags)):
-            flags[index] = flags[index] or flags[self.nodes[index].parent]
-        return flags
+    def _inherited(self, grades: list[int]) -> list[int]:
+        """Each node's grade, or that of an ancestor if it is higher."""
+        grades = list(grades)
+        for index in range(1, len(grades)):
+            grades[index] = max(grades[index], grades[self.nodes[index].parent])
+        return grades
 
     def _holds(self, outer: int, inner: int) -> bool:
         return outer <= inner < outer + self.n_nodes[outer]
@@ -119,31 +128,41 @@ class _Layout:
             return "child" if self.nodes[self.unit[index]].parent == landmark else "inside"
         return "before" if index < landmark else "after"
 
-    def _find_headline(self, title: str, in_suspect: list[bool]) -> tuple[int, int]:
-        """The score and the block of the heading most like a headline; the root if there is none."""
+    def _matches_title(self, node: Node) -> bool:
+        is_alike_in_size = 0 < len(self.title) / 2 <= len(node.text) <= 2 * len(self.title)
+        return is_alike_in_size and node.text[:_SHORT] in self.title
+
+    def _find_headline(self, in_suspect: list[int]) -> tuple[int, int]:
+        """The score and the block that is most like a headline; the root if there is none."""
         best = (0, 0)
         for index, node in enumerate(self.nodes):
-            if node.tag == TEXT and (tag := self.nodes[node.parent].tag) in HEADINGS:
-                in_title = node.text[:_SHORT] in title and 2 * len(node.text) >= len(title)
+            tag, in_title = self.nodes[node.parent].tag, self._matches_title(node)
+            if node.tag == TEXT and (tag in HEADINGS or in_title):
                 signs = 3 * in_title + _HEADING_SIGNS.get(tag, -1) + self.in_content[index] + (node.size > 20)
                 is_logo = in_suspect[index] and not self.in_content[index]
                 best = max(best, (signs - 2 * is_logo - (node.link_size > 0), -index))
         return (best[0] // 2, -best[1]) if best[0] > 1 else (0, 0)
 
-    def _furniture(self, suspect: list[bool]) -> list[bool]:
-        """The suspects, except those in name only, like a form or a "with-sidebar" around the article."""
+    def _furniture(self, suspect: list[bool]) -> list[int]:
+        """How surely each element is furniture. Some suspects are so in name only, like a form or a
+        "with-sidebar" around the article."""
         in_comment = self._inherited([hint == "comment" for hint in self.hints])
         prose = self._totals([(n.size - n.link_size) * (not c) for n, c in zip(self.nodes, in_comment)])
         n_content = self._totals([hint == "content" for hint in self.hints])
 
-        def wraps_article(index: int) -> bool:
+        def judge(index: int) -> int:
             if self.headline and self._holds(index, self.headline):
-                return True
-            is_page_wide = n_content[index] or not self.headline or 2 * self.n_nodes[index] > len(self.nodes)
-            unsure = not self.in_content[self.headline] and self.nodes[index].tag in ("div", "form")
-            return unsure and is_page_wide and 3 * prose[index] > 2 * prose[0]
-
-        return [is_suspect and not wraps_article(index) for index, is_suspect in enumerate(suspect)]
+                return _NOT
+            if self.hints[index] == "header" and (self.in_content[index] or not self.headline):
+                return _PERHAPS
+            if self.nodes[index].tag not in ("div", "form") or self.hints[index] not in ("sidebar", "form"):
+                return _PERHAPS if n_content[index] and 2 * prose[index] > prose[0] else _SURELY
+            is_page_wide = n_content[index] or 2 * self.n_nodes[index] > len(self.nodes)
+            if is_page_wide and 2 * prose[index] > prose[0] and not self.in_content[self.headline]:
+                return _NOT
+            return _PERHAPS if is_page_wide or not self.headline else _SURELY
+
+        return [judge(index) if is_suspect else _NOT for index, is_suspect in enumerate(suspect)]
 
     def _cards(self) -> list[bool]:
         """Which elements look like comments or teasers: articles beside or inside the headline's own,
