@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of text columns.
 
 The ``sentencepiece`` library only reads the model file and normalises texts. The segmentation is
-found in ``lattice``, and gives the library's own ids.
+found in ``lattice``, and gives the library's own ids. Unigram scores are summed in double precision
+here, so where the library's rounding hides a better segmentation, that one is chosen.
 """
 
 from collections.abc import Callable, Iterator

@@ -57,6 +57,18 @@ def test_no_rows(spark, codec):
     assert corpus.documents(spark, []).select(codec.encode(F.col("text"))).collect() == []
 
 
+def test_the_same_pieces_read_as_a_unigram_model_score_no_worse_than_the_library(spark, library, tmp_path):
+    # In a model file a later field overrides an earlier one; these bytes set the kind to unigram.
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(library.serialized_model_proto() + b"\x12\x02\x18\x01")
+    texts = ["Unbelievably, the quick brown foxes jumped.", "Überraschung für dich", corpus.prose(3, 30)]
+    theirs = SentencePieceProcessor(model_file=str(model_file)).encode(texts)
+    rows = sorted(PieceCodec(spark, model_file).encode_documents(corpus.documents(spark, texts)).collect())
+    for row, text, ids in zip(rows, texts, theirs, strict=True):
+        assert row.round_trip and row.ids != library.encode(text)
+        assert sum(library.get_score(row.ids)) >= sum(library.get_score(ids))
+
+
 def test_a_unigram_path_has_the_best_score_of_all_segmentations():
     rng = Random(3)
     pieces = ["a", "b", *rng.sample(["".join(p) for n in (2, 3, 4) for p in product("ab", repeat=n)], 14)]
