@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _SIMULATED_PAIRS, _SIMULATED_TABLES = 4000, 4
+_CELLS_PER_VECTOR = 16
 _CELL_MIXER = np.uint32(0x9E3779B1)
 
 
@@ -24,10 +25,10 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """``tables`` tables of ``hashes`` hashes, with ``probes`` cells per table, the home included."""
+    """``tables`` tables of 2 ** ``bits`` cells, of which a vector visits ``probes``, its home included."""
 
     tables: int
-    hashes: int
+    bits: int
     probes: int
     seed: int = 42
 
@@ -36,14 +37,14 @@ class CrossPolytope:
         """Enough cells that chance meetings per vector stay few at any size, and enough tables that
         simulated pairs at exactly ``cosine`` meet with probability ``recall``. Closer pairs do better."""
         dimension = max(dimension, 2)
-        hashes = max(2, math.ceil(math.log(max(n_vectors, 1), 2 * _padded(dimension))))
+        bits = max(12, (_CELLS_PER_VECTOR * n_vectors).bit_length())
         first, away = np.random.default_rng(0).normal(size=(2, _SIMULATED_PAIRS, dimension))
         first = unit_rows(first)
         away = unit_rows(away - first * (first * away).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * away
-        trial = cls(_SIMULATED_TABLES, hashes, probes=hashes + 1)
+        trial = cls(_SIMULATED_TABLES, bits, probes=bits // 4)
         n_missed = np.count_nonzero(~meet(trial.cells(first), trial.cells(second)), axis=0)
-        # In few dimensions tables differ widely, so all are taken to be as poor as the poorest.
+        # Tables differ, so all are taken to be as poor as the poorest.
         miss_rate = (n_missed.max() + 1) / (_SIMULATED_PAIRS + 2)
         return replace(trial, tables=math.ceil(math.log(1 - recall, miss_rate)))
 
@@ -52,19 +53,21 @@ class CrossPolytope:
         n_vectors, size = len(vectors), _padded(vectors.shape[1])
         columns = np.zeros((size, n_vectors), np.float32)
         columns[: vectors.shape[1]] = vectors.T
-        shape = (self.tables, self.hashes, 3, size, 1)
+        # The last hash looks at only as many axes as it takes to make up the bits.
+        n_axes = [min(size, 1 << (left - 1)) for left in range(self.bits, 0, -size.bit_length())]
+        shape = (self.tables, len(n_axes), 3, size, 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
-        return np.stack([self._table(columns, table) for table in signs], axis=1).view(np.int32)
+        return np.stack([self._table(columns, table, n_axes) for table in signs], axis=1).view(np.int32)
 
-    def _table(self, columns: np.ndarray, rotations: np.ndarray) -> np.ndarray:
+    def _table(self, columns: np.ndarray, rotations: np.ndarray, n_axes: list[int]) -> np.ndarray:
         """A cell costs the squared gaps between its axes and the closest; the cheapest are kept."""
         n_vectors = columns.shape[1]
         cells, costs = np.zeros((n_vectors, 1), np.uint32), np.zeros((n_vectors, 1), np.float32)
-        for passes in rotations:
+        for passes, width in zip(rotations, n_axes, strict=True):
             rotated = columns
             for signs in passes:
                 rotated = hadamard(rotated * signs)
-            axes, gaps = _closest_axes(np.ascontiguousarray(rotated.T), self.probes)
+            axes, gaps = _closest_axes(np.ascontiguousarray(rotated[:width].T), self.probes)
             cells = (cells[:, :, None] * _CELL_MIXER + axes[:, None, :]).reshape(n_vectors, -1)
             costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(n_vectors, -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
@@ -84,8 +87,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _padded(dimension: int) -> int:
-    """In fewer than 16 dimensions, signs and Hadamard transforms give too few different rotations."""
-    return max(16, 1 << (dimension - 1).bit_length())
+    """In few dimensions, signs and Hadamard transforms are too far from a random rotation."""
+    return max(64, 1 << (dimension - 1).bit_length())
 
 
 def _closest_axes(rotated: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

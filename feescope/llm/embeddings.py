@@ -105,7 +105,8 @@ def _links(distinct: DataFrame, min_cosine: float, recall: float, part_size: int
     )
     totals = cliques.frame.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("total"))
     within = attach(cliques.frame, totals, ["clique"], spread_by=["node"])
-    between = link_within_buckets(members, partial(_verifier, hashing, min_cosine), part_size, details=hashed)
+    verifier = partial(_verifier, hashing, min_cosine)
+    between = link_within_buckets(materialize(members), verifier, part_size, details=hashed)
     return between.union(within.select("node", "other", F.col("total") - F.col("weight")))
 
 
