@@ -1,43 +1,34 @@
 """Cutting documents into runs of token ids with a ``tokenizers`` vocabulary file."""
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from feescope.llm.words import ID_LISTS, WordCache
-
-_PLAIN_WORD = r"^ \pL(?s:.*[\pL\pN\pP])?$"
-_WORDS_PER_CALL = 100
+from feescope.llm.vocabulary import Vocabulary
 
 
 class TokenCutter:
     """Tokenizes documents. Ids travel as bytes, two each if the vocabulary allows, or else four."""
 
     def __init__(self, tokenizer_file: str, end_id: int):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._vocabulary = Vocabulary.read(tokenizer_file)
         self._end_id = end_id
-        largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self._id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        self._id_type = np.dtype("<u2" if max(end_id, self._vocabulary.largest_id) < 1 << 16 else "<u4")
 
     def cut(self, documents: DataFrame, max_length: int) -> DataFrame:
         """doc_id, start, length, doc_tokens and packed_ids of each run of ``max_length`` ids or fewer."""
-        definition = documents.sparkSession.sparkContext.broadcast(self._definition)
-        by_word = _is_plain_byte_level(json.loads(self._definition))
+        vocabulary = documents.sparkSession.sparkContext.broadcast(vars(self._vocabulary))
         cut_batch = partial(_cut_batch, end_id=self._end_id, id_type=self._id_type, max_length=max_length)
 
         def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode = None
             for batch in batches:
-                encode = encode or _encoder(definition.value, by_word)
+                encode = encode or Vocabulary(**vocabulary.value).encoder()
                 yield cut_batch(batch["doc_id"], encode(batch["text"].fill_null("")))
 
         return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -57,48 +48,6 @@ class TokenCutter:
         return unpack_ids(packed_ids)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether tokens spell out a text byte for byte, and a word gets the same ones wherever it stands."""
-    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
-        and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"])
-    )
-
-
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    if not by_word:
-        return lambda texts: pa.array([ids_of(text) for text in texts.to_pylist()], ID_LISTS)
-
-    markers = {i: token.content.encode() for i, token in tokenizer.get_added_tokens_decoder().items()}
-    spellings = {i: token for token, i in tokenizer.get_vocab().items()} | markers
-    n_bytes = np.array([len(spellings.get(i, "")) for i in range(max(spellings) + 1)])
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        """Calls are dear, so words are strung together wherever a text could be cut between them."""
-        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
-        apart = ~plain[:-1] | ~plain[1:] | (np.arange(1, len(words)) % _WORDS_PER_CALL == 0)
-        run_edges = [0, *(np.flatnonzero(apart) + 1), len(words)]
-        runs = pa.ListArray.from_arrays(run_edges, words.cast(pa.string()))
-        ids = np.concatenate([ids_of(run) for run in pc.binary_join(runs, "").to_pylist()])
-        ends = np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum(pc.binary_length(words)), "right")
-        return pa.ListArray.from_arrays(np.append(0, ends), ids)
-
-    return WordCache(encode_words, no_cut_before=bytes(marker[0] for marker in markers.values())).encode
-
-
 def _cut_batch(
     doc_ids: pa.Array, encoded: pa.Array, end_id: int, id_type: np.dtype, max_length: int
 ) -> pa.RecordBatch:
