@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from feescope.llm.hints import hint_of
+
 TEXT = "#text"
 
 # In a labelled page, "true" or "false" in this attribute labels an element and what lies inside it.
@@ -23,6 +25,10 @@ _UNSEEN = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# An inline element that is named as furniture is a block of its own, unless it stands in running text.
+_INLINE_BOXES = frozenset("a ins small span".split())
+_BOXED_HINTS = ("advert", "comment", "footer", "menu", "notice", "sidebar")
+
 # These stand for the root. Pages hide them only until their scripts have run.
 _ROOT_TAGS = ("html", "body")
 
@@ -54,11 +60,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Node:
-    """``names`` joins an element's class, id and role. Sizes count characters other than white space."""
+    """``names`` joins an element's class and id. Sizes count characters other than white space."""
 
     tag: str
     parent: int
     names: str = ""
+    hint: str = ""
     is_main: bool = False
     text: str = ""
     size: int = 0
@@ -124,13 +131,18 @@ class _TreeBuilder:
             self.page.nodes[0].is_main |= label == "true"
         elif parent is None or tag in _UNSEEN or is_hidden:
             self._enter(tag, None)
-        elif is_block:
-            names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        elif is_block or (values and self._is_box(tag, values)):
+            self.end_block()
+            names = " ".join(values[name] for name in ("class", "id") if name in values)
             is_main = label == "true" if label else self.page.nodes[parent].is_main
             self._enter(tag, len(self.page.nodes))
-            self.page.nodes.append(Node(tag, parent, names, is_main))
+            # A heading's id is usually made from its words, and its class is often "header".
+            hint = "" if tag in HEADINGS else hint_of(tag, values)
+            self.page.nodes.append(Node(tag, parent, names, hint, is_main))
         elif tag == "a" and "href" in values:
             self._link_depth = len(self._open)
+        elif tag == self._open[-1][0]:
+            self._enter(tag, parent)
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -155,9 +167,15 @@ class _TreeBuilder:
         if text := " ".join("".join(self._run).split()):
             parent = next(node for _, node in reversed(self._open) if node is not None)
             is_main, size = self.page.nodes[parent].is_main, len(text) - text.count(" ")
-            self.page.nodes.append(Node(TEXT, parent, "", is_main, text, size, self._link_size))
+            self.page.nodes.append(Node(TEXT, parent, "", "", is_main, text, size, self._link_size))
         self._run, self._link_size = [], 0
 
+    def _is_box(self, tag: str, attributes: dict[str, str]) -> bool:
+        if tag not in _INLINE_BOXES or (hint := hint_of(tag, attributes)) not in _BOXED_HINTS:
+            return False
+        in_running_text = self._open[-1][0] in ("p", "pre", *HEADINGS) or any(map(str.strip, self._run[-2:]))
+        return hint == "advert" or not in_running_text
+
     def _enter(self, tag: str, node: int | None) -> None:
         self._open.append((tag, node))
         self._n_open[tag] += 1

@@ -10,29 +10,16 @@ from bisect import bisect
 from collections import Counter
 
 from feescope.llm.dom import HEADINGS, TEXT, Node, Page
-
-# Tags, and words of classes, ids and roles, by what they usually mark. The first fitting group counts.
-_HINT_WORDS = {
-    "comment": "comment commentlist discussion disqus feedback replies reply respond response review thread",
-    "advert": "ad adsense adslot advert advertisement advertising banner promo promotion sponsor sponsored",
-    "notice": "alert alertdialog consent cookie dialog disclaimer gdpr modal notice overlay paywall popup",
-    "form": "form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb crumb menu menubar nav navbar navigation pager pagination skip toc toolbar topbar",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "detail": "author bio byline dateline meta share sharing social tags",
-    "header": "brand head header logo masthead",
-    "content": "article body content entry main post prose story text",
-}
-_HINT_OF = {w + s: hint for hint, words in _HINT_WORDS.items() for w in words.split() for s in ("", "s")}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from feescope.llm.hints import CONTENT
 
 # Phrases that give away a short block as part of a page's furniture.
 _TELLTALE = re.compile(
-    r"©|\b(?:advertisement|all rights|comentarios|comments?|commentaires|cookies?|kommentare|newsletter|"
-    r"posted|read more|related|replies|reply|responses|share|sign in|sign up|sponsored|subscribe)\b",
+    r"©|\b(?:advertisement|all rights|anzeige|comentarios|comments?|commentaires|cookies?|kommentare|"
+    r"newsletter|posted|publicidad|publicité|read more|related|replies|reply|responses|share|sign in|"
+    r"sign up|sponsored|subscribe|werbung)\b",
     re.IGNORECASE,
 )
+_MENU_SEPARATOR = re.compile(r" [|·•»›>/-] ")
 _NOT, _PERHAPS, _SURELY = range(3)
 _HEADING_SIGNS = {"h1": 2, "h2": 1}
 _SHORT, _TELLTALE_SIZE, _STORY_SIZE = 40, 200, 400
@@ -44,13 +31,6 @@ def node_features(page: Page) -> list[tuple[str, ...]]:
     return [layout.observe(index) for index in range(len(page.nodes))]
 
 
-def _hint(node: Node) -> str:
-    if not node.names:
-        return _HINT_OF.get(node.tag, "") if node.parent >= 0 else ""
-    found = {_HINT_OF.get(word.lower()) for word in (node.tag, *_NAME_WORD.findall(node.names))}
-    return next((hint for hint in _HINT_WORDS if hint in found), "")
-
-
 class _Layout:
     def __init__(self, page: Page):
         nodes = self.nodes = page.nodes
@@ -61,10 +41,10 @@ class _Layout:
         self.n_nodes = self._totals([1] * len(nodes))
         self.n_children = Counter(node.parent for node in nodes)
         self.n_alike = Counter((node.parent, node.tag, node.names) for node in nodes)
-        self.hints = [_hint(node) for node in nodes]
-        self.in_content = self._inherited([hint == "content" for hint in self.hints])
+        self.hints = [node.hint for node in nodes]
+        self.in_content = self._inherited([hint == CONTENT for hint in self.hints])
 
-        suspect = [hint not in ("", "content") for hint in self.hints]
+        suspect = [hint not in ("", CONTENT) for hint in self.hints]
         self.headline_score, self.headline = self._find_headline(self._inherited(suspect))
         self.in_furniture = self._inherited(self._furniture(suspect))
         # A unit is the outermost element around one block, such as the div around a lone paragraph.
@@ -73,7 +53,9 @@ class _Layout:
             if node.parent > 0 and self.n_blocks[node.parent] == 1:
                 self.unit[index] = self.unit[node.parent]
         self.in_card = self._inherited(self._cards())
-        self.story, self.body = self._find_story_and_body()
+        self.prose, self.story, self.body = self._find_story_and_body()
+        looks = [(node.parent, node.tag, node.names) for node in nodes]
+        self.in_twin_of_body = self._inherited([look == looks[self.body] and look[2] != "" for look in looks])
         self.article = self.body
         while self.article and nodes[self.article].tag != "article":
             self.article = nodes[self.article].parent
@@ -91,19 +73,21 @@ class _Layout:
         is_usual = 2 * n_alike >= self.n_children[unit.parent] or self._holds(self.unit[index], self.headline)
         is_sentence = node.text.endswith((".", "!", "?", "。", '"', "”"))
         telltale = 0 < node.size < _TELLTALE_SIZE and bool(_TELLTALE.search(node.text))
+        is_link_row = links > 2 and bool(_MENU_SEPARATOR.search(node.text))
         return (
             f"tag {place} {holder.tag}",
             f"hint {self.hints[index]} {furniture}",
             f"zone {kind} {zone}",
             f"size {place} {min(size.bit_length(), 10) // 2}",
-            f"links {place} {links} {holder.tag == 'p'}",
-            f"headline {kind} {self._relation(index, self.headline)} {self.headline_score}",
+            f"links {place} {links} {holder.tag == 'p'} {is_link_row}",
+            f"headline {kind} {furniture} {self._relation(index, self.headline)} {self.headline_score}",
             f"sentence {place} {is_sentence} {size < _SHORT}",
             f"telltale {place} {telltale} {self._matches_title(node)}",
             f"card {place} {self.in_card[index]}",
             f"unit {place} {unit.tag in ('div', 'section')} {bool(unit.names)} {links > 1} {is_usual}",
             f"article {place} {self.article and self._relation(index, self.article)}",
             f"content {place} {self.in_content[self.body]} {self.in_content[index]}",
+            f"prose {place} {4 * self.prose[index] // max(self.prose[0], 1)} {self.in_twin_of_body[index]}",
         )
 
     def _totals(self, values: list[int]) -> list[int]:
@@ -145,22 +129,28 @@ class _Layout:
 
     def _furniture(self, suspect: list[bool]) -> list[int]:
         """How surely each element is furniture. Some suspects are so in name only, like a form or a
-        "with-sidebar" around the article."""
+        "sidebar-layout" around the article."""
         in_comment = self._inherited([hint == "comment" for hint in self.hints])
         prose = self._totals([(n.size - n.link_size) * (not c) for n, c in zip(self.nodes, in_comment)])
-        n_content = self._totals([hint == "content" for hint in self.hints])
+        n_content = self._totals([hint == CONTENT for hint in self.hints])
+        in_suspect = self._inherited(suspect)
+        unsuspected = self._totals([(n.size - n.link_size) * (not s) for n, s in zip(self.nodes, in_suspect)])
+
+        def beside_prose(index: int) -> bool:
+            parent = self.nodes[index].parent
+            return not self.headline and parent > 0 and prose[parent] > prose[index]
 
         def judge(index: int) -> int:
             if self.headline and self._holds(index, self.headline):
                 return _NOT
-            if self.hints[index] == "header" and (self.in_content[index] or not self.headline):
+            if self.hints[index] == "header" and (self.in_content[index] or beside_prose(index)):
                 return _PERHAPS
             if self.nodes[index].tag not in ("div", "form") or self.hints[index] not in ("sidebar", "form"):
                 return _PERHAPS if n_content[index] and 2 * prose[index] > prose[0] else _SURELY
             is_page_wide = n_content[index] or 2 * self.n_nodes[index] > len(self.nodes)
             if is_page_wide and 2 * prose[index] > prose[0] and not self.in_content[self.headline]:
                 return _NOT
-            return _PERHAPS if is_page_wide or not self.headline else _SURELY
+            return _PERHAPS if is_page_wide or not (self.headline or unsuspected[0]) else _SURELY
 
         return [judge(index) if is_suspect else _NOT for index, is_suspect in enumerate(suspect)]
 
@@ -189,7 +179,8 @@ class _Layout:
                 cards.update(group)
         return [index in cards and not self._holds(index, self.headline) for index in range(len(self.nodes))]
 
-    def _find_story_and_body(self) -> tuple[int, int]:
+    def _find_story_and_body(self) -> tuple[list[int], int, int]:
+        """The amount of prose under each node, and the two landmarks that follow from it."""
         prose, direct = [0] * len(self.nodes), [0] * len(self.nodes)
         for index, node in enumerate(self.nodes):
             if node.tag == TEXT and not self.in_furniture[index] and index != self.headline:
@@ -199,6 +190,6 @@ class _Layout:
                 direct[max(self.nodes[container].parent, 0)] += prose[index] * (container > 0)
         prose, story = self._totals(prose), self.headline
         enough = max(1, min(_STORY_SIZE, prose[0] / 2))
-        while story and prose[story] < (1 if self.hints[story] == "content" else enough):
+        while story and prose[story] < (1 if self.hints[story] == CONTENT else enough):
             story = self.nodes[story].parent
-        return story, max(range(story, story + self.n_nodes[story]), key=direct.__getitem__)
+        return prose, story, max(range(story, story + self.n_nodes[story]), key=direct.__getitem__)

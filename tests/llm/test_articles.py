@@ -12,6 +12,7 @@ from feescope.__main__ import main
 from feescope.llm import jobs
 from feescope.llm.articles import ContentModel, extract_main_text, fit_content_model
 from feescope.llm.dom import LABEL_ATTRIBUTE, TEXT, parse_page
+from feescope.llm.hints import hint_of
 from feescope.llm.page_features import node_features
 from feescope.llm.tree_field import Trees
 from feescope.workspace import small_table
@@ -71,12 +72,28 @@ def test_marginals_equal_summing_over_all_labellings():
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</p>f", list("abcdef")),
         ('a<span hidden>x<span>y</span>z</span>b<p style="display: none">x<p>c', ["ab", "c"]),
         ("<h1>a</h2><select><option>x</select><svg><title>x</title></svg>1 < 2", ["a", "1 < 2"]),
+        ('<p>a<span class="ad">b<span>c</span>d</span>e<span class="comment">f</span>', ["a", "bcd", "ef"]),
     ],
 )
 def test_blocks_of_visible_text(html, blocks):
     assert [node.text for node in parse_page(html).nodes if node.tag == TEXT] == blocks
 
 
+@pytest.mark.parametrize(
+    ("tag", "attributes", "hint"),
+    [
+        ("aside", {}, "sidebar"),
+        ("div", {"class": "c7 usercomments"}, "comment"),
+        ("div", {"id": "topWerbung"}, "advert"),
+        ("div", {"data-ad-slot": "3"}, "advert"),
+        ("div", {"class": "commentary shadow"}, ""),
+        ("article", {"class": "tag-social category-reviews has-sidebar"}, "content"),
+    ],
+)
+def test_what_markup_says_about_an_element(tag, attributes, hint):
+    assert hint_of(tag, attributes) == hint
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<|>|</|<!|<![|<?|--|]]>|&#|&#x|9|p|h1|li|a|svg|x-|=|'| |hidden".split("|"))))
 def test_any_tag_soup_has_features(fragments):
