@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from feescope.llm.columns import set_aside, with_results
 from feescope.llm.entities import EntityFinder
+from feescope.llm.screening import screen
 from feescope.llm.surrogates import draw_surrogate, written_like
 from feescope.operators.joins import attach
 from feescope.workspace import Measured, materialize, measure
@@ -47,12 +48,14 @@ def replace_personal_data(
     found = _mentions(F.col("text"), dict(more_given_names or {}))
     mentions = materialize(rows.select(*_DOCUMENT, F.inline(found)))
     surrogates = assign_surrogates(measure(mentions.select(*_ENTITY).distinct()), key)
-    edits = (
+    edits = measure(
         attach(mentions, surrogates, _ENTITY, spread_by=[*_DOCUMENT, "start"])
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
     )
-    edited = attach(rows, edits, _DOCUMENT, "left", spread_by=None, nulls_match=True)
+    candidates, clean = screen(rows, edits, _DOCUMENT)
+    edited = attach(candidates, edits, _DOCUMENT, "left", spread_by=None, nulls_match=True)
+    edited = edited.unionByName(clean, allowMissingColumns=True)
     # Only texts with edits are sent to Python.
     new = _rewritten(F.when(F.col("edits").isNotNull(), F.col("text")), F.col("edits"))
     return with_results(

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feescope.llm.columns import let, set_aside, up_to, with_results
+from feescope.llm.screening import screen
 from feescope.operators.joins import attach
-from feescope.workspace import materialize, store
+from feescope.workspace import materialize, measure, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -57,9 +58,12 @@ def apply_quality_rules(
         content=F.xxhash64(host, "text"),
         text=F.col("text"),
     )
+    removals = measure(_removals(rows, limits))
     # As a generator the statistics are computed once, however filters on them are pushed down.
-    measured = rows.select("*", F.inline(F.array(text_statistics(F.col("text")))))
-    judged = attach(measured, _removals(rows, limits), _DOCUMENT, "left", spread_by=None, nulls_match=True)
+    statistics = F.inline(F.array(text_statistics(F.col("text"))))
+    candidates, intact = (part.select("*", statistics) for part in screen(rows, removals, _DOCUMENT))
+    judged = attach(candidates, removals, _DOCUMENT, "left", spread_by=None, nulls_match=True)
+    judged = judged.unionByName(intact, allowMissingColumns=True)
 
     n_words, removed = F.col("n_words"), F.coalesce("n_words_removed", F.lit(0))
     left = n_words - removed

@@ -12,6 +12,7 @@ from feescope.llm.buckets import PART_SIZE, Verify, link_within_buckets, linked_
 from feescope.llm.columns import set_aside, with_results
 from feescope.llm.components import connected_components
 from feescope.llm.golay import GUARANTEED_DISTANCE, error_patterns, fuzzy_keys
+from feescope.llm.screening import screen
 from feescope.operators.joins import attach
 from feescope.workspace import materialize, measure
 
@@ -54,10 +55,10 @@ def drop_near_duplicates(
         .filter(~F.col("stays") | (F.col("n_rows") > 1))
         .drop("n_rows")
     )
-    rows = set_aside(documents, doc_id=F.col("doc_id"))
-    kept = attach(rows, exceptions, ["doc_id"], "left_anti", spread_by=None)
+    candidates, others = screen(set_aside(documents, doc_id=F.col("doc_id")), exceptions, ["doc_id"])
+    kept = attach(candidates, exceptions, ["doc_id"], "left_anti", spread_by=None).unionByName(others)
     if (repeated := measure(exceptions.frame.filter("stays"))).n_rows:
-        copies = attach(rows, repeated, ["doc_id"], "left_semi", spread_by=None)
+        copies = attach(candidates, repeated, ["doc_id"], "left_semi", spread_by=None)
         kept = kept.unionByName(copies.dropDuplicates(["doc_id"]))
     return with_results(kept, documents)
 
