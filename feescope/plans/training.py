@@ -229,8 +229,9 @@ def train_and_audit(
     audited = _save_and_reload(spark, models["subsampled_boosting"], folder)
     scored = store(audited.predict(held_out(prepared)), "scored")
     explained = {name: models[name] for name in ("random_forest", "subsampled_boosting")}
+    top_features = evaluation.top_features(spark, explained, options.top_features)
     reports = {
-        "top_features": evaluation.top_features(spark, explained).orderBy("model", "rank"),
+        "top_features": top_features.orderBy("model", "rank"),
         "fairness_audit": audit.fairness_audit(scored),
         "residual_box_stats": audit.residual_box_stats(scored),
         "prediction_report": audit.prediction_report(scored),
