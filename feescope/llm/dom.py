@@ -181,7 +181,7 @@ class _TreeBuilder:
         self._n_open[tag] += 1
 
     def _close_innermost(self) -> str:
-        if self._open[-1][1] is not None:
+        if self._open[-1][1] not in (None, self._open[-2][1]):
             self.end_block()
         tag, _ = self._open.pop()
         self._n_open[tag] -= 1
