@@ -25,6 +25,11 @@ def brand_of(normalized: Column) -> Column:
     return F.substring_index(normalized, " ", 1)
 
 
+def sorted_words(normalized: Column) -> Column:
+    """The same for all orders of a name's words."""
+    return F.concat_ws(" ", F.sort_array(F.split(normalized, " ")))
+
+
 def typo_keys(normalized: Column) -> Column:
     """Hashes of a name and of each way to leave one letter out.
 

@@ -7,7 +7,7 @@ firms share matches nothing, so names are never compared pairwise and a common w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feescope.functions.names import brand_of, is_one_typo_apart, normalize_name, typo_keys
+from feescope.functions.names import brand_of, is_one_typo_apart, normalize_name, sorted_words, typo_keys
 from feescope.operators.joins import attach
 from feescope.schema import select_required
 from feescope.workspace import materialize
@@ -46,22 +46,31 @@ def known_names(quotes: DataFrame) -> DataFrame:
     return claims.groupBy("name").agg(strongest.alias("claim")).select("name", "claim.*")
 
 
+def _owners_of_words(known: DataFrame) -> DataFrame:
+    """For the sorted ``words`` of known names, the only firm that has them."""
+    return (
+        known.groupBy(sorted_words(F.col("name")).alias("words"))
+        .agg(F.min("firm").alias("reordered_firm"), F.max("firm").alias("last_firm"))
+        .filter(F.col("reordered_firm") == F.col("last_firm"))
+        .drop("last_firm")
+    )
+
+
 def _typo_matches(unknown: DataFrame, known: DataFrame, min_length: int) -> DataFrame:
-    """For names in ``unknown``, the only firm that has a name one typo away."""
+    """For names in ``unknown``, the only firm that has a name one typo away. Spaces may stand anywhere."""
 
     def keyed(names: DataFrame) -> DataFrame:
         long_enough = names.filter(F.length("name") >= min_length)
-        return long_enough.withColumn("key", F.explode(typo_keys(F.col("name"))))
+        unspaced = long_enough.withColumn("letters", F.translate("name", " ", ""))
+        return unspaced.withColumn("key", F.explode(typo_keys(F.col("letters"))))
 
-    neighbours = (
-        keyed(known)
-        .groupBy("key")
-        .agg(F.min(F.struct("firm", "name")).alias("one"), F.max(F.struct("firm", "name")).alias("other"))
-    )
+    owner = F.struct("firm", "letters")
+    neighbours = keyed(known).groupBy("key").agg(F.min(owner).alias("one"), F.max(owner).alias("other"))
     met = keyed(unknown.select("name").distinct()).join(neighbours, "key")
     # A key that several firms share yields two of them, which is enough to refuse the match.
     shared = F.col("one.firm") != F.col("other.firm")
-    candidates = met.filter(shared | is_one_typo_apart(F.col("name"), F.col("one.name")))
+    typed, quoted = F.col("letters"), F.col("one.letters")
+    candidates = met.filter(shared | (typed == quoted) | is_one_typo_apart(typed, quoted))
     return (
         candidates.groupBy("name")
         .agg(F.min("one.firm").alias("similar_firm"), F.max("other.firm").alias("last_firm"))
@@ -74,23 +83,27 @@ def match_firms(offers: DataFrame, quotes: DataFrame, min_typo_length: int = MIN
     """One row per firm name in ``offers``, with the quoted firm that it means and the rule used.
 
     ``match_rule`` is ``exact``, ``spelling`` (case, spacing, accents or punctuation differ),
-    ``brand`` (only the first word was typed), ``typo`` or ``none``. Typos are looked for only between
-    names of at least ``min_typo_length`` characters; lower it to match more names, less surely.
+    ``brand`` (only the first word was typed), ``order`` (of the words), ``typo`` or ``none``. Typos are
+    looked for only between names of at least ``min_typo_length`` characters; lower it to match more
+    names, less surely.
     """
     typed = _spellings(select_required(offers, ("offer_id", "firm"), "offers").distinct())
     typed = typed.withColumnsRenamed({"firm": "offer_firm", "n": "n_offers"})
     known = materialize(known_names(quotes))
     looked_up = attach(typed, known, ["name"], "left", spread_by=["offer_firm"])
     typos = _typo_matches(looked_up.filter(F.isnull("firm")), known, min_typo_length)
+    looked_up = looked_up.withColumn("words", sorted_words(F.col("name")))
+    looked_up = attach(looked_up, _owners_of_words(known), ["words"], "left", spread_by=["offer_firm"])
     rule = (
         F.when(F.col("offer_firm") == F.col("firm"), "exact")
         .when(F.isnotnull("firm"), F.col("known_as"))
+        .when(F.isnotnull("reordered_firm"), "order")
         .when(F.isnotnull("similar_firm"), "typo")
         .otherwise("none")
     )
     return attach(looked_up, typos, ["name"], "left", spread_by=["offer_firm"]).select(
         "offer_firm",
-        F.coalesce("firm", "similar_firm").alias("matched_firm"),
+        F.coalesce("firm", "reordered_firm", "similar_firm").alias("matched_firm"),
         rule.alias("match_rule"),
         "n_offers",
     )

@@ -2,13 +2,13 @@ import random
 
 from feescope.operators import firm_matching
 from feescope.plans import catalog, inputs
-from feescope.sources.tables import write_table
+from feescope.sources.tables import read_table, write_table
 from tests.support import column, frame, stored_rows
 
 # All firm names here are made up for the test.
 QUOTED = ["Harbor Light Pay"] * 3 + ["HARBOR LIGHT PAY", "harbor", "Café Société, Ltd.", None, "???"]
 QUOTED += ["Northway Bank", "Northway Post", "Marlowa Transfer", "Marlowe Transfer"]
-QUOTED += ["Zip", "Zip", "Zip Cargo"]
+QUOTED += ["Zip", "Zip", "Zip Cargo", "Sun Gold Bay", "Gold Sun Bay"]
 
 EXPECTED = {
     "Harbor Light Pay": ("Harbor Light Pay", "exact"),
@@ -17,6 +17,10 @@ EXPECTED = {
     "harbor": ("Harbor Light Pay", "brand"),
     "Harbour Light Pay": ("Harbor Light Pay", "typo"),
     "Harbor Lihgt Pay": ("Harbor Light Pay", "typo"),
+    "HarborL ight Pay": ("Harbor Light Pay", "typo"),
+    "HarbourLightPay": ("Harbor Light Pay", "typo"),
+    "Post Northway": ("Northway Post", "order"),
+    "Bay Gold Sun": (None, "none"),
     "zip": ("Zip", "spelling"),
     "???": ("???", "exact"),
     "Zap": (None, "none"),
@@ -54,6 +58,14 @@ def test_deliberately_mistyped_firms_are_recovered(spark, data_root):
     assert len(found) >= 0.99 * len(truth) > 200
 
 
+def test_most_firms_that_users_typed_are_recognised(spark, medium_dir):
+    entries = read_table(spark, medium_dir, "typed_offers").withColumnRenamed("entry_id", "offer_id")
+    matches = firm_matching.match_firms(entries, inputs.quotes(spark, medium_dir))
+    by_rule = dict(matches.groupBy("match_rule").sum("n_offers").collect())
+    assert set(by_rule) == {"exact", "spelling", "brand", "order", "typo", "none"}
+    assert by_rule["none"] < 0.25 * sum(by_rule.values())
+
+
 def test_every_named_offer_is_accounted_for(spark, messy_dir):
     named = {row["offer_id"] for row in stored_rows(messy_dir, "offers") if row["firm"] is not None}
     matches = catalog.match_offer_firms(spark, messy_dir).collect()
