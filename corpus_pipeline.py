@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names, with ``n_chars``
+following any change of text. Texts of any length are processed whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,36 @@ from feescope.workspace import store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, without the boilerplate lines of their source."""
+    """The documents that pass the quality rules, without the boilerplate lines of their source.
+
+    Null and empty texts go. Null sources form one source, a null doc_id makes no difference, and
+    repeated rows stay or go together.
+    """
     return _with_new_text(apply_quality_rules(_shielded(docs, "source")).filter("kept"), docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The document with the smallest doc_id of each group of near copies.
+
+    Null and empty texts form one group. A repeated row stays once, and rows with a null doc_id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates in place of personal data and credentials."""
+    """All documents, with surrogates in place of personal data and credentials.
+
+    Null and empty texts are unchanged. Repeated rows and those with a null doc_id are treated like others.
+    """
     return _with_new_text(replace_personal_data(_shielded(docs), jobs.surrogate_key(spark)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, and its place in a training sequence."""
+    """The token ids of every piece of every document, and its place in a training sequence.
+
+    A null or empty text is just the end-of-document id. Every row is packed, also a repeated one or one
+    with a null doc_id. Columns other than doc_id and text are ignored.
+    """
     return jobs.packing_manifest(docs)
 
 

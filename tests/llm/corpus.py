@@ -15,7 +15,7 @@ ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Two WORDS", "ÉCOLE İ ß\u00
 # Names that the operators use for results or for their own work.
 CLASHING_NAMES = """content host line position positions n_words kept spans edits new start end kind value
     size bigrams license match rule verdict path node bucket part fingerprint component_id length offset
-    ids rank digest weight n_links _salt _carried_0 dotted.name""".split()
+    ids rank digest weight n_links _salt _block _bitmap _carried_0 dotted.name""".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], source: str | None = "site") -> DataFrame:

@@ -10,7 +10,7 @@ import corpus_pipeline
 from feescope.llm import jobs, jobs_sql
 from feescope.workspace import store
 from tests.llm import corpus
-from tests.support import assert_same_rows, physical_plan, run_sql, settings, stored_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, column, physical_plan, run_sql, settings, stored_rows
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +72,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert all(p.ids_crc32 == zlib.crc32(struct.pack(f"<{p.length}I", *p.ids)) for p in pieces)
 
 
+@pytest.mark.parametrize(
+    ("stage", "doc_ids"),
+    [
+        (corpus_pipeline.filter_by_quality, [None, 3, 4, 4, 5]),
+        (corpus_pipeline.deduplicate, [None, 1, 3, 4]),
+        (corpus_pipeline.pseudonymise, [None, 1, 2, 3, 4, 4, 5]),
+        (corpus_pipeline.pack, [None, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_removed(spark, stage, doc_ids):
+    rows = [(1, None, None), (2, "", "a"), (3, corpus.prose(1, 100_000), None)]
+    rows += [(doc_id, corpus.prose(2, 30), "a") for doc_id in (4, 4, 5, None)]
+    docs = corpus.with_clashing_columns(corpus.document_rows(spark, rows))
+    with settings(spark, AS_IF_HUGE):
+        result = store(stage(spark, docs, ""), "odd")
+    if stage is corpus_pipeline.pack:
+        result = result.filter("start = 0")
+    else:
+        assert set(result.collect()) <= set(docs.collect())
+    assert column(result, "doc_id", "doc_id") == doc_ids
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
