@@ -155,7 +155,7 @@ def top_feature_importance(
         "random_forest": lambda: fit_forest(train, features, settings.forest),
         "subsampled_boosting": lambda: fit_boosting(train, features, settings.subsampled),
     }
-    return evaluation.top_features(spark, evaluation.side_by_side(spark, fits))
+    return evaluation.top_features(spark, evaluation.side_by_side(spark, fits), options.top_features)
 
 
 def temporal_holdout(
