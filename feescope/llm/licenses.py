@@ -1,13 +1,15 @@
 """Finding licences in documents by the Dice coefficient of word bigrams, in built-in Spark SQL.
 
-A licence may be a whole text or a small part of one, so the text, its paragraphs, its lines and its
-sentences are each a *passage* to compare. Two sets of a and b bigrams have a coefficient of at most
-2 min(a, b) / (a + b), so a passage meets only the templates whose size allows a match.
+A licence may be a whole text or a small part of one, wrapped in any way. So a text is cut into *pieces*
+at the ends of its lines and sentences, and every run of consecutive pieces is a *passage* to compare.
+Two sets of a and b bigrams have a coefficient of at most 2 min(a, b) / (a + b), so a passage meets only
+the templates whose size allows a match, and stops growing once it is too large for all of them.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feescope.llm.columns import let, set_aside, up_to, with_results
@@ -20,8 +22,9 @@ MIN_DICE = 0.8
 # The content hash tells apart rows that share an id, or have none.
 _DOCUMENT = ("doc_id", "content")
 
-# Paragraphs end at a line without words, which may be part of a source-code comment.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s++(?!\d)|\n")
+_PIECE_END = r"[.!?]\s++(?!\d)|\n"
+
+_RUN = "struct<first: int, seen: array<string>, ends: array<struct<last: int, size: int>>>"
 
 
 def scan_licenses(
@@ -31,7 +34,9 @@ def scan_licenses(
 
     A passage is given its most similar template if that reaches ``min_dice``. Ties go to the stricter
     category, then to the first id. Case, punctuation, spacing, web addresses and the spelling
-    "licence" make no difference. A template needs two words to match anything.
+    "licence" make no difference. A template needs two words to match anything. Where overlapping
+    passages match templates of like wording, the one with the most shared bigrams to spare counts, so the
+    first two clauses of BSD-3-Clause are not also taken for BSD-2-Clause.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the rest is null. Repeated
     rows are all returned, and doc_id may be null. Other columns are kept, unless a result has their
@@ -40,27 +45,28 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     spark = documents.sparkSession
-    listed = [(*template, -CATEGORIES.index(template.category)) for template in templates]
-    known = small_table(spark, listed, "license string, category string, text string, leniency int").select(
-        "license", "category", "leniency", let(_words(F.col("text")), _bigrams).alias("wording")
-    )
-    wordings = [row.wording for row in known.select("wording").collect()]
-    cues = _cue_words(wordings, min_dice)
+    listed = [(at, *template, -CATEGORIES.index(template.category)) for at, template in enumerate(templates)]
+    schema = "template int, license string, category string, text string, leniency int"
+    known = small_table(spark, listed, schema)
+    known = known.withColumn("wording", let(_words(F.col("text")), _bigrams)).drop("text")
+    wordings = [wording for _, wording in sorted(known.select("template", "wording").collect())]
+    rivals = small_table(spark, _rivals(wordings, min_dice), "template int, rivals array<int>")
 
     rows = set_aside(documents, doc_id=F.col("doc_id"), content=F.xxhash64("text"), text=F.col("text"))
-    shared = F.size(F.array_intersect("bigrams", "wording"))
+    shared, both = F.size(F.array_intersect("bigrams", "wording")), F.col("size") + F.size("wording")
     matches = (
-        _passages(rows, cues)
+        _passages(rows, wordings, min_dice)
         # The templates were given as a list, so their size does not depend on the corpus.
         .join(F.broadcast(_by_matching_size(known, min_dice)), "size")
-        .withColumn("dice", 2 * shared / (F.col("size") + F.size("wording")))
+        .withColumn("dice", 2 * shared / both)
         .filter(F.col("dice") >= min_dice)
+        .withColumn("spare", (F.col("dice") - min_dice) * both / 2)
         .withColumn("match", F.struct("leniency", (-F.col("dice")).alias("distance"), "license", "category"))
     )
-    closest = F.min_by("match", F.struct("match.distance", "match")).alias("match")
+    closest = F.min_by(F.struct("match", "template", "spare"), F.struct("match.distance", "match"))
+    matches = matches.groupBy(*_DOCUMENT, "first", "last").agg(closest.alias("closest"))
     found = (
-        matches.groupBy(*_DOCUMENT, "passage")
-        .agg(closest)
+        _strongest(matches.select(*_DOCUMENT, "first", "last", "closest.*"), rivals)
         .groupBy(*_DOCUMENT)
         .agg(F.min("match").alias("match"), F.sort_array(F.collect_set("match.license")).alias("licenses"))
     )
@@ -84,23 +90,130 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def _passages(rows: DataFrame, cues: list[str]) -> DataFrame:
-    """The distinct bigrams of each passage that has a cue word, and their number."""
+def _passages(rows: DataFrame, wordings: list[list[str]], min_dice: float) -> DataFrame:
+    """The first and last piece of each passage that has a cue word, its distinct bigrams and their number.
+
+    An outer piece that brings no bigram of any template only weakens a match, so no passage has one.
+    """
+    cues, vocabulary = _cue_words(wordings, min_dice), sorted(set().union(*wordings))
+    max_size = math.ceil(max(map(len, wordings), default=0) * (2 - min_dice) / min_dice)
+
+    def has_cue(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(cues))
+
+    def runs(words: Column) -> Column:
+        def piece(own: Column, at: Column) -> Column:
+            """``linked`` also has the bigram that leads over from the piece before."""
+            lead = F.array_compact(F.array(F.element_at(F.get(words, at - 1), -1)))
+            return let(let(F.concat(lead, own), _bigrams), lambda linked: described(own, linked))
+
+        return let(F.transform(words, piece), lambda pieces: _runs(pieces, max_size))
+
+    def described(words: Column, linked: Column) -> Column:
+        useful = F.exists(linked, lambda bigram: bigram.isin(vocabulary))
+        return F.struct(words.alias("words"), linked.alias("linked"), useful.alias("useful"))
+
+    worded = F.filter(F.transform(F.split("text", _PIECE_END), _words), lambda words: F.size(words) > 0)
+    cued = F.transform("seen", lambda bigram: has_cue(F.split(bigram, " ")))
+    ends = let(
+        F.array_position(cued, True), lambda at: F.filter("ends", lambda end: at.between(1, end["size"]))
+    )
+    return (
+        rows.filter(has_cue(_words(F.col("text"))))
+        .select(*_DOCUMENT, F.inline(let(worded, runs)))
+        .select(*_DOCUMENT, "first", "seen", F.inline(ends))
+        .select(*_DOCUMENT, "first", "last", "size", F.slice("seen", 1, F.col("size")).alias("bigrams"))
+    )
+
+
+def _runs(pieces: Column, max_size: int) -> Column:
+    """For each ``first`` piece, the bigrams ``seen`` from there on, and the ``ends`` of its passages.
+
+    The passage that ends with the piece ``last`` has the first ``size`` of those bigrams.
+    """
+    final = F.size(pieces) - 1
+
+    def run(first: Column, seen: Column, ends: Column) -> Column:
+        return F.struct(first.alias("first"), seen.alias("seen"), ends.alias("ends"))
+
+    def end(last: Column, seen: Column) -> Column:
+        return F.array(F.struct(last.alias("last"), F.size(seen).alias("size")))
+
+    def extended(so_far: Column, at: Column) -> Column:
+        def grown(seen: Column) -> Column:
+            gains = pieces[at]["useful"] & (F.size(seen) > F.size(so_far["seen"]))
+            ends = F.when(gains, F.concat(so_far["ends"], end(at, seen))).otherwise(so_far["ends"])
+            return run(so_far["first"], seen, ends)
+
+        union = F.array_union(so_far["seen"], pieces[at]["linked"])
+        return F.when(F.size(so_far["seen"]) > max_size, so_far).otherwise(let(union, grown))
+
+    def starting_at(first: Column) -> Column:
+        def following(n: Column) -> Column:
+            return F.transform(up_to(n), lambda step: first + step)
+
+        def completed(so_far: Column) -> Column:
+            """Only repeated pieces leave room after the near ones. If the opening itself is repeated
+            among them, every longer passage has the same bigrams as one that starts later.
+            """
+            later = F.flatten(F.transform(near, lambda at: added(first + 1, at)))
+            has_room = (first + max_size < final) & (F.size(so_far["seen"]) <= max_size)
+            goes_on = has_room & (F.size(F.array_except(so_far["seen"], later)) > 0)
+            far = F.filter(following(final - first), lambda at: at > first + max_size)
+            return F.when(goes_on, F.aggregate(far, so_far, extended)).otherwise(so_far)
+
+        near = following(F.least(final - first, F.lit(max_size)))
+        alone = let(_bigrams(pieces[first]["words"]), lambda seen: run(first, seen, end(first, seen)))
+        return F.aggregate(near, alone.cast(_RUN), extended, completed)
+
+    def added(first: Column, at: Column) -> Column:
+        return F.when(at == first, _bigrams(pieces[at]["words"])).otherwise(pieces[at]["linked"])
+
+    numbers = F.transform(pieces, lambda _, at: at)
+    starts = F.filter(numbers, lambda at: pieces[at]["useful"] | F.get(pieces, at + 1)["useful"])
+    return F.transform(starts, starting_at)
+
 
-    def has_cue(text: str) -> Column:
-        return F.exists(_words(F.col(text)), lambda word: word.isin(cues))
+def _strongest(matches: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Take the matches with the most to spare first, and skip any that overlaps a rival already taken.
 
-    parts = F.concat(F.array("text"), *(F.split("text", ending) for ending in _PASSAGE_ENDS))
-    bigrams = let(_words(F.col("part")), _bigrams)
+    Each *stretch* of overlapping passages is settled on its own.
+    """
+
+    def take(taken: Column, one: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlap = (other["first"] <= one["last"]) & (one["first"] <= other["last"])
+            return overlap & F.array_contains(other["rivals"], one["template"])
+
+        return F.when(F.exists(taken, beats), taken).otherwise(F.concat(taken, F.array(one)))
+
+    growing = Window.partitionBy(*_DOCUMENT, "first", "template").orderBy("last")
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("first", "last")
+    opens = F.col("first") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = F.struct((-F.col("spare")).alias("rank"), "match", "first", "last", "template", "rivals")
     return (
-        rows.filter(has_cue("text"))
-        .select(*_DOCUMENT, F.posexplode(F.array_distinct(parts)).alias("passage", "part"))
-        .filter(has_cue("part"))
-        .select(*_DOCUMENT, "passage", F.explode(F.array(bigrams)).alias("bigrams"))
-        .withColumn("size", F.size("bigrams"))
+        matches.withColumn("diluted", F.col("spare") < F.max("spare").over(growing))
+        .filter(~F.col("diluted"))
+        .withColumn("opens", opens)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .join(F.broadcast(rivals), "template")
+        .groupBy(*_DOCUMENT, "stretch")
+        .agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+        .select(*_DOCUMENT, F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), take)))
     )
 
 
+def _rivals(wordings: list[list[str]], min_dice: float) -> list[tuple[int, list[int]]]:
+    """For each template, those with which it has enough in common to match the shorter of the two."""
+    sets = list(map(set, wordings))
+
+    def alike(a: set[str], b: set[str]) -> bool:
+        common = len(a & b)
+        return common > 0 and 2 * common / (common + min(len(a), len(b))) >= min_dice
+
+    return [(at, [n for n, other in enumerate(sets) if alike(own, other)]) for at, own in enumerate(sets)]
+
+
 def _by_matching_size(known: DataFrame, min_dice: float) -> DataFrame:
     """Each template once for every size of passage that could match it."""
     own = F.size("wording")

@@ -42,6 +42,43 @@ def test_licences_are_found_wherever_they_stand(either_size, spark):
     assert [row.licenses for row in scanned(spark, cases)] == list(cases.values())
 
 
+def buried(text: str, gap: str = "\n") -> str:
+    return gap.join([textwrap.fill(corpus.prose(1, 300)), text, textwrap.fill(corpus.prose(2, 300))])
+
+
+def test_licences_of_many_lines_paragraphs_or_sentences_are_found_in_long_documents(spark):
+    paragraphs = re.split(r" (?=[12]\. |This software is)", wording("BSD-2-Clause"))
+    cases = {
+        buried(textwrap.fill(wording("MIT"), 78)): "MIT",
+        buried(wording("MIT"), gap=". "): "MIT",
+        buried("\n\n".join(map(textwrap.fill, paragraphs))): "BSD-2-Clause",
+        buried(wording("BSD-3-Clause").replace(" ", "\n")): "BSD-3-Clause",
+        buried("Licensed under the\nMIT License"): "MIT",
+    }
+    assert [(row.licenses, row.dice) for row in scanned(spark, cases)] == [([x], 1) for x in cases.values()]
+
+
+def test_every_template_is_recognised_when_wrapped_amid_other_lines(spark):
+    texts = [buried(textwrap.fill(" ".join(t.text.split()), 30)) for t in TEMPLATES]
+    assert [(row.licenses, row.dice) for row in scanned(spark, texts)] == [([t[0]], 1) for t in TEMPLATES]
+
+
+def test_a_licence_hides_neither_its_neighbour_nor_a_notice_within_it(spark):
+    pairs = [("BSD-2-Clause", "BSD-3-Clause"), ("BSD-3-Clause", "BSD-2-Clause"), ("GPL-2.0", "GPL-3.0")]
+    texts = ["\n".join(textwrap.fill(wording(spdx_id)) for spdx_id in pair) for pair in pairs]
+    texts.append(wording("MIT").replace("conditions:", "conditions:\nAll rights reserved.\n"))
+    pairs.append(("MIT", "LicenseRef-All-Rights-Reserved"))
+    assert [row.licenses for row in scanned(spark, map(buried, texts))] == list(map(sorted, pairs))
+
+
+def test_repeated_lines_do_not_end_a_passage(spark):
+    # The licence is made up for the test.
+    halves = corpus.prose(3, 15), corpus.prose(4, 15)
+    template = Template("Own", "permissive", " ".join(halves))
+    texts = [buried(("\nfiller" * 500 + "\n").join(halves)), "\n".join(halves * 500)]
+    assert [row.dice for row in scanned(spark, texts, [template])] == [2 * 28 / (29 + 31), 1]
+
+
 def test_the_strictest_licence_decides(spark):
     [row] = scanned(spark, ["Released under the MIT License.\n© 2020 Nobody. All rights reserved."])
     assert (row.category, row.licenses) == ("proprietary", ["LicenseRef-All-Rights-Reserved", "MIT"])
