@@ -35,7 +35,8 @@ lines AS (
     WHERE len(words) > 0),
 counted_lines AS (
     SELECT *, count(DISTINCT original) OVER (PARTITION BY host, line)
-        > greatest(4, 0.002 * count(DISTINCT original) OVER (PARTITION BY host)) AS frequent
+        > CASE WHEN len(words) >= 8 THEN 4
+            ELSE greatest(4, 0.002 * count(DISTINCT original) OVER (PARTITION BY host)) END AS frequent
     FROM lines),
 line_totals AS (
     SELECT doc_id, count(*) - count(DISTINCT raw) AS n_equal, count(*) FILTER (frequent) AS n_frequent,

@@ -26,8 +26,11 @@ _DOCUMENT = ("doc_id", "content")
 @dataclass(frozen=True)
 class QualityLimits:
     """A line goes if it is in more than ``max_line_documents`` different texts of its host and also
-    in more than ``max_line_share`` of them. A document needs ``min_words``, before and after that,
-    at most ``max_repeat_pct`` percent of repeated words, and ``min_left_pct`` percent of its words left.
+    in more than ``max_line_share`` of them. The share spares short lines, which recur by chance on a large
+    host, so it does not apply from ``long_line_words`` words up.
+
+    A document needs ``min_words``, before and after that, at most ``max_repeat_pct`` percent of repeated
+    words, and ``min_left_pct`` percent of its words left.
     """
 
     max_line_documents: int = 4
@@ -35,6 +38,7 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_pct: int = 30
     min_left_pct: int = 25
+    long_line_words: int = REPEAT_WINDOW
 
 
 def apply_quality_rules(
@@ -156,11 +160,12 @@ def _line(words: Column) -> Column:
 def _frequent_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """Distinct counts are spread by content first, so neither a busy host nor a common line is hot."""
     host_sizes = lines.groupBy("host").agg(F.count_distinct("content").alias("host_size"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n_documents"))
+    counts = lines.groupBy("host", "line", "n_words").agg(F.count_distinct("content").alias("n_documents"))
     repeated = materialize(counts.filter(F.col("n_documents") > limits.max_line_documents))
     sized = attach(repeated, host_sizes, ["host"], spread_by=["line"])
     above_share = F.col("n_documents") > limits.max_line_share * F.col("host_size")
-    return sized.filter(above_share).select("host", "line")
+    is_long = F.col("n_words") >= limits.long_line_words
+    return sized.filter(is_long | above_share).select("host", "line")
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

@@ -4,9 +4,10 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from feescope.llm import jobs, jobs_sql
 from feescope.llm.quality import QualityLimits, apply_quality_rules, text_statistics
 from tests.llm import corpus
-from tests.support import column
+from tests.support import assert_same_rows, column, run_sql
 
 
 def slow_statistics(text: str) -> tuple[int, ...]:
@@ -48,6 +49,16 @@ def test_a_line_must_exceed_both_limits(spark):
         assert judged.agg(F.sum("n_lines_removed")).first()[0] == n_removed
 
 
+def test_a_large_host_loses_the_same_long_lines_as_a_small_one(spark, tmp_path):
+    long, short, rare = corpus.prose(5000, 8), corpus.prose(5001, 7), corpus.prose(5002, 30)
+    extras = [long] * 5 + [short] * 5 + [rare] * 4 + [""] * 3000
+    texts = [f"{corpus.prose(n, 20)}\n{extra}" for n, extra in enumerate(extras)]
+    corpus.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = jobs.judge_document_quality(spark, tmp_path)
+    assert column(judged.filter("n_lines_removed > 0"), "doc_id", "doc_id") == list(range(5))
+    assert_same_rows(judged, run_sql(tmp_path, jobs_sql.JUDGE_DOCUMENT_QUALITY))
+
+
 def test_copies_and_repeated_rows_count_once(spark):
     article = corpus.prose(1, 30)
     rows = [(doc_id, f"{article}\nmenu", "a") for doc_id in [*range(20), 0, 0, None]]
