@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feescope.functions.services import is_fast
 from feescope.models.features import FeatureSpace
 from feescope.models.linear import Moments
-from feescope.models.products import Products, smallest_solution
+from feescope.models.products import DistributedProducts, Products, as_matrix, kept_cells, smallest_solution
 from feescope.operators.joins import attach
 from feescope.schema import COST, NUMERICS
 from feescope.workspace import materialize, small_table
@@ -44,7 +44,7 @@ def firm_type_premium(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _within_corridors(cells: DataFrame, cost_term: int) -> Products:
+def _within_corridors(cells: DataFrame, cost_term: int) -> Products | DistributedProducts:
     """Sums of products of the indicators and the cost, less what the corridors' means account for."""
     terms = (("firm_type_term", "n"), ("payment_instrument_term", "n"), (F.lit(cost_term), "cost"))
     entries = (F.struct(*term).cast("struct<second: int, total: double>") for term in terms)
@@ -61,7 +61,7 @@ def _within_corridors(cells: DataFrame, cost_term: int) -> Products:
     cell = ("first", "second")
     both = raw.select(*cell, "total").union(between.select(*cell, -F.col("mean") * F.col("total")))
     summed = both.filter(F.col("first") <= F.col("second")).groupBy(*cell).agg(F.sum("total").alias("total"))
-    return Products.from_cells(cost_term + 1, summed.toArrow())
+    return as_matrix(cost_term + 1, kept_cells(summed, n_unknowns=cost_term))
 
 
 def cost_speed_drivers(prepared: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from feescope.models.boosting import BoostingSettings, fit_boosting
 from feescope.models.effects import firm_type_premium
 from feescope.models.features import FeatureSpace
 from feescope.models.forest import ForestSettings, fit_forest
-from feescope.models.linear import fit_linear
+from feescope.models.linear import Moments, fit_linear
 from feescope.operators.preparation import prepare_quotes
 from feescope.schema import COST
 from feescope.sources.bundles import load_model
 from feescope.sources.snapshots import Snapshots
 from feescope.workspace import materialize
-from tests.support import frame
+from tests.support import AS_IF_HUGE, frame, settings
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,47 @@ def test_least_squares_gives_every_level_its_mean(dirty):
     np.testing.assert_allclose(scored.prediction, scored.groupby("firm_type")[COST].transform("mean"))
 
 
+@pytest.fixture
+def collected_sizes(spark, dirty, monkeypatch):
+    """The row counts of the Arrow tables that are collected while nothing fits a broadcast."""
+    sizes, to_arrow = [], type(dirty).toArrow
+
+    def counted(rows):
+        sizes.append(len(table := to_arrow(rows)))
+        return table
+
+    monkeypatch.setattr(type(dirty), "toArrow", counted)
+    with settings(spark, AS_IF_HUGE):
+        yield sizes
+
+
+def test_least_squares_collects_only_a_number_per_feature(dirty, collected_sizes):
+    features = FeatureSpace.learn(dirty)
+    model = fit_linear(dirty, features)
+    assert max(collected_sizes) <= len(features.names) + 2
+    scored = model.predict(dirty).toPandas()
+    np.testing.assert_allclose(scored.prediction, scored.groupby("firm_type")[COST].transform("mean"))
+
+
+def test_premiums_collect_only_a_number_per_level(dirty, collected_sizes):
+    premiums = firm_type_premium(dirty).orderBy("firm_type").toPandas()
+    assert max(collected_sizes) <= len(premiums) + 2
+    expected = premiums.mean_cost_pct - premiums.mean_cost_pct[0]
+    np.testing.assert_allclose(premiums.premium_pp, expected, atol=1e-8)
+
+
+def test_products_of_segments_are_the_same_whether_collected_or_not(spark, dirty):
+    features, segment = FeatureSpace.learn(dirty), dirty.quote_id % 3
+    collected = Moments.of(dirty, features, segment)
+    with settings(spark, AS_IF_HUGE):
+        distributed = Moments.of(dirty, features, segment)
+    vector = np.random.default_rng(1).random(len(features.names))
+    for segments in ([0, 2], [7]):
+        actual, expected = distributed.products(segments), collected.products(segments)
+        np.testing.assert_allclose(actual.times(vector), expected.times(vector))
+        np.testing.assert_allclose(actual.diagonal(), expected.diagonal())
+
+
 def test_boosting_finds_the_last_level_and_its_model_can_be_stored(spark, dirty, tmp_path):
     model = fit_boosting(dirty, FeatureSpace.learn(dirty), BoostingSettings(n_trees=1, max_depth=2))
     Snapshots(spark, f"{tmp_path}/model").publish(model.to_tables(spark))
