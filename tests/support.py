@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -61,6 +62,21 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
 
 
+def varied_quotes(n_rows: int) -> list[dict]:
+    """Made-up quotes of two quarters that differ in features and cost."""
+    rng = random.Random(3)
+    return [
+        {
+            "period": rng.choice(["2022_1Q", "2025_1Q"]),
+            "firm_type": rng.choice(["Bank", "Post", "Shop", None]),
+            "pickup_method": rng.choice(["Cash", "Door"]),
+            "send_amount_raw": str(50 * rng.randint(1, 12)),
+            "total_cost_raw": str(rng.uniform(0, 20)),
+        }
+        for _ in range(n_rows)
+    ]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> None:
     """Supply these ``arrow_table``s in a folder."""
     folder.mkdir(exist_ok=True)

@@ -3,18 +3,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feescope.functions.errors import residual, rmse
-from feescope.models import branches, crown
+from feescope.models import bootstrap, branches, crown
 from feescope.models.crown import MAX_DEPTH
 from feescope.models.features import FeatureSpace
 from feescope.models.forest import Forest, ForestSettings, fit_forest
 from feescope.models.slots import SlotLayout
 from feescope.operators.preparation import held_out, prepare_quotes, training
 from feescope.sources.snapshots import Snapshots
-from feescope.workspace import ROWS_PER_TASK_SETTING
+from feescope.workspace import ROWS_PER_TASK_SETTING, materialize
 from tests.slow_tree import fitted_values
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings, varied_quotes
 
 FEW_TREES = ForestSettings(n_trees=5, max_depth=MAX_DEPTH)
 
@@ -117,3 +118,30 @@ def test_a_stored_forest_predicts_the_same(spark, prepared, forest, tmp_path):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="deep"):
         ForestSettings(max_depth=MAX_DEPTH + 1)
+
+
+@pytest.fixture(scope="module")
+def varied(spark):
+    return materialize(prepare_quotes(frame(spark, "quotes", varied_quotes(600))))
+
+
+def test_quotes_are_stored_once_however_many_trees_there_are(varied, monkeypatch):
+    sizes = []
+
+    def watched(rows):
+        stored = materialize(rows)
+        if "records" in stored.columns:
+            sizes.append(stored.agg(F.sum(F.octet_length("records"))).first()[0])
+        return stored
+
+    monkeypatch.setattr("feescope.models.forest.materialize", watched)
+    for n_trees in (1, 20):
+        fit_forest(varied, FeatureSpace.learn(varied), ForestSettings(n_trees))
+    assert sizes[1] < 1.5 * sizes[0]
+
+
+@pytest.mark.parametrize(("seed", "n_bytes"), [(42, 4), (-7, 4), (-(2**40), 8)])
+def test_tasks_extend_a_hash_as_spark_does(spark, seed, n_bytes):
+    hashes = spark.range(50).select(F.xxhash64("id"), F.xxhash64("id", F.lit(seed))).toArrow()
+    keys, expected = (column.to_numpy().view(np.uint64) for column in hashes.columns)
+    np.testing.assert_array_equal(bootstrap.extend_hash(keys, seed, n_bytes), expected)
