@@ -145,3 +145,17 @@ def test_tasks_extend_a_hash_as_spark_does(spark, seed, n_bytes):
     hashes = spark.range(50).select(F.xxhash64("id"), F.xxhash64("id", F.lit(seed))).toArrow()
     keys, expected = (column.to_numpy().view(np.uint64) for column in hashes.columns)
     np.testing.assert_array_equal(bootstrap.extend_hash(keys, seed, n_bytes), expected)
+
+
+def test_a_branch_sums_at_most_half_its_rows_below_the_top(monkeypatch):
+    rng, layout = np.random.default_rng(0), SlotLayout([range(30), range(30)], [])
+    slots = rng.integers(0, 31, (400, 2)) + layout.starts[:-1]
+    n_summed, cell_sums = [], branches._cell_sums
+
+    def watched(layout, node, *arguments):
+        n_summed.append(len(node))
+        return cell_sums(layout, node, *arguments)
+
+    monkeypatch.setattr(branches, "_cell_sums", watched)
+    branches.grow(layout, slots, np.stack([np.ones(400), np.ones(400), rng.random(400)]), 6, 2)
+    assert len(n_summed) == 6 and n_summed[0] == 400 and max(n_summed[1:]) <= 200
