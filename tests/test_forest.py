@@ -9,7 +9,7 @@ from feescope.functions.errors import residual, rmse
 from feescope.models import bootstrap, branches, crown
 from feescope.models.crown import MAX_DEPTH
 from feescope.models.features import FeatureSpace
-from feescope.models.forest import Forest, ForestSettings, fit_forest
+from feescope.models.forest import Forest, ForestSettings, fit_forest, predict_at_depths
 from feescope.models.slots import SlotLayout
 from feescope.operators.preparation import held_out, prepare_quotes, training
 from feescope.sources.snapshots import Snapshots
@@ -159,3 +159,20 @@ def test_a_branch_sums_at_most_half_its_rows_below_the_top(monkeypatch):
     monkeypatch.setattr(branches, "_cell_sums", watched)
     branches.grow(layout, slots, np.stack([np.ones(400), np.ones(400), rng.random(400)]), 6, 2)
     assert len(n_summed) == 6 and n_summed[0] == 400 and max(n_summed[1:]) <= 200
+
+
+def test_depths_are_compared_without_storing_branches(varied, monkeypatch):
+    features, stored = FeatureSpace.learn(varied), []
+    kept = fit_forest(training(varied), features, FEW_TREES)
+
+    def watched(rows):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("feescope.models.forest.materialize", watched)
+    depths = {"deep": MAX_DEPTH, "shallow": 2}
+    scored = predict_at_depths(training(varied), held_out(varied), features, FEW_TREES, depths)
+    assert stored and "means" not in stored
+    for name, depth in depths.items():
+        expected = predictions(kept.cut_at(depth), varied)
+        assert_same_rows(scored.select("quote_id", F.col(name).alias("prediction")), expected)
