@@ -7,14 +7,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 
 from feescope.models.boosting import BoostingSettings, fit_boosting
+from feescope.models.estimators import fit_regressor
 from feescope.models.features import FeatureSpace
 from feescope.operators import encoding
 from feescope.operators.preparation import prepare_quotes
 from feescope.schema import COST
+from feescope.workspace import materialize
 from tests.slow_tree import fitted_values
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, varied_quotes
 
 
 def test_the_vector_holds_the_features_of_the_stored_schema(prepared, features):
@@ -116,3 +119,34 @@ def test_a_model_fitted_on_nothing_predicts_null_and_is_not_stored(spark, prepar
     assert model.predict(prepared).first().prediction is None
     with pytest.raises(ValueError, match="no quotes"):
         model.to_tables(spark)
+
+
+@pytest.fixture(scope="module")
+def varied(spark):
+    return materialize(prepare_quotes(frame(spark, "quotes", varied_quotes(600))).coalesce(1))
+
+
+def test_a_tree_level_takes_one_stage(spark, varied):
+    context, features = spark.sparkContext, FeatureSpace.learn(varied)
+
+    def n_stages(n_trees: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := f"boosting {n_trees} trees")
+        fit_boosting(varied, features, BoostingSettings(n_trees, max_depth=2))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    assert n_stages(11) - n_stages(1) < 1.5 * 10 * 2
+
+
+def test_training_quotes_are_fitted_as_by_mllib(varied):
+    features = FeatureSpace.learn(varied)
+    own = fit_boosting(varied, features, BoostingSettings(n_trees=5, max_depth=4))
+    mllib = fit_regressor(varied, features, GBTRegressor(maxIter=6, maxDepth=4, stepSize=0.025, maxBins=256))
+    scored = mllib.predict(own.predict(varied, "own"), "mllib").toPandas()
+    np.testing.assert_allclose(scored.own, scored.mllib)
+
+
+def test_values_beyond_the_bins_share_them(varied):
+    model = fit_boosting(varied, FeatureSpace.learn(varied), BoostingSettings(0, max_depth=8, max_bins=4))
+    assert len(model.thresholds("log_send_usd")) == 3
