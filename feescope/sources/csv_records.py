@@ -42,12 +42,14 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_REC
     joined = spanning.filter(~F.col("unclosed")).groupBy(*record).agg(first, whole.alias("text"))
     single = lines.filter(~(F.col("inside") | F.col("flips") | F.col("text").isin("", "\r")))
     shown = ("file_path", "line_no", "record_no", "text")
+    # Trimming walks through the whole text, even if there is nothing to trim.
+    trimmed = F.when(F.col("text").endswith("\r"), F.rtrim("text", F.lit("\r"))).otherwise(F.col("text"))
     return (
         spanning.filter("unclosed")
         .select(*shown, "unclosed")
         .union(single.select(*shown, F.lit(False)))
         .union(joined.select("file_path", "first.*", "text", F.lit(False)))
-        .withColumn("text", F.rtrim("text", F.lit("\r")))
+        .withColumn("text", trimmed)
     )
 
 

@@ -54,14 +54,16 @@ def sift_sheet(
     After a cut-off quoted cell nobody can tell where records begin, so the rest of its file is
     refused with it. A file whose header differs from that of the first is an error.
     """
-    fields = F.when(~F.col("unclosed"), split_record(F.col("text")))
-    records = read_records(spark, str(path), max_record_bytes).withColumn("fields", fields)
+    texts = read_records(spark, str(path), max_record_bytes)
+    # Spark cannot push a filter through a generator, so it does not split a record again for each one.
+    fields = F.explode(F.array(F.when(~F.col("unclosed"), split_record(F.col("text")))))
+    records = texts.withColumn("fields", fields)
     titles = F.transform("fields", lambda title: unquote(title)).alias("titles")
     headers = materialize(records.filter(F.col("line_no") == 1).select("file_path", titles))
     layout = headers.agg(F.min_by("titles", "file_path")).first()[0] or []
     positions = _positions(layout, id_column)
     alike = headers.filter(F.col("titles") == F.lit(layout))
-    if stray := records.select("file_path").distinct().join(alike, "file_path", "left_anti").first():
+    if stray := texts.select("file_path").distinct().join(alike, "file_path", "left_anti").first():
         raise BrokenSheetError(f"{stray.file_path} is not laid out like the other files of the sheet")
 
     misfit = F.size("fields") != len(layout)

@@ -12,7 +12,7 @@ from feescope.sources.sheets import BrokenSheetError, read_sheet, sift_sheet
 from feescope.sources.snapshots import Snapshots
 from feescope.sources.tables import read_table, write_table
 from feescope.workspace import small_table
-from tests.support import assert_same_rows, column, report_rows, settings, stored_rows
+from tests.support import assert_same_rows, column, physical_plan, report_rows, settings, stored_rows
 
 AWKWARD_TEXT = ["a,b", 'say "hi"', " padded ", "Société 手数料", "two\nlines", "dos\r\nline", "a\\b"]
 AWKWARD_TEXT += ['\\"', "#1", "mac\rline", "\ttab", "nul\0"]
@@ -165,3 +165,8 @@ def test_too_many_parameters_are_refused_not_cut_off(spark):
     assert len(workspace.collect_at_most(spark.range(5), 5, "levels")) == 5
     with pytest.raises(ValueError, match="more than 5 levels"):
         workspace.collect_at_most(spark.range(6), 5, "levels")
+
+
+def test_a_record_is_split_into_fields_once(spark, tmp_path):
+    write_sheet(path := tmp_path / "sheet.csv", ["A", "b,c"])
+    assert physical_plan(read_sheet(spark, path)).count("regexp_extract_all") == 1
