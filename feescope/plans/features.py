@@ -6,7 +6,9 @@ from feescope.operators import encoding, offers
 from feescope.operators.catalog import latest_competition
 from feescope.plans import inputs
 from feescope.plans.options import DEFAULTS, Options
+from feescope.schema import COST, MODEL_INPUTS
 from feescope.sources.tables import read_table, write_table
+from feescope.workspace import store
 
 
 def feature_schema(
@@ -20,6 +22,7 @@ def feature_schema(
 def design_matrix(spark: SparkSession, data_dir: str, *, options: Options = DEFAULTS) -> DataFrame:
     """Encode every prepared quote in sparse form, one row per feature that it sets."""
     prepared = inputs.prepared(spark, data_dir, options)
+    prepared = store(prepared.select("quote_id", COST, *MODEL_INPUTS), "prepared")
     return encoding.sparse_features(prepared, "quote_id", encoding.feature_schema(prepared))
 
 

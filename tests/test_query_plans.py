@@ -5,10 +5,10 @@ import re
 import pytest
 
 from feescope.operators import comparison
-from feescope.plans import audit, catalog, inputs, intake, market, serving
+from feescope.plans import audit, catalog, features, inputs, intake, market, serving
 from feescope.sources.bundles import load_model
 from feescope.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, settings, varied_quotes, write_tables
 
 
 def steps(result) -> list[str]:
@@ -55,3 +55,14 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
 
 def test_all_stages_are_counted_in_one_scan(spark, small_dir):
     assert steps(intake.stage_counts(spark, small_dir)).count("Scan") == 1
+
+
+def test_the_design_matrix_joins_quotes_once_and_without_sorting_them(spark, tmp_path):
+    write_tables(tmp_path, quotes=varied_quotes(100))
+    matrix = features.design_matrix(spark, tmp_path)
+    assert "total_cost_raw" not in physical_plan(matrix)
+    expected = inputs.prepared(spark, tmp_path).toArrow()
+    with settings(spark, AS_IF_HUGE):
+        prepared = inputs.prepared(spark, tmp_path)
+        assert "Sort" not in steps(prepared)
+        assert_same_rows(prepared, expected)
