@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feescope.functions.arrays import position_in
 from feescope.functions.errors import mae, residual, rmse
 from feescope.models.boosting import SUBSAMPLED_BOOSTING, BoostingSettings, fit_boosting
+from feescope.models.evaluation import side_by_side
 from feescope.models.features import FeatureSpace
 from feescope.models.linear import Moments, fit_linear, prediction_by
 from feescope.operators.catalog import in_periods, recent_window
@@ -18,7 +19,11 @@ def temporal_holdout(
     """Fit once on the periods that sort before ``cutoff``, and give each later period's errors."""
     features = FeatureSpace.learn(prepared)
     past = prepared.filter(F.col("period") < cutoff)
-    linear, boosted = fit_linear(past, features), fit_boosting(past, features, boosting)
+    fits = {
+        "linear": lambda: fit_linear(past, features),
+        "boosted": lambda: fit_boosting(past, features, boosting),
+    }
+    linear, boosted = side_by_side(prepared.sparkSession, fits).values()
     future = prepared.filter((F.col("period") >= cutoff) & F.lit(linear.n_rows > 0))
     return (
         boosted.predict(linear.predict(future, "linear"), "boosted")
