@@ -1,5 +1,8 @@
 import re
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -176,3 +179,24 @@ def test_depths_are_compared_without_storing_branches(varied, monkeypatch):
     for name, depth in depths.items():
         expected = predictions(kept.cut_at(depth), varied)
         assert_same_rows(scored.select("quote_id", F.col(name).alias("prediction")), expected)
+
+
+GROW_AND_PRINT_BYTES_PER_ROW = """
+import tracemalloc
+import numpy as np
+from feescope.models.branches import grow
+from feescope.models.slots import SlotLayout
+
+rng, n_rows, layout = np.random.default_rng(1), 100_000, SlotLayout([range(7)] * 11, [])
+slots = (rng.integers(8, size=(n_rows, 11)) + layout.starts[:-1]).astype(np.uint8)
+measures = np.stack([np.ones(n_rows), np.ones(n_rows), rng.random(n_rows)])
+tracemalloc.start()
+grow(layout, slots, measures, 4, 2)
+print(tracemalloc.get_traced_memory()[1] / n_rows)
+"""
+
+
+def test_a_branch_does_not_spell_out_the_cells_of_all_its_rows_at_once():
+    """A cell number and a value for each of the 11 inputs would take 176 bytes a row."""
+    command = [sys.executable, "-c", GROW_AND_PRINT_BYTES_PER_ROW]
+    assert float(subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=120)) < 120
