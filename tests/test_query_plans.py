@@ -66,3 +66,20 @@ def test_the_design_matrix_joins_quotes_once_and_without_sorting_them(spark, tmp
         prepared = inputs.prepared(spark, tmp_path)
         assert "Sort" not in steps(prepared)
         assert_same_rows(prepared, expected)
+
+
+def test_quotes_are_not_shuffled_while_the_folded_competition_fits_a_broadcast(spark, tmp_path):
+    # Made-up corridors with gaps, over more periods than a long has bits.
+    quotes = [
+        {"corridor": f"C{corridor}", "period": f"{2000 + n // 4}_{n % 4 + 1}Q", "firm": firm}
+        for corridor in range(12)
+        for n in range(70)
+        for firm in [None, "A", "B", "A", "C"][: (corridor + n) % 6]
+    ]
+    write_tables(tmp_path, quotes=[*quotes, {"corridor": "C0", "period": None}, {"corridor": "thin"}])
+    expected = inputs.prepared(spark, tmp_path).toArrow()
+    assert expected.num_rows == len(quotes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        prepared = inputs.prepared(spark, tmp_path)
+        assert "Exchange" not in steps(prepared)
+        assert_same_rows(prepared, expected)
